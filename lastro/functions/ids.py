@@ -48,20 +48,41 @@ def cnpj_root(c: Column) -> Column:
     )
 
 
-def _check_digit(digits: Column, weights: tuple[int, ...]) -> Column:
-    total = None
-    for pos, weight in enumerate(weights, start=1):
-        term = F.substring(digits, pos, 1).cast("int") * F.lit(weight)
-        total = term if total is None else total + term
-    rest = F.pmod(total, F.lit(11))
-    return F.when(rest < 2, F.lit(0)).otherwise(F.lit(11) - rest).cast("string")
+def _weighted_sum(digits: Column, weights: tuple[int, ...]) -> Column:
+    """Sum of ``digits[i] * weights[i]`` over an int array."""
+    w = F.array(*[F.lit(x) for x in weights])
+    return F.aggregate(F.zip_with(digits, w, lambda d, k: d * k), F.lit(0), lambda acc, x: acc + x)
+
+
+def _mod11_digit(total: Column) -> Column:
+    """Check digit of a weighted sum: 0 when ``total % 11 < 2``, else ``11 - total % 11``.
+
+    ``(11 - r) % 11 % 10`` gives the same without repeating ``total`` in two branches.
+    """
+    return F.pmod(F.pmod(F.lit(11) - F.pmod(total, F.lit(11)), F.lit(11)), F.lit(10))
 
 
 def check_digits(twelve: Column) -> Column:
-    """The two mod-11 check digits of a 12-digit root + branch string."""
-    first = _check_digit(twelve, FIRST_DIGIT_WEIGHTS)
-    second = _check_digit(F.concat(twelve, first), SECOND_DIGIT_WEIGHTS)
-    return F.concat(first, second)
+    """The two mod-11 check digits of a 12-digit root + branch string.
+
+    The digits are taken once into an array, so the expression stays small when the
+    input is itself a large expression.
+    """
+    digits = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda i: twelve.substr(i, F.lit(1)).cast("int"))
+    both = F.aggregate(
+        F.array(F.lit(0)),
+        F.struct(digits.alias("d"), F.lit(0).alias("first")),
+        lambda acc, _: F.struct(
+            acc["d"].alias("d"),
+            _mod11_digit(_weighted_sum(acc["d"], FIRST_DIGIT_WEIGHTS)).alias("first"),
+        ),
+        lambda acc: F.concat(
+            acc["first"].cast("string"),
+            _mod11_digit(_weighted_sum(acc["d"], SECOND_DIGIT_WEIGHTS[:12])
+                         + acc["first"] * F.lit(SECOND_DIGIT_WEIGHTS[12])).cast("string"),
+        ),
+    )
+    return both
 
 
 def cnpj_complete(root: Column) -> Column:

@@ -32,10 +32,15 @@ BRANCH = "AGENCIA"
 _ADDRESS_INPUT = ["cnpj", "data", "endereco", "complemento", "bairro", "cep", "municipio", "uf"]
 
 
-def head_office_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The four head-office tables stacked by name, tagged with their table in ``source``."""
+def head_office_rows(spark: SparkSession, folder: str, with_position: bool = False) -> DataFrame:
+    """The four head-office tables stacked by name, tagged with their table in ``source``.
+
+    With ``with_position`` each row also carries its file and row index (``_file``,
+    ``_row``), its arrival order in an append-only table.
+    """
+    extra = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")] if with_position else []
     frames = [
-        read_table(spark, folder, t).select(F.lit(t).alias("source"), *_ADDRESS_INPUT)
+        read_table(spark, folder, t).select(F.lit(t).alias("source"), *_ADDRESS_INPUT, *extra)
         for t in HEAD_OFFICE_TABLES
     ]
     return reduce(DataFrame.unionByName, frames)
@@ -74,12 +79,14 @@ def clean_location(df: DataFrame) -> DataFrame:
     })
 
 
-def clean_head_office_addresses(rows: DataFrame, keep_rule: bool = False) -> DataFrame:
+def clean_head_office_addresses(rows: DataFrame, keep_rule: bool = False,
+                                keep_position: bool = False) -> DataFrame:
     """Cleaned head-office address rows: one per input row, repeats kept."""
     out = clean_location(parse_address(rows.withColumn("cnpj", cnpj_root(F.col("cnpj")))))
     cols = ["source", "cnpj", "data", "street", "number", "complement", "neighborhood",
             "city", "state", "postalcode"]
-    return out.select(*cols, *(["_rule"] if keep_rule else []))
+    extra = (["_rule"] if keep_rule else []) + (["_file", "_row"] if keep_position else [])
+    return out.select(*cols, *extra)
 
 
 def address_clean(spark: SparkSession, folder: str) -> DataFrame:
