@@ -46,5 +46,10 @@ def quarter_calendar(spark: SparkSession, start: dt.date, end: dt.date) -> DataF
 
 
 def parse_toll_timestamp(c: Column) -> Column:
-    """Timestamps written like ``Fri Jan 01 09:44:46 2021`` to their date."""
-    return F.to_date(F.try_to_timestamp(c, F.lit("EEE MMM dd HH:mm:ss yyyy")))
+    """Timestamps written like ``Fri Jan 01 09:44:46 2021`` (English names) to their date.
+
+    Spark's parser does not read day-of-week names, so the leading weekday is cut
+    off and the rest parsed as ``MMM dd HH:mm:ss yyyy``.
+    """
+    rest = F.regexp_extract(c, r"^[A-Za-z]{3} (.+)$", 1)
+    return F.to_date(F.try_to_timestamp(rest, F.lit("MMM dd HH:mm:ss yyyy")))
