@@ -251,3 +251,47 @@ def hash_change_detect(spark: SparkSession, folder: str) -> DataFrame:
 
 def statement_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, STATEMENT_TABLE)
+
+
+# Reference SQL (DuckDB, tables as views by name).
+_SQL_REG_DAY = ("CASE WHEN regexp_full_match(data, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(data AS DATE) END")
+_SQL_REG_ROOT = ("CASE WHEN regexp_full_match(trim(cnpj_raiz), '[0-9]{1,8}') THEN lpad(trim(cnpj_raiz), 8, '0') END")
+
+RECONCILE_SOURCES_SQL = f"""
+WITH reg AS (
+  SELECT root, year(d) AS y, month(d) AS m, bool_or(coalesce(trim(nome_entidade), '') <> '') AS named
+  FROM (SELECT *, {_SQL_REG_DAY} AS d, {_SQL_REG_ROOT} AS root FROM info_cadastral_entidades)
+  WHERE d IS NOT NULL AND root IS NOT NULL GROUP BY 1, 2, 3
+),
+stm AS (
+  SELECT root, year(d) AS y, month(d) AS m, bool_or(coalesce(trim(instituicao), '') <> '') AS named
+  FROM (SELECT *,
+          CASE WHEN regexp_full_match(data, '[0-9]{{2}}/[0-9]{{4}}') THEN CAST(try_strptime('01/' || data, '%d/%m/%Y') AS DATE) END AS d,
+          CASE WHEN regexp_full_match(trim(codigo), '[0-9]{{1,8}}') THEN lpad(trim(codigo), 8, '0') END AS root
+        FROM demonstracao_resultado)
+  WHERE d IS NOT NULL AND root IS NOT NULL GROUP BY 1, 2, 3
+),
+labelled AS (
+  SELECT CASE WHEN coalesce(r.named, false) AND coalesce(s.named, false) THEN 'both'
+              WHEN coalesce(s.named, false) THEN 'statement_only'
+              WHEN coalesce(r.named, false) THEN 'registry_only'
+              ELSE 'unclassified' END AS class
+  FROM reg r FULL OUTER JOIN stm s ON r.root = s.root AND r.y = s.y AND r.m = s.m
+),
+classes AS (SELECT unnest(['both', 'statement_only', 'registry_only', 'unclassified']) AS class)
+SELECT c.class, CAST(count(l.class) AS BIGINT) AS n_keys
+FROM classes c LEFT JOIN labelled l ON l.class = c.class GROUP BY c.class
+"""
+
+REGISTRY_ROOT_CONFLICTS_SQL = f"""
+SELECT root, CAST(count(*) AS INTEGER) AS n_ids, list_sort(list(id)) AS ids FROM (
+  SELECT DISTINCT {_SQL_REG_ROOT} AS root, trim(cnpj) AS id FROM info_cadastral_entidades
+) WHERE root IS NOT NULL AND id IS NOT NULL AND id <> '' GROUP BY root HAVING count(*) >= 2
+"""
+
+OLDEST_REGISTRY_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY d, {', '.join(f'{c} ASC NULLS FIRST' for c in RAW_COLUMNS[REGISTRY_TABLE])}) AS INTEGER) AS rank,
+  {', '.join(RAW_COLUMNS[REGISTRY_TABLE])}
+FROM (SELECT *, {_SQL_REG_DAY} AS d FROM info_cadastral_entidades) WHERE d IS NOT NULL
+ORDER BY rank LIMIT 50
+"""

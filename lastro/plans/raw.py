@@ -197,3 +197,114 @@ def approx_branch_counts(spark: SparkSession, folder: str) -> DataFrame:
     rows = branch_keys(raw(spark, folder, BRANCH_TABLE)).where(F.col("root").isNotNull())
     return rows.groupBy(F.upper(F.trim("uf")).alias("state")).agg(
         F.approx_count_distinct(F.concat_ws("|", "root", F.coalesce("seq", F.lit(""))), APPROX_RSD).alias("n_branches"))
+
+
+# Reference SQL (DuckDB, tables as views by name).  Per-table parts are generated
+# from the raw column lists.
+def _sql_day(table: str) -> str:
+    if table in HEAD_OFFICE_TABLES:
+        return "CAST(data AS DATE)"
+    return "CASE WHEN regexp_full_match(data, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(data AS DATE) END"
+
+
+def _sql_filled(table: str, column: str) -> str:
+    if column == "data" and table in HEAD_OFFICE_TABLES:
+        return f"count({column})"
+    return f"count(*) FILTER (WHERE coalesce(trim({column}, ' '), '') <> '')"
+
+
+RAW_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, {_sql_day(t)} AS day, count(*) AS n_rows FROM {t} GROUP BY 2" for t in RAW_TABLES
+)
+
+LATEST_SNAPSHOT_DATES_SQL = f"""
+WITH daily AS ({RAW_ROW_COUNTS_SQL})
+SELECT table_name, max(day) AS latest_day,
+       arg_max(n_rows, day) FILTER (WHERE day IS NOT NULL) AS n_rows_latest,
+       sum(n_rows) AS n_rows
+FROM daily GROUP BY table_name
+"""
+
+RAW_FILL_RATE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, {_sql_filled(t, c)} AS n_filled, "
+    f"count(*) - {_sql_filled(t, c)} AS n_empty, 100.0 * {_sql_filled(t, c)} / count(*) AS pct_filled FROM {t}"
+    for t in RAW_TABLES for c in RAW_COLUMNS[t]
+)
+
+DUPLICATE_RECORD_STATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, cnpj, count(*) AS n_repeated_states, sum(n - 1) AS n_extra_rows FROM ("
+    f"SELECT cnpj, count(*) AS n FROM {t} GROUP BY {', '.join(state_columns(t))} HAVING count(*) > 1) "
+    f"GROUP BY cnpj"
+    for t in RAW_TABLES
+)
+
+_SQL_ROOT = ("CASE WHEN regexp_full_match(trim(cnpj), '[0-9]{14}') THEN substr(trim(cnpj), 1, 8) "
+             "WHEN regexp_full_match(trim(cnpj), '[0-9]{1,8}') THEN lpad(trim(cnpj), 8, '0') END")
+
+HEAD_OFFICE_FEED_OVERLAP_SQL = f"""
+WITH pairs AS (
+  {' UNION '.join(f"SELECT {_SQL_ROOT} AS root, '{t}' AS t FROM {t}" for t in HEAD_OFFICE_TABLES)}
+)
+SELECT root, CAST(count(*) AS INTEGER) AS n_tables, list_sort(list(t)) AS tables
+FROM pairs WHERE root IS NOT NULL GROUP BY root HAVING count(*) >= 2
+"""
+
+CEP_CITY_CONFLICTS_SQL = f"""
+WITH pairs AS (
+  {' UNION '.join(f"SELECT regexp_replace(cep, '[-. ]', '', 'g') AS postalcode, trim(municipio_ibge) AS city FROM {t}" for t in HEAD_OFFICE_TABLES)}
+  UNION SELECT regexp_replace(cep, '[-. ]', '', 'g'), trim(cod_ibge_municipio) FROM agencias
+)
+SELECT postalcode, CAST(count(*) AS INTEGER) AS n_cities, list_sort(list(city)) AS city_codes
+FROM pairs
+WHERE regexp_full_match(postalcode, '[0-9]{{8}}') AND city IS NOT NULL AND city <> ''
+GROUP BY postalcode HAVING count(*) >= 2
+"""
+
+_SQL_ISO = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({c} AS DATE) END"
+_SQL_BR = ("CASE WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+           "THEN CAST(try_strptime({c}, '%d/%m/%Y') AS DATE) END")
+
+INVALID_DATES_SQL = f"""
+SELECT 'info_cadastral_entidades' AS table_name, 'data' AS column_name, data AS value, count(*) AS n_rows
+FROM info_cadastral_entidades WHERE {_SQL_ISO.format(c='data')} IS NULL GROUP BY data
+UNION ALL
+SELECT 'agencias', 'data', data, count(*) FROM agencias WHERE {_SQL_ISO.format(c='data')} IS NULL GROUP BY data
+UNION ALL
+SELECT 'agencias', 'data_inicio', data_inicio, count(*) FROM agencias
+WHERE data_inicio IS NOT NULL
+  AND coalesce({_SQL_ISO.format(c='data_inicio')}, {_SQL_BR.format(c='data_inicio')}) IS NULL
+GROUP BY data_inicio
+"""
+
+_SQL_BRANCH_KEYS = (
+    "CASE WHEN regexp_full_match(trim(cnpj), '[0-9]{1,8}') THEN lpad(trim(cnpj), 8, '0') END AS root, "
+    "CASE WHEN regexp_full_match(trim(sequencial_cnpj), '[0-9]{1,4}') THEN lpad(trim(sequencial_cnpj), 4, '0') END AS seq"
+)
+
+BRANCHES_PER_INSTITUTION_SQL = f"""
+WITH b AS (SELECT *, {_SQL_BRANCH_KEYS}, {_SQL_ISO.format(c='data')} AS day FROM agencias)
+SELECT root, count(DISTINCT seq) AS n_branches,
+       count(DISTINCT CASE WHEN trim(cod_ibge_municipio) <> '' THEN trim(cod_ibge_municipio) END) AS n_cities,
+       min(day) AS first_day, max(day) AS last_day
+FROM b WHERE root IS NOT NULL GROUP BY root
+"""
+
+_SQL_CURRENT_BRANCHES = f"""
+WITH b AS (SELECT *, {_SQL_BRANCH_KEYS}, {_SQL_ISO.format(c='data')} AS _day FROM agencias),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY root, seq ORDER BY _day DESC,
+    {', '.join(f'{c} DESC NULLS LAST' for c in RAW_COLUMNS[BRANCH_TABLE])}) AS rn
+  FROM b WHERE root IS NOT NULL AND _day IS NOT NULL
+),
+cur AS (SELECT * FROM ranked WHERE rn = 1)
+"""
+
+BRANCH_NETWORK_BY_STATE_SQL = _SQL_CURRENT_BRANCHES + """
+SELECT root, upper(trim(uf)) AS state, count(*) AS n_branches FROM cur GROUP BY 1, 2
+"""
+
+BRANCH_OPENINGS_BY_YEAR_SQL = _SQL_CURRENT_BRANCHES + f"""
+SELECT CAST(year(coalesce({_SQL_ISO.format(c='data_inicio')}, {_SQL_BR.format(c='data_inicio')})) AS INTEGER) AS year,
+       count(*) AS n_branches
+FROM cur GROUP BY 1
+"""

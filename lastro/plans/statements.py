@@ -187,3 +187,70 @@ def conglomerate_dimension(rows: DataFrame) -> DataFrame:
 def dim_conglomerate(spark: SparkSession, folder: str) -> DataFrame:
     """Institution-to-conglomerate dimension."""
     return conglomerate_dimension(statements(spark, folder))
+
+
+# Reference SQL (DuckDB, tables as views by name).
+def _sql_measure(column: str) -> str:
+    return (f"CASE WHEN regexp_full_match({column}, '-?([0-9]{{1,3}}(\\.[0-9]{{3}})*|[0-9]+)(,[0-9]{{1,2}})?') "
+            f"THEN TRY_CAST(replace(replace({column}, '.', ''), ',', '.') AS DECIMAL(20,2)) END")
+
+
+_SQL_PERIOD = ("CASE WHEN regexp_full_match(data, '[0-9]{2}/[0-9]{4}') "
+               "THEN CAST(try_strptime('01/' || data, '%d/%m/%Y') AS DATE) END")
+_SQL_ROOT = "CASE WHEN regexp_full_match(trim(codigo), '[0-9]{1,8}') THEN lpad(trim(codigo), 8, '0') END"
+_SQL_DISTINCT = f"(SELECT DISTINCT {', '.join(STATEMENT_COLUMNS)} FROM demonstracao_resultado)"
+_SQL_NET = _sql_measure(MEASURE_BY_CODE["net"])
+
+STATEMENT_QUARTERLY_TOTALS_SQL = f"""
+SELECT {_SQL_PERIOD} AS period, count(DISTINCT {_SQL_ROOT}) AS n_institutions,
+  {', '.join(f'CAST(sum({_sql_measure(MEASURE_BY_CODE[code])}) AS DECIMAL(38,2)) AS {name}' for name, code in FACT_MEASURES)}
+FROM {_SQL_DISTINCT} s
+WHERE {_SQL_PERIOD} IS NOT NULL
+GROUP BY 1
+"""
+
+_SQL_NET_BY_ROOT = f"""
+SELECT root, period, max(net) AS net_income FROM (
+  SELECT {_SQL_ROOT} AS root, {_SQL_PERIOD} AS period, {_SQL_NET} AS net FROM demonstracao_resultado
+) WHERE root IS NOT NULL AND period IS NOT NULL AND net IS NOT NULL GROUP BY root, period
+"""
+
+NET_INCOME_TOP10_SQL = f"""
+SELECT period, CAST(rank AS INTEGER) AS rank, root, net_income FROM (
+  SELECT *, row_number() OVER (PARTITION BY period ORDER BY net_income DESC, root ASC) AS rank
+  FROM ({_SQL_NET_BY_ROOT})
+) WHERE rank <= 10
+"""
+
+NET_INCOME_YOY_SQL = f"""
+WITH n AS ({_SQL_NET_BY_ROOT})
+SELECT c.root, c.period, c.net_income, p.net_income AS prev_net_income,
+  CASE WHEN p.net_income IS NOT NULL AND p.net_income <> 0
+       THEN CAST((c.net_income - p.net_income) AS DOUBLE) / abs(CAST(p.net_income AS DOUBLE)) END AS growth
+FROM n c LEFT JOIN n p ON p.root = c.root AND p.period = CAST(c.period - INTERVAL 12 MONTH AS DATE)
+"""
+
+STATEMENT_DUPLICATES_SQL = f"""
+SELECT trim(codigo) AS codigo, trim(data) AS data, count(*) AS n_rows,
+  count(DISTINCT row({', '.join(STATEMENT_COLUMNS)})) AS n_distinct
+FROM demonstracao_resultado GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+CONGLOMERATE_TOTALS_SQL = f"""
+SELECT trim(codigo_conglomerado_prudencial) AS conglomerate, {_SQL_PERIOD} AS date,
+  count(DISTINCT {_SQL_ROOT}) AS n_institutions, CAST(sum({_SQL_NET}) AS DECIMAL(38,2)) AS net_income
+FROM {_SQL_DISTINCT} s
+WHERE {_SQL_PERIOD} IS NOT NULL AND {_SQL_ROOT} IS NOT NULL
+  AND coalesce(trim(codigo_conglomerado_prudencial), '') <> ''
+GROUP BY 1, 2
+"""
+
+DIM_CONGLOMERATE_SQL = f"""
+SELECT ('0x' || substr(md5(root), 1, 15))::BIGINT AS id, root AS institution_cnpj,
+  nullif(i, '') AS institution_name, CAST(NULL AS VARCHAR) AS conglomerate_cnpj, nullif(c, '') AS name
+FROM (
+  SELECT root, d, i, c, row_number() OVER (PARTITION BY root ORDER BY d DESC, i DESC NULLS LAST, c DESC NULLS LAST) AS rn
+  FROM (SELECT {_SQL_ROOT} AS root, {_SQL_PERIOD} AS d, trim(instituicao) AS i, trim(conglomerado) AS c FROM {_SQL_DISTINCT} s)
+  WHERE root IS NOT NULL AND d IS NOT NULL
+) WHERE rn = 1
+"""

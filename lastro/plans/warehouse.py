@@ -251,3 +251,29 @@ def institution_directory(spark: SparkSession, folder: str) -> DataFrame:
         "cnpj", "registration_name", "entity_type", "legal_status", "control_type",
         "street", "number", "city", "state", "postalcode", "address_since",
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) for the load-log queries.
+LOAD_MARK_SQL = """
+SELECT table_name, data_type, max(load_date) AS last_load_date
+FROM dw_load_control
+GROUP BY table_name, data_type
+"""
+
+LOAD_MARK_ADVANCE_SQL = """
+WITH mark AS (
+  SELECT max(load_date) AS m FROM dw_load_control
+  WHERE table_name = 'dim_endereco' AND data_type = 'sede'
+),
+heads AS (
+  SELECT data FROM bancos UNION ALL SELECT data FROM cooperativas_credito
+  UNION ALL SELECT data FROM sociedades UNION ALL SELECT data FROM administradoras_consorcio
+),
+batch AS (
+  SELECT max(CAST(data AS DATE)) AS d FROM heads, mark
+  WHERE mark.m IS NULL OR data >= CAST(mark.m AS TIMESTAMP)
+)
+SELECT load_date, table_name, data_type FROM dw_load_control
+UNION ALL
+SELECT d, 'dim_endereco', 'sede' FROM batch WHERE d IS NOT NULL
+"""
