@@ -124,19 +124,17 @@ def version_changes(prior: DataFrame, new: DataFrame, key_cols: Sequence[str],
                     start_col: str = "registration_date", end_col: str = "date_end") -> DataFrame:
     """Difference between two builds of one dimension: versions of ``new`` missing from
     ``prior`` (``insert``) and versions of ``prior`` whose end moved (``close``, carrying
-    the new row)."""
+    the new row).  One left join of ``new`` against ``prior`` finds both."""
     match = [*key_cols, start_col]
-    n, p = new.alias("n"), prior.alias("p")
     cols = new.columns
-    inserts = n.join(p, null_safe_match("n", "p", match), "left_anti").select(
-        *[F.col(f"n.{c}").alias(c) for c in cols]).withColumn("change", F.lit("insert"))
-    closes = (
-        n.join(p, null_safe_match("n", "p", match), "inner")
-        .where(~F.col(f"n.{end_col}").eqNullSafe(F.col(f"p.{end_col}")))
-        .select(*[F.col(f"n.{c}").alias(c) for c in cols])
-        .withColumn("change", F.lit("close"))
+    p = prior.select(*match, F.col(end_col).alias("_prior_end"), F.lit(True).alias("_in_prior"))
+    joined = new.alias("n").join(p.alias("p"), null_safe_match("n", "p", match), "left")
+    change = (
+        F.when(F.col("p._in_prior").isNull(), F.lit("insert"))
+        .when(~F.col(f"n.{end_col}").eqNullSafe(F.col("p._prior_end")), F.lit("close"))
     )
-    return inserts.unionByName(closes)
+    return joined.select(*[F.col(f"n.{c}").alias(c) for c in cols], change.alias("change")).where(
+        F.col("change").isNotNull())
 
 
 def open_versions(dim: DataFrame, end_col: str = "date_end") -> DataFrame:
