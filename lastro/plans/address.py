@@ -114,7 +114,8 @@ def branch_observations(branches: DataFrame) -> DataFrame:
     """
     parsed = clean_location(parse_address(branches.withColumn("cnpj", cnpj_root(F.col("cnpj")))))
     own_number = F.trim(F.col("numero"))
-    number = F.when(own_number.rlike("^[0-9]+$"), own_number.try_cast("int")).otherwise(F.col("number"))
+    own_int = F.when(own_number.rlike("^[0-9]+$"), own_number.try_cast("int"))
+    number = F.coalesce(own_int, F.col("number"))
     return parsed.where(F.col("cnpj").isNotNull()).select(
         "cnpj",
         F.lit(BRANCH).alias("address_type"),
