@@ -137,6 +137,24 @@ def version_changes(prior: DataFrame, new: DataFrame, key_cols: Sequence[str],
         F.col("change").isNotNull())
 
 
+def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,
+                    rank_col: str = "rank", salt_col: str | None = None, buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group by ``order``, with their rank.
+
+    The ranking runs in two stages: first within (group, bucket), where the bucket
+    is a hash of ``salt_col``, keeping ``k`` rows per bucket; then within the group
+    over at most ``k * buckets`` survivors.  A group holding a large share of the
+    rows is thus never sorted in one task.
+    """
+    if salt_col is not None:
+        bucket = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(buckets))
+        staged = df.withColumn("_bucket", bucket)
+        first = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
+        df = staged.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r", "_bucket")
+    final = Window.partitionBy(*group_cols).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(final).cast("int")).where(F.col(rank_col) <= k)
+
+
 def open_versions(dim: DataFrame, end_col: str = "date_end") -> DataFrame:
     """The current version of each key."""
     return dim.where(F.col(end_col).isNull())
@@ -156,10 +174,12 @@ def insert_if_absent(batch: DataFrame, stored: DataFrame, state_cols: Sequence[s
     A state is the tuple of ``state_cols``.  With ``nulls_equal`` (the default) NULL
     matches NULL; with ``nulls_equal=False`` a state holding a NULL never matches,
     as under a SQL ``UNIQUE`` constraint.  The in-batch reduction is a partial
-    aggregate, and the anti join shuffles on the state columns.
+    aggregate, and the stored side is reduced to distinct states (also a partial
+    aggregate) before the anti join, so a state stored many times is not shuffled
+    to one task in full.
     """
     states = batch.groupBy(*state_cols).agg(F.min(date_col).alias(date_col))
-    s, t = states.alias("b"), stored.select(*state_cols).alias("t")
+    s, t = states.alias("b"), stored.select(*state_cols).distinct().alias("t")
     if nulls_equal:
         cond = null_safe_match("b", "t", state_cols)
     else:

@@ -14,6 +14,7 @@ from lastro.functions.ids import cnpj_complete, padded_root
 from lastro.functions.keys import surrogate_id
 from lastro.functions.numbers import parse_decimal
 from lastro.functions.text import blank_to_null, is_blank
+from lastro.operators.history import top_k_per_group
 from lastro.schemas import FACT_MEASURES, MEASURE_BY_CODE, MEASURE_TYPE, STATEMENT_COLUMNS, STATEMENT_TABLE
 from lastro.sources.tables import read_table
 
@@ -110,10 +111,9 @@ TOP_K = 10
 def net_income_top10(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
     """The ``k`` institutions with the largest net income in each quarter."""
     per_root = net_income_by_root(statements(spark, folder))
-    rank = F.row_number().over(Window.partitionBy("period").orderBy(F.col("net_income").desc(), F.col("root").asc()))
-    return per_root.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select(
-        "period", "rank", "root", "net_income"
-    )
+    order = [F.col("net_income").desc(), F.col("root").asc()]
+    ranked = top_k_per_group(per_root, ["period"], order, k, salt_col="root")
+    return ranked.select("period", "rank", "root", "net_income")
 
 
 def net_income_yoy(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lastro.functions.numbers import parse_decimal
-from lastro.functions.text import blank_to_null
 from lastro.schemas import MEASURE_TYPE, STATEMENT_COLUMNS, STATEMENT_DESCRIPTIVE, STATEMENT_MEASURES
 
 # The footer legend: reading stops at the first line that starts with it.
@@ -84,7 +83,7 @@ def parse_statement_lines(lines: DataFrame, thousands: str = ".", decimal: str =
     staged = lines.select("file_path", "line_no", "period", fields.alias("_f"))
     return staged.select(
         "file_path", "line_no", "period",
-        *[blank_to_null(F.col(f"_f.{c}")).alias(c) for c in STATEMENT_DESCRIPTIVE],
+        *[F.when(F.trim(F.col(f"_f.{c}")) != "", F.col(f"_f.{c}")).alias(c) for c in STATEMENT_DESCRIPTIVE],
         *[parse_decimal(F.col(f"_f.{c}"), thousands, decimal).cast(MEASURE_TYPE).alias(c) for c in STATEMENT_MEASURES],
     )
 

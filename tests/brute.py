@@ -171,3 +171,35 @@ def versions(observations):
             end = kept[i + 1][0] - dt.timedelta(days=1) if i + 1 < len(kept) else None
             out.append((key, day, end, attrs))
     return out
+
+
+def normalize(s):
+    """Fold, trim spaces, upper-case; blank gives None."""
+    if s is None:
+        return None
+    s = "".join(ch for ch in s if not (0x300 <= ord(ch) <= 0x36F)).translate(_FOLD)
+    s = s.strip(" ").upper()
+    return s or None
+
+
+def head_office_cnpj(root):
+    """Full head-office ID of a 1-to-8-digit root, or None."""
+    if root is None:
+        return None
+    t = root.strip(" ")
+    if not (t.isascii() and t.isdigit() and 1 <= len(t) <= 8):
+        return None
+    base = t.zfill(8) + "0001"
+    for weights in ((5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2), (6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)):
+        r = sum(int(d) * w for d, w in zip(base, weights)) % 11
+        base += "0" if r < 2 else str(11 - r)
+    return base
+
+
+def iso_day(s):
+    if s is None or len(s) != 10 or s[4] != "-" or s[7] != "-" or not (s[:4] + s[5:7] + s[8:]).isdigit():
+        return None
+    try:
+        return dt.date.fromisoformat(s)
+    except ValueError:
+        return None

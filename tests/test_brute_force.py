@@ -84,3 +84,70 @@ def test_dimension_with_branches_matches_brute_force(spark, name):
     want = sorted(((k[0], k[1], start, end, *a, k[2]) for k, start, end, a in brute.versions(obs)), key=repr)
     got = sorted((tuple(r) for r in address.dim_address_with_branches(spark, folder).collect()), key=repr)
     assert got == want
+
+
+def _company_obs(rows):
+    obs = []
+    for r in rows:
+        day = brute.iso_day(r.data)
+        cnpj = brute.head_office_cnpj(r.cnpj_raiz)
+        if day is None or cnpj is None:
+            continue
+        control = "EMPRESA PUBLICA" if (r.empresa_publica or "").strip(" ") == "1" else "EMPRESA PRIVADA"
+        attrs = (brute.normalize(r.nome_tipo_entidade), control, brute.normalize(r.descricao_situacao),
+                 brute.normalize(r.nome_entidade), brute.normalize(r.nome_fantasia),
+                 brute.normalize(r.descricao_natureza_juridica))
+        obs.append((cnpj, day, None, attrs))
+    return obs
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_dim_company_matches_brute_force(spark, name):
+    from lastro.plans import company
+
+    folder = _folder(name)
+    rows = read_table(spark, folder, "info_cadastral_entidades").collect()
+    want = sorted(((cnpj, a[0], a[1], a[2], start, a[3], a[4], a[5], end)
+                   for cnpj, start, end, a in brute.versions(_company_obs(rows))), key=repr)
+    got = sorted((tuple(r) for r in company.dim_company(spark, folder).collect()), key=repr)
+    assert got == want
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_registry_cnpj_mismatch_matches_brute_force(spark, name):
+    from lastro.plans import company
+
+    folder = _folder(name)
+    want = []
+    for r in read_table(spark, folder, "info_cadastral_entidades").collect():
+        expected = brute.head_office_cnpj(r.cnpj_raiz)
+        if expected is not None and r.cnpj is not None and r.cnpj.strip(" ") != expected:
+            want.append((r.data, r.cnpj_raiz, r.cnpj, expected))
+    got = [tuple(r) for r in company.registry_cnpj_mismatch(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_branch_check_digits_match_brute_force(spark, name):
+    from lastro.plans import raw
+
+    folder = _folder(name)
+    counts = {}
+    for r in read_table(spark, folder, "agencias").collect():
+        root = (r.cnpj or "").strip(" ")
+        seq = (r.sequencial_cnpj or "").strip(" ")
+        if not (root.isascii() and root.isdigit() and 1 <= len(root) <= 8 and seq.isascii() and seq.isdigit() and 1 <= len(seq) <= 4):
+            continue
+        root, seq = root.zfill(8), seq.zfill(4)
+        base = root + seq
+        for weights in ((5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2), (6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)):
+            rest = sum(int(d) * w for d, w in zip(base, weights)) % 11
+            base += "0" if rest < 2 else str(11 - rest)
+        expected = base[12:]
+        stored = r.digitos_verificadores_cnpj.strip(" ") if r.digitos_verificadores_cnpj is not None else None
+        if stored != expected:
+            key = (root, seq, stored, expected)
+            counts[key] = counts.get(key, 0) + 1
+    got = {(r.root, r.sequencial, r.stored_digits, r.expected): r.n_rows
+           for r in raw.branch_check_digit_errors(spark, folder).collect()}
+    assert got == counts
