@@ -182,3 +182,42 @@ def load_statement_files(spark: SparkSession, folder: str, target: str, quaranti
 def write_csv(df: DataFrame, path: str) -> None:
     """A headed CSV extract."""
     df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def write_toll_extracts(spark: SparkSession, folder: str, out: str) -> None:
+    """Headed CSV extracts of the three toll files and the consolidated passages.
+
+    The archives are expanded once; the four outputs reuse the expanded lines.
+    """
+    from lastro.plans import toll
+
+    lines = toll.archive_lines(spark, folder)
+    checkpoint_root(spark)
+    lines = lines.checkpoint(eager=True)
+    write_csv(toll.vehicles(lines), _path(out, "csv_data"))
+    write_csv(toll.plazas(lines), _path(out, "tsv_data"))
+    write_csv(toll.payments(lines), _path(out, "fixed_width_data"))
+    write_csv(toll.consolidate(lines), _path(out, "transformed_data"))
+
+
+def quarantine_invalid_dates(spark: SparkSession, folder: str, target: str) -> None:
+    """Write the registry and branch rows that hold an invalid date text, by table."""
+    from lastro.functions.dates import parse_iso_day, parse_iso_or_br_day
+
+    reg = comp.registry(spark, folder)
+    reg.where(parse_iso_day(F.col("data")).isNull()).write.mode("overwrite").parquet(_path(target, "info_cadastral_entidades"))
+    br = spark.read.parquet(f"{folder.rstrip('/')}/agencias.parquet")
+    bad = parse_iso_day(F.col("data")).isNull() | (
+        F.col("data_inicio").isNotNull() & parse_iso_or_br_day(F.col("data_inicio")).isNull())
+    br.where(bad).write.mode("overwrite").parquet(_path(target, "agencias"))
+
+
+def write_registry_backfill(spark: SparkSession, folder: str, table_path: str) -> None:
+    """Write the registry rebuilt from the stored snapshots (invalid payloads skipped)."""
+    ingest.registry_backfill(spark, folder).write.mode("errorifexists").parquet(table_path)
+
+
+def load_address_with_branches(spark: SparkSession, folder: str, root: str) -> str:
+    """Write the combined head-office and branch address dimension as a new version."""
+    dim = addr.with_address_ids(addr.dim_address_with_branches(spark, folder))
+    return write_version(spark, dim, root, "dim_endereco_completo")
