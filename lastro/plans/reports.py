@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.schemas import STATEMENT_COLUMNS
@@ -44,21 +44,15 @@ def inventory(files: DataFrame) -> DataFrame:
     )
     lines = R.split_lines(F.col("content"))
     has_footer = F.exists(lines, lambda ln: ln.startswith(R.FOOTER_MARKER))
-    counted = staged.select(
+    n_data = F.when(F.col("period").isNotNull(), F.size(R.data_line_array(F.col("content")))).otherwise(0)
+    return staged.select(
         "file_path", "file_name",
         F.col("file_name").endswith(".csv").alias("is_csv"),
         "period",
         F.size(lines).cast("int").alias("n_lines"),
         ending.alias("line_ending"),
         has_footer.alias("has_footer"),
-    )
-    per_file = (
-        R.data_lines(R.matching_reports(files)).groupBy("file_path")
-        .agg(F.count(F.lit(1)).cast("int").alias("n_data_lines"))
-    )
-    return counted.join(per_file, "file_path", "left").select(
-        "file_path", "file_name", "is_csv", "period", "n_lines", "line_ending", "has_footer",
-        F.coalesce(F.col("n_data_lines"), F.lit(0)).alias("n_data_lines"),
+        n_data.cast("int").alias("n_data_lines"),
     )
 
 
@@ -74,11 +68,8 @@ SLICE_COLUMNS = 40
 def report_slice(spark: SparkSession, folder: str, n_rows: int = SLICE_ROWS,
                  n_cols: int = SLICE_COLUMNS) -> DataFrame:
     """The first ``n_rows`` data rows and first ``n_cols`` statement columns of each report."""
-    rows = statement_load(spark, folder)
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("file_path").orderBy("line_no")))
-    return ranked.where(F.col("_rank") <= n_rows).select(
-        "file_path", "line_no", "period", *STATEMENT_COLUMNS[:n_cols]
-    )
+    rows = R.load_statements(report_files(spark, folder), limit=n_rows)
+    return rows.select("file_path", "line_no", "period", *STATEMENT_COLUMNS[:n_cols])
 
 
 CALENDAR_START = dt.date(2000, 3, 1)

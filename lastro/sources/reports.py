@@ -43,35 +43,39 @@ def split_lines(content: F.Column) -> F.Column:
     return F.when(content == "", F.array().cast("array<string>")).otherwise(F.split(body, _LINE_BREAK))
 
 
-def report_lines(files: DataFrame) -> DataFrame:
-    """Each file's lines before the footer, numbered from 1, with the file's ``period``.
+def _strip(c: F.Column) -> F.Column:
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
 
-    Adds ``file_path``, ``period``, ``line_no`` and the stripped ``line``.
+
+def _before_footer(lines: F.Column) -> F.Column:
+    """The lines before the first one that starts with the footer legend."""
+    footer_at = F.array_position(F.transform(lines, lambda ln: ln.startswith(FOOTER_MARKER)), F.lit(True))
+    return F.when(footer_at > 0, F.slice(lines, 1, footer_at - 1)).otherwise(lines)
+
+
+def data_line_array(content: F.Column, limit: int | None = None) -> F.Column:
+    """A file's institution lines as ``array<struct<line_no, line>>``, in file order.
+
+    Lines are numbered from 1, stripped, and kept when past the three header lines
+    and not blank; ``limit`` keeps only the first ones.  Everything happens inside
+    the row holding the file, so slicing a file needs no shuffle.
     """
+    numbered = F.transform(
+        _before_footer(split_lines(content)),
+        lambda ln, i: F.struct((i + 1).cast("int").alias("line_no"), _strip(ln).alias("line")),
+    )
+    kept = F.filter(numbered, lambda x: (x["line_no"] > HEADER_LINES) & (x["line"] != ""))
+    return kept if limit is None else F.slice(kept, 1, limit)
+
+
+def data_lines(files: DataFrame, limit: int | None = None) -> DataFrame:
+    """(file_path, period, line_no, line) for the institution lines of each file."""
     staged = files.select(
         "file_path",
         report_period(file_name(F.col("file_path"))).alias("period"),
-        split_lines(F.col("content")).alias("_lines"),
-    )
-    footer_at = F.array_position(
-        F.transform("_lines", lambda ln: ln.startswith(FOOTER_MARKER)), F.lit(True)
-    )
-    kept = staged.select(
-        "file_path", "period",
-        F.when(footer_at > 0, F.slice("_lines", 1, footer_at - 1)).otherwise(F.col("_lines")).alias("_lines"),
+        F.explode(data_line_array(F.col("content"), limit)).alias("_l"),
     )
-    lines = kept.select("file_path", "period", F.posexplode("_lines").alias("_pos", "_raw"))
-    return lines.select(
-        "file_path", "period",
-        (F.col("_pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace(F.col("_raw"), r"^\s+|\s+$", "").alias("line"),
-    )
-
-
-def data_lines(files: DataFrame) -> DataFrame:
-    """Institution lines: past the three header lines and not blank."""
-    lines = report_lines(files)
-    return lines.where((F.col("line_no") > HEADER_LINES) & (F.col("line") != ""))
+    return staged.select("file_path", "period", "_l.line_no", "_l.line")
 
 
 def parse_statement_lines(lines: DataFrame, thousands: str = ".", decimal: str = ",") -> DataFrame:
@@ -107,6 +111,7 @@ def misnamed_reports(files: DataFrame) -> DataFrame:
     return files.where(name.endswith(".csv") & report_period(name).isNull())
 
 
-def load_statements(files: DataFrame) -> DataFrame:
-    """Typed statement rows from every matching report file, one per data line."""
-    return parse_statement_lines(data_lines(matching_reports(files)))
+def load_statements(files: DataFrame, limit: int | None = None) -> DataFrame:
+    """Typed statement rows from every matching report file, one per data line
+    (the first ``limit`` data lines of each file when given)."""
+    return parse_statement_lines(data_lines(matching_reports(files), limit))
