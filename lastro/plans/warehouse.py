@@ -277,3 +277,46 @@ SELECT load_date, table_name, data_type FROM dw_load_control
 UNION ALL
 SELECT d, 'dim_endereco', 'sede' FROM batch WHERE d IS NOT NULL
 """
+
+
+BRANCH_MARK = (ADDRESS_TABLE, "agencia")
+
+
+def dim_address_branch_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions inserted or closed by the daily incremental load of the branch addresses.
+
+    Mark M is the latest ('dim_endereco', 'agencia') load date.  The stored branch
+    dimension is stood in for by the build over branch rows positioned before M;
+    the batch is the rows positioned on or after M, compared as ``yyyy-MM-dd`` text
+    so the filter reaches the scan (malformed dates are dropped by the build).  Only
+    branches in the batch are rebuilt.
+    """
+    from lastro.operators.history import merge_versions
+    from lastro.schemas import BRANCH_TABLE
+
+    mark = read_load_mark(read_table(spark, folder, LOAD_LOG_TABLE), *BRANCH_MARK)
+    rows = read_table(spark, folder, BRANCH_TABLE)
+    if mark is None:
+        prior_rows, batch_rows = rows.limit(0), rows
+    else:
+        cut = F.lit(mark.isoformat())
+        prior_rows, batch_rows = rows.where(F.col("data") < cut), rows.where(F.col("data") >= cut)
+    prior = addr.address_dimension(addr.branch_observations(prior_rows))
+    _, changes = merge_versions(prior, addr.branch_observations(batch_rows), ADDRESS_KEY, "day",
+                                ADDRESS_ATTRS, ts_col="ts")
+    return changes.select(*ADDRESS_DIM_COLUMNS, "change")
+
+
+def key_coverage(fact: DataFrame) -> DataFrame:
+    """Per quarter: fact rows, and rows that found no address, company or conglomerate."""
+    return fact.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("address_id").isNull()).alias("n_without_address"),
+        F.count_if(F.col("company_id").isNull()).alias("n_without_company"),
+        F.count_if(F.col("conglomerate_id").isNull()).alias("n_without_conglomerate"),
+    )
+
+
+def fact_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the dimensions lag the statements: fact rows without each foreign key, per quarter."""
+    return key_coverage(fact_revenue_profit(spark, folder))

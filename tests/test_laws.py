@@ -121,3 +121,23 @@ def test_inventory_counts_match_statement_load(spark, sf001):
     inv = reports.report_folder_inventory(spark, sf001)
     loaded = reports.statement_load(spark, sf001).count()
     assert inv.agg(F.sum("n_data_lines")).first()[0] == loaded
+
+
+def test_branch_incremental_rebuilds_the_full_branch_dimension(spark, sf001):
+    from lastro.operators.history import merge_versions
+    from lastro.schemas import ADDRESS_ATTRS, ADDRESS_KEY
+
+    log = warehouse.read_table(spark, sf001, "dw_load_control")
+    mark = warehouse.read_load_mark(log, "dim_endereco", "agencia").isoformat()
+    rows = warehouse.read_table(spark, sf001, "agencias")
+    prior = address.address_dimension(address.branch_observations(rows.where(F.col("data") < mark)))
+    merged, _ = merge_versions(prior, address.branch_observations(rows.where(F.col("data") >= mark)),
+                               ADDRESS_KEY, "day", ADDRESS_ATTRS, ts_col="ts")
+    full = address.dim_address_with_branches(spark, sf001).where(F.col("address_type") == "AGENCIA")
+    assert _rows(merged, ADDRESS_DIM_COLUMNS) == _rows(full, ADDRESS_DIM_COLUMNS)
+    assert warehouse.dim_address_branch_incremental(spark, sf001).count() > 0
+
+
+def test_fact_key_coverage_adds_up(spark, sf001):
+    cov = warehouse.fact_key_coverage(spark, sf001)
+    assert cov.agg(F.sum("n_rows")).first()[0] == warehouse.fact_revenue_profit(spark, sf001).count()
