@@ -50,31 +50,51 @@ def archive_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def toll_archive_members(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every toll archive's member files."""
-    return archive_lines(spark, folder)
+    return archive_lines(spark, folder).select("archive_path", "member", "line_no", "line")
 
 
-def _delimited(lines: DataFrame, member: str, fields: list[tuple[str, str, str]], sep: str,
-               quoted: bool) -> DataFrame:
-    """Parse a headed delimited member: fields are found by header name per archive."""
-    rows = lines.where(member_base_name(F.col("member")) == member)
+def _split(c: F.Column, sep: str, quoted: bool) -> F.Column:
     if quoted:
         schema = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
-        parsed = F.from_csv(F.col("line"), schema, {"sep": sep, "quote": '"'})
-        values = F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
-    else:
-        values = F.split(F.col("line"), sep)
-    staged = rows.select("archive_path", "line_no", values.alias("_v"))
-    header = staged.where(F.col("line_no") == 1).select(
-        "archive_path",
-        *[F.array_position(F.transform("_v", lambda x: F.trim(x)), F.lit(h)).cast("int").alias(f"_p_{c}") for c, h, _ in fields],
-    )
-    data = staged.where(F.col("line_no") > 1).join(header, "archive_path", "left")
-    out = [F.col("archive_path"), (F.col("line_no") - 1).cast("int").alias("line_no")]
-    for column, _, dtype in fields:
-        pos = F.col(f"_p_{column}")
-        value = F.when(pos > 0, F.get(F.col("_v"), pos - 1))
+        parsed = F.from_csv(c, schema, {"sep": sep, "quote": '"'})
+        return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+    return F.split(c, sep)
+
+
+def _delimited_fields(fields: list[tuple[str, str, str]], values: F.Column, header: F.Column) -> list[F.Column]:
+    """Field columns of a split line, found by name in the split header.
+
+    ``values`` and ``header`` should be column references to arrays computed in an
+    earlier projection, so each line is parsed once.
+    """
+    out = []
+    for column, name, dtype in fields:
+        pos = F.array_position(header, F.lit(name))
+        value = F.when(pos > 0, F.get(values, (pos - 1).cast("int")))
         out.append((value if dtype == "string" else F.trim(value).try_cast(dtype)).alias(column))
-    return data.select(*out)
+    return out
+
+
+def _split_with_header(sep: str, quoted: bool) -> tuple[F.Column, F.Column]:
+    """Split data line and header names (headers are plain names, split without quoting)."""
+    header = F.transform(F.split(F.col("first_line"), sep), lambda x: F.trim(F.regexp_replace(x, '"', "")))
+    return _split(F.col("line"), sep, quoted), header
+
+
+def _fixed_fields(fields: list[tuple[str, int, int]]) -> list[F.Column]:
+    return [blank_to_null(F.trim(F.substring("line", start, end - start + 1))).alias(name)
+            for name, start, end in fields]
+
+
+def _delimited(lines: DataFrame, member: str, fields: list[tuple[str, str, str]], sep: str,
+               quoted: bool) -> DataFrame:
+    """Parse a headed delimited member; fields are found by header name in each file."""
+    rows = lines.where((member_base_name(F.col("member")) == member) & (F.col("line_no") > 1))
+    values, header = _split_with_header(sep, quoted)
+    staged = rows.select("archive_path", "line_no", values.alias("_v"), header.alias("_h"))
+    return staged.select(
+        "archive_path", (F.col("line_no") - 1).cast("int").alias("line_no"),
+        *_delimited_fields(fields, F.col("_v"), F.col("_h")))
 
 
 def vehicles(lines: DataFrame) -> DataFrame:
@@ -90,10 +110,7 @@ def plazas(lines: DataFrame) -> DataFrame:
 def payments(lines: DataFrame, fields: list[tuple[str, int, int]] = PAYMENT_FIELDS) -> DataFrame:
     """Fixed-width fields of each headerless payment file, trimmed; blank or missing gives NULL."""
     rows = lines.where(member_base_name(F.col("member")) == PAYMENT_FILE)
-    return rows.select(
-        "archive_path", "line_no",
-        *[blank_to_null(F.trim(F.substring("line", start, end - start + 1))).alias(name) for name, start, end in fields],
-    )
+    return rows.select("archive_path", "line_no", *_fixed_fields(fields))
 
 
 def toll_extract_vehicles(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,22 +132,38 @@ PASSAGE_COLUMNS = [
 
 
 def consolidate(lines: DataFrame) -> DataFrame:
-    """One passage per (archive, line position) from the three parsed files."""
-    v = vehicles(lines)
-    p = plazas(lines)
-    y = payments(lines)
-    cols = PASSAGE_COLUMNS[2:]
-
-    def widen(df: DataFrame) -> DataFrame:
-        present = set(df.columns)
-        types = {c: t for c, _, t in VEHICLE_FIELDS + PLAZA_FIELDS}
-        return df.select(
-            "archive_path", "line_no",
-            *[F.col(c) if c in present else F.lit(None).cast(types.get(c, "string")).alias(c) for c in cols],
-        )
+    """One passage per (archive, line position) from the three parsed files.
 
-    stacked = widen(v).unionByName(widen(p)).unionByName(widen(y))
-    merged = stacked.groupBy("archive_path", "line_no").agg(*[F.max(c).alias(c) for c in cols])
+    A single projection over the expanded lines parses each row by the member it
+    belongs to (data lines of the headed files are numbered after their header),
+    and one aggregate on (archive, position) stitches the three files, so the
+    archives are expanded once and shuffled once.
+    """
+    base = member_base_name(F.col("member"))
+    is_vehicle, is_plaza, is_payment = base == VEHICLE_FILE, base == PLAZA_FILE, base == PAYMENT_FILE
+    keep = ((is_vehicle | is_plaza) & (F.col("line_no") > 1)) | is_payment
+    position = F.when(is_payment, F.col("line_no")).otherwise(F.col("line_no") - 1).cast("int")
+    csv_values, csv_header = _split_with_header(",", True)
+    tsv_values, tsv_header = _split_with_header("\t", False)
+    member = base.alias("_member")
+    staged = lines.where(keep).select("archive_path", position.alias("line_no"), member, "line", "first_line")
+    staged = staged.select(
+        "archive_path", "line_no", "_member", "line",
+        F.when(F.col("_member") == VEHICLE_FILE, csv_values).alias("_cv"),
+        F.when(F.col("_member") == VEHICLE_FILE, csv_header).alias("_ch"),
+        F.when(F.col("_member") == PLAZA_FILE, tsv_values).alias("_tv"),
+        F.when(F.col("_member") == PLAZA_FILE, tsv_header).alias("_th"),
+    )
+    parsers = [
+        (VEHICLE_FILE, [f[0] for f in VEHICLE_FIELDS], _delimited_fields(VEHICLE_FIELDS, F.col("_cv"), F.col("_ch"))),
+        (PLAZA_FILE, [f[0] for f in PLAZA_FIELDS], _delimited_fields(PLAZA_FIELDS, F.col("_tv"), F.col("_th"))),
+        (PAYMENT_FILE, [f[0] for f in PAYMENT_FIELDS], _fixed_fields(PAYMENT_FIELDS)),
+    ]
+    fields = [F.when(F.col("_member") == file, col).alias(name)
+              for file, names, cols in parsers for name, col in zip(names, cols)]
+    cols = PASSAGE_COLUMNS[2:]
+    merged = staged.select("archive_path", "line_no", *fields).groupBy("archive_path", "line_no").agg(
+        *[F.max(c).alias(c) for c in cols])
     return merged.withColumn("vehicle_type", F.upper(F.col("vehicle_type"))).select(*PASSAGE_COLUMNS)
 
 

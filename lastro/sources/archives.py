@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 # package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MEMBER_LINES_SCHEMA = "archive_path string, member string, line_no int, line string"
+MEMBER_LINES_SCHEMA = "archive_path string, member string, line_no int, line string, first_line string"
 
 _ZIP_MAGIC = b"PK"
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -61,19 +61,24 @@ def text_lines(data: bytes) -> list[str]:
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["archive_path"], batch["content"]):
-            out = {"archive_path": [], "member": [], "line_no": [], "line": []}
+            out = {"archive_path": [], "member": [], "line_no": [], "line": [], "first_line": []}
             for name, data in archive_members(bytes(content)):
-                for i, line in enumerate(text_lines(data), start=1):
+                lines = text_lines(data)
+                for i, line in enumerate(lines, start=1):
                     out["archive_path"].append(path)
                     out["member"].append(name)
                     out["line_no"].append(i)
                     out["line"].append(line)
+                    out["first_line"].append(lines[0])
             if out["line"]:
                 yield pd.DataFrame(out).astype({"line_no": "int32"})
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:
-    """Every line of every member file of every archive.
+    """Every line of every member file of every archive, with the member's first line.
+
+    Carrying the first line (a header, for headed files) on each row lets parsers
+    find fields by header name without joining lines back to their header.
 
     Archives are hash-spread by path before expansion, so large drops expand in
     parallel rather than in the task that happened to read them.

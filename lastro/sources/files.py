@@ -15,7 +15,7 @@ from lastro.sources.reports import split_lines
 
 
 def read_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """(archive_path, member, line_no, line) for every line of every matching file.
+    """(archive_path, member, line_no, line, first_line) for every line of every matching file.
 
     ``archive_path`` is the file's folder and ``member`` its name; lines split at LF,
     CRLF or CR and a final terminator adds no empty line.
@@ -23,12 +23,15 @@ def read_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataF
     options = {"pathGlobFilter": glob} if glob else {}
     files = spark.read.text(path, wholetext=True, **options).select(
         F.col("_metadata.file_path").alias("_path"), F.col("value"))
-    staged = files.select(
+    split = files.select("_path", split_lines(F.col("value")).alias("_lines"))
+    staged = split.select(
         F.regexp_extract("_path", r"^(.*)/[^/]*$", 1).alias("archive_path"),
         F.regexp_extract("_path", r"([^/]*)$", 1).alias("member"),
-        F.posexplode(split_lines(F.col("value"))).alias("_pos", "line"),
+        F.get(F.col("_lines"), 0).alias("first_line"),
+        F.posexplode("_lines").alias("_pos", "line"),
     )
-    return staged.select("archive_path", "member", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    return staged.select("archive_path", "member", (F.col("_pos") + 1).cast("int").alias("line_no"), "line",
+                         "first_line")
 
 
 def read_headed_csv(spark: SparkSession, path: str, columns: list[str], sep: str = ",") -> DataFrame:
