@@ -11,17 +11,31 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-QUERIES = [
-    address.address_clean, address.dim_address_with_branches, warehouse.dim_address_incremental,
-    company.dim_company, company.reconcile_sources, ingest.ingest_agencias, ingest.payload_validation,
-    raw.raw_fill_rate, reports.statement_load, statements.net_income_top10, warehouse.fact_revenue_profit,
-    warehouse.key_integrity,
-]
+def _batch_queries():
+    import inspect
+
+    out = []
+    for module in (address, company, ingest, raw, reports, statements, warehouse):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            rest_default = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if names[:2] == ["spark", "folder"] and rest_default:
+                out.append(fn)
+    return out
+
+
+QUERIES = _batch_queries()
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=[q.__name__ for q in QUERIES])
 def test_no_python_udf_or_cartesian_product(spark, sf001, query):
-    plan = _plan(query(spark, sf001))
+    df = query(spark, sf001)
+    if not hasattr(df, "_jdf"):
+        pytest.skip("not a DataFrame")
+    plan = _plan(df)
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, node
 
