@@ -203,3 +203,40 @@ def iso_day(s):
         return dt.date.fromisoformat(s)
     except ValueError:
         return None
+
+
+def parse_measure(v):
+    """Brazilian-format decimal text to Decimal(…, 2), or None."""
+    import decimal
+    import re
+
+    if v is None or not re.fullmatch(r"-?([0-9]{1,3}(\.[0-9]{3})*|[0-9]+)(,[0-9]{1,2})?", v):
+        return None
+    return decimal.Decimal(v.replace(".", "").replace(",", ".")).quantize(decimal.Decimal("0.01"))
+
+
+def report_rows(file_path, content):
+    """Statement rows of one report file, as (file_path, line_no, fields...) tuples."""
+    import csv
+    import re
+
+    name = file_path.rsplit("/", 1)[-1]
+    m = re.fullmatch(r"dados_([0-9]{2})-([0-9]{4})\.csv", name)
+    if not m or not 1 <= int(m.group(1)) <= 12:
+        return []
+    period = dt.date(int(m.group(2)), int(m.group(1)), 1)
+    text = re.sub(r"(\r\n|\r|\n)$", "", content)
+    lines = re.split(r"\r\n|\r|\n", text) if content else []
+    out = []
+    for i, raw in enumerate(lines, start=1):
+        if raw.startswith("TCB - Tipo de Consolidado Bancário"):
+            break
+        line = raw.strip(" \t\n\x0b\f\r")
+        if i <= 3 or line == "":
+            continue
+        fields = next(csv.reader([line], delimiter=";", quotechar='"'))
+        fields = (fields + [None] * 41)[:41]
+        desc = [f if f is not None and f.strip(" ") != "" else None for f in fields[:11]]
+        measures = [parse_measure(f) for f in fields[11:]]
+        out.append((file_path, i, period, *desc, *measures))
+    return out

@@ -151,3 +151,115 @@ def test_branch_check_digits_match_brute_force(spark, name):
     got = {(r.root, r.sequencial, r.stored_digits, r.expected): r.n_rows
            for r in raw.branch_check_digit_errors(spark, folder).collect()}
     assert got == counts
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_statement_load_matches_python_csv(spark, name):
+    from lastro.plans import reports
+
+    folder = _folder(name)
+    want = []
+    for r in read_table(spark, folder, "report_files").collect():
+        want.extend(brute.report_rows(r.file_path, r.content))
+    got = [tuple(r) for r in reports.statement_load(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_bank_ingest_matches_python_json(spark, name):
+    import json
+
+    from lastro.plans import ingest
+    from lastro.schemas import RAW_COLUMNS
+    from lastro.sources.feeds import FEEDS
+
+    folder = _folder(name)
+    feed = FEEDS["SedesBancoComMultCE"]
+    first = {}
+    for p in read_table(spark, folder, "feed_payloads").where("feed = 'SedesBancoComMultCE'").collect():
+        try:
+            body = json.loads(p.body)
+        except ValueError:
+            continue
+        if not isinstance(body, dict) or not isinstance(body.get("value"), list):
+            continue
+        for rec in body["value"]:
+            state = tuple(None if rec.get(f) is None else str(rec.get(f)) for f in feed.api_fields)
+            if state not in first or p.fetched_at < first[state]:
+                first[state] = p.fetched_at
+    stored = {tuple(r)[:-1] for r in read_table(spark, folder, "bancos").select(*RAW_COLUMNS["bancos"]).collect()}
+    want = sorted(((*s, t) for s, t in first.items() if s not in stored), key=repr)
+    got = sorted((tuple(r) for r in ingest.ingest_bancos(spark, folder).collect()), key=repr)
+    assert got == want
+
+
+def _toll_passages(path, content):
+    import csv
+    import io
+    import tarfile
+    import zipfile
+
+    members = {}
+    if content[:2] == b"PK":
+        with zipfile.ZipFile(io.BytesIO(content)) as z:
+            for n in z.namelist():
+                members[n.rsplit("/", 1)[-1]] = z.read(n).decode()
+    else:
+        with tarfile.open(fileobj=io.BytesIO(content), mode="r:gz") as t:
+            for m in t.getmembers():
+                if m.isfile():
+                    members[m.name.rsplit("/", 1)[-1]] = t.extractfile(m).read().decode()
+
+    def lines(text):
+        parts = text.split("\n")
+        if parts and parts[-1] == "":
+            parts.pop()
+        return [p[:-1] if p.endswith("\r") else p for p in parts]
+
+    def as_int(v):
+        try:
+            return int(v.strip(" "))
+        except (ValueError, AttributeError):
+            return None
+
+    rows = {}
+    vl = lines(members.get("vehicle-data.csv", ""))
+    if vl:
+        header = next(csv.reader([vl[0]]))
+        for i, ln in enumerate(vl[1:], start=1):
+            f = dict(zip(header, next(csv.reader([ln]))))
+            rows.setdefault(i, {}).update(row_id=as_int(f.get("Rowid")), passage_time=f.get("Timestamp"),
+                                          vehicle_number=as_int(f.get("Anonymized Vehicle number")),
+                                          vehicle_type=(f.get("Vehicle type") or None) and f["Vehicle type"].upper())
+    tl = lines(members.get("tollplaza-data.tsv", ""))
+    if tl:
+        header = [h.strip(" ") for h in tl[0].split("\t")]
+        for i, ln in enumerate(tl[1:], start=1):
+            f = dict(zip(header, ln.split("\t")))
+            rows.setdefault(i, {}).update(axles=as_int(f.get("Number of axles")), tollplaza_id=as_int(f.get("Tollplaza id")),
+                                          tollplaza_code=f.get("Tollplaza code"))
+    for i, ln in enumerate(lines(members.get("payment-data.txt", "")), start=1):
+        rows.setdefault(i, {}).update(payment_code=ln[64:67].strip(" ") or None, vehicle_code=ln[68:73].strip(" ") or None)
+    cols = ["row_id", "passage_time", "vehicle_number", "vehicle_type", "axles", "tollplaza_id", "tollplaza_code",
+            "payment_code", "vehicle_code"]
+    return [(path, i, *[r.get(c) for c in cols]) for i, r in rows.items()]
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_toll_consolidate_matches_python_archives(spark, name):
+    from lastro.plans import toll
+
+    folder = _folder(name)
+    want = []
+    for r in read_table(spark, folder, "toll_archives").collect():
+        want.extend(_toll_passages(r.archive_path, bytes(r.content)))
+    got = [tuple(r) for r in toll.toll_consolidate(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_surrogate_ids_match_hashlib(spark, sf001):
+    import hashlib
+
+    for r in address.address_surrogate_keys(spark, sf001).collect():
+        text = "|".join([r.cnpj, r.address_type, r.branch_code or "", r.registration_date.isoformat()])
+        assert r.id == int(hashlib.md5(text.encode()).hexdigest()[:15], 16)
