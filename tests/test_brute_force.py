@@ -263,3 +263,72 @@ def test_surrogate_ids_match_hashlib(spark, sf001):
     for r in address.address_surrogate_keys(spark, sf001).collect():
         text = "|".join([r.cnpj, r.address_type, r.branch_code or "", r.registration_date.isoformat()])
         assert r.id == int(hashlib.md5(text.encode()).hexdigest()[:15], 16)
+
+
+def _valid_records(body):
+    import json
+
+    try:
+        parsed = json.loads(body)
+    except ValueError:
+        return None
+    if not isinstance(parsed, dict) or not isinstance(parsed.get("value"), list):
+        return None
+    return parsed["value"]
+
+
+@pytest.mark.parametrize("feed_name", ["SedesCooperativas", "SedesSociedades", "SedesConsorcios", "Agencias",
+                                       "EntidadesSupervisionadas"])
+def test_feed_ingest_matches_python_json(spark, sf001, feed_name):
+    from lastro.plans import ingest
+    from lastro.schemas import RAW_COLUMNS, state_columns
+    from lastro.sources.feeds import FEEDS
+
+    feed = FEEDS[feed_name]
+    alt = dict(feed.alternates)
+    cols = RAW_COLUMNS[feed.table]
+    states = state_columns(feed.table)
+    first = {}
+    for p in read_table(spark, sf001, "feed_payloads").where(f"feed = '{feed_name}'").collect():
+        recs = _valid_records(p.body)
+        if recs is None:
+            continue
+        for rec in recs:
+            row = {}
+            for column, field in feed.fields:
+                v = rec.get(field)
+                if v is None and field in alt:
+                    v = rec.get(alt[field])
+                row[column] = None if v is None else str(v)
+            key = tuple(row[c] for c in states)
+            stamp = row["data"] if "data" in feed.columns else p.fetched_at
+            if key not in first:
+                first[key] = stamp
+            elif stamp is not None and (first[key] is None or stamp < first[key]):
+                first[key] = stamp
+    stored = {tuple(r) for r in read_table(spark, sf001, feed.table).select(*states).collect()}
+    want = sorted((tuple(dict(zip(states, k), data=t)[c] for c in cols) for k, t in first.items() if k not in stored),
+                  key=repr)
+    got = sorted((tuple(r) for r in ingest.new_states(ingest.payloads(spark, sf001),
+                                                      read_table(spark, sf001, feed.table), feed.table).collect()), key=repr)
+    assert got == want
+
+
+def test_payload_validation_matches_python_json(spark, sf001):
+    from lastro.plans import ingest
+    from lastro.sources.feeds import FEEDS
+
+    want = []
+    for p in read_table(spark, sf001, "feed_payloads").collect():
+        recs = _valid_records(p.body)
+        if recs is None:
+            want.append((p.payload_id, p.feed, p.snapshot_date, False, None, None, None))
+            continue
+        feed = FEEDS[p.feed]
+        expected = set(feed.api_fields)
+        renames = {a: m for m, a in feed.alternates}
+        keys = [{renames.get(k, k) for k in r} for r in recs]
+        want.append((p.payload_id, p.feed, p.snapshot_date, True, len(recs),
+                     sum(1 for k in keys if expected - k), sum(1 for k in keys if k - expected)))
+    got = [tuple(r) for r in ingest.payload_validation(spark, sf001).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
