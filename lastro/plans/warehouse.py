@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lastro.functions.keys import surrogate_id
-from lastro.operators.history import (
-    build_versions, load_marks, mark_row, open_versions, read_load_mark, version_changes,
-)
+from lastro.operators.history import load_marks, mark_row, merge_versions, null_safe_match, open_versions, read_load_mark
 from lastro.plans import address as addr
 from lastro.plans import company as comp
 from lastro.plans import statements as stm
-from lastro.schemas import ADDRESS_ATTRS, ADDRESS_DIM_COLUMNS, ADDRESS_KEY, FACT_MEASURES, LOAD_LOG_TABLE, MEASURE_TYPE, STATEMENT_COLUMNS, WAREHOUSE_TABLES
+from lastro.schemas import (
+    ADDRESS_ATTRS, ADDRESS_DIM_COLUMNS, ADDRESS_KEY, BRANCH_TABLE, FACT_MEASURES, LOAD_LOG_TABLE, STATEMENT_COLUMNS,
+    WAREHOUSE_TABLES,
+)
 from lastro.sources.tables import read_table
 
 ADDRESS_TABLE = "dim_endereco"
@@ -171,8 +172,6 @@ def address_changes(prior_dim: DataFrame, batch_cleaned: DataFrame) -> tuple[Dat
 
     Returns ``(new dimension, changes)``; only keys present in the batch are rebuilt.
     """
-    from lastro.operators.history import merge_versions
-
     obs = addr.head_office_observations(batch_cleaned)
     dim, changes = merge_versions(prior_dim, obs, ADDRESS_KEY, "day", ADDRESS_ATTRS, ts_col="ts")
     return dim.select(*ADDRESS_DIM_COLUMNS), changes.select(*ADDRESS_DIM_COLUMNS, "change")
@@ -199,8 +198,6 @@ def dim_address_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_keys(all_cleaned: DataFrame, keys: DataFrame) -> DataFrame:
     """Full rebuild of the address history of the given keys from every stored row."""
-    from lastro.operators.history import null_safe_match
-
     obs = addr.head_office_observations(all_cleaned)
     chosen = obs.alias("o").join(keys.alias("k"), null_safe_match("o", "k", ADDRESS_KEY), "left_semi")
     return addr.address_dimension(chosen)
@@ -291,9 +288,6 @@ def dim_address_branch_incremental(spark: SparkSession, folder: str) -> DataFram
     so the filter reaches the scan (malformed dates are dropped by the build).  Only
     branches in the batch are rebuilt.
     """
-    from lastro.operators.history import merge_versions
-    from lastro.schemas import BRANCH_TABLE
-
     mark = read_load_mark(read_table(spark, folder, LOAD_LOG_TABLE), *BRANCH_MARK)
     rows = read_table(spark, folder, BRANCH_TABLE)
     if mark is None:
