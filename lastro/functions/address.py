@@ -51,12 +51,12 @@ RULE_QUADRA_LOTE = "quadra_lote"
 RULE_N_MARKER = "n_marker"
 RULE_FIRST_DIGITS = "first_digits"
 
-# Each pattern captures (text before the number, the number); the lazy prefix makes
-# group 1 end where the leftmost match starts.
-_PREFIX_AND_NUMBER = {
-    RULE_QUADRA_LOTE: r"(?s)^(.+?LOTE )([0-9]+)",
-    RULE_N_MARKER: r"(?s)^(.*?N[ .º]?)([0-9]+)",
-    RULE_FIRST_DIGITS: r"(?s)^(.*?)([0-9]+(?:\.[0-9]+)?)",
+# The number pattern of each rule; group 1 is the number.  The leftmost match
+# decides, and the text before the number is everything up to the start of group 1.
+_NUMBER_PATTERNS = {
+    RULE_QUADRA_LOTE: r"(?s).LOTE ([0-9]+)",
+    RULE_N_MARKER: r"N[ .º]?([0-9]+)",
+    RULE_FIRST_DIGITS: r"([0-9]+(?:\.[0-9]+)?)",
 }
 
 # Letters (any script) and digits are word characters; the ordinal indicators count as symbols.
@@ -94,10 +94,10 @@ def house_number_rule(line: Column) -> Column:
     )
 
 
-def _pick(line: Column, rule: Column, group: int) -> Column:
+def _pick(rule: Column, make) -> Column:
     out = None
-    for name, pattern in _PREFIX_AND_NUMBER.items():
-        branch = F.regexp_extract(line, pattern, group)
+    for name, pattern in _NUMBER_PATTERNS.items():
+        branch = make(pattern)
         out = F.when(rule == name, branch) if out is None else out.when(rule == name, branch)
     return out
 
@@ -105,12 +105,19 @@ def _pick(line: Column, rule: Column, group: int) -> Column:
 def number_text(line: Column, rule: Column) -> Column:
     """The house number as written (digits, maybe with thousands dots); NULL when the
     rule finds none."""
-    return blank_to_null(_pick(line, rule, 2))
+    return blank_to_null(_pick(rule, lambda p: F.regexp_extract(line, p, 1)))
 
 
 def text_before_number(line: Column, rule: Column, number: Column) -> Column:
-    """The text in front of the matched number (may be empty); NULL without a number."""
-    return F.when(number.isNotNull(), _pick(line, rule, 1))
+    """The text in front of the matched number (may be empty); NULL without a number.
+
+    The match starts at ``regexp_instr``; the number ends the match, so the text
+    before it is the match start plus the length of the match minus the number.
+    """
+    start = _pick(rule, lambda p: F.regexp_instr(line, F.lit(p)))
+    whole = _pick(rule, lambda p: F.regexp_extract(line, p, 0))
+    length = start - F.lit(1) + F.length(whole) - F.length(number)
+    return F.when(number.isNotNull(), line.substr(F.lit(1), length))
 
 
 def number_to_int(text: Column) -> Column:
