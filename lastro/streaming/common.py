@@ -14,18 +14,22 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lastro.operators.history import null_safe_match
-from lastro.sources.tables import read_table
+from lastro.sources.tables import read_table, table_path
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stored table read as a file stream, oldest files first."""
-    schema = read_table(spark, folder, table).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    """A stored table read as a file stream, oldest files first.
+
+    A table stored as a folder of part files is streamed from that folder; a table
+    stored as one file is streamed from its parent folder, filtered to that name.
+    """
+    batch = read_table(spark, folder, table)
+    files = batch.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet")
+    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+    return reader.parquet(table_path(folder, table))
 
 
 def batch_path(root: str, batch_id: int) -> str:

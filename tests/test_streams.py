@@ -39,3 +39,26 @@ def test_report_stream_equals_statement_load(spark, sf001, scratch_dir):
     streamed = report_stream.statement_stream_load(spark, sf001, state)
     batch = reports.statement_load(spark, sf001)
     assert _rows(streamed) == _rows(batch.select(*streamed.columns))
+
+
+def test_branch_stream_over_a_folder_of_files_with_restart(spark, sf001, scratch_dir):
+    """The branch table split into several files arrives in several micro-batches, older
+    position days after newer ones (late rows), stopped and resumed from the checkpoint."""
+    from lastro.sources.tables import read_table
+
+    folder = os.path.join(scratch_dir, "raw")
+    rows = read_table(spark, sf001, "agencias")
+    # Four files, each a slice of position days, written out of day order.
+    for lo, hi in [("2021", "2023"), ("", "2019"), ("2023", "9999"), ("2019", "2021")]:
+        rows.where((F.col("data") >= lo) & (F.col("data") < hi)).coalesce(1).write.mode("append").parquet(
+            os.path.join(folder, "agencias.parquet"))
+    state = os.path.join(scratch_dir, "state")
+    stream = branches.table_stream(spark, folder, "agencias")
+    first = (stream.writeStream.foreachBatch(branches.make_batch_handler(spark, state))
+             .option("checkpointLocation", f"{state}/_checkpoint").trigger(processingTime="1 second").start())
+    first.processAllAvailable()
+    first.stop()
+    branches.run_branch_stream(spark, folder, state)
+    streamed = branches.final_dimension(spark, state)
+    batch = address.dim_address_with_branches(spark, sf001).where(F.col("address_type") == "AGENCIA")
+    assert _rows(streamed.select(*ADDRESS_DIM_COLUMNS)) == _rows(batch.select(*ADDRESS_DIM_COLUMNS))
