@@ -67,3 +67,43 @@ def test_ingest_feed_rerun_appends_nothing(spark, sf001, scratch_dir):
     added = jobs.ingest_feed(spark, sf001, "bancos", table_path)
     assert added > 0
     assert jobs.ingest_feed(spark, sf001, "bancos", table_path) == 0
+
+
+def test_company_star_and_extract_writes(spark, sf001, scratch_dir):
+    from lastro.plans import company, raw, statements, toll, warehouse
+
+    root = os.path.join(scratch_dir, "wh")
+    jobs.load_company_dimension(spark, sf001, root)
+    dim = jobs.current_version(spark, root, "dim_empresa")
+    assert dim.count() == company.dim_company(spark, sf001).count()
+    mark = spark.read.parquet(os.path.join(root, "dw_load_control")).collect()
+    assert [(m.table_name, m.data_type) for m in mark] == [("dim_empresa", "registro")]
+
+    jobs.load_star(spark, sf001, root)
+    fact = spark.read.parquet(os.path.join(root, "fato_receita_lucro"))
+    assert fact.count() == statements.clean_statements(statements.statements(spark, sf001)).count()
+    assert os.path.isdir(os.path.join(root, "fato_receita_lucro", "date=2000-03-01"))
+
+    out = os.path.join(scratch_dir, "toll")
+    jobs.write_toll_extracts(spark, sf001, out)
+    passages = spark.read.option("header", True).csv(os.path.join(out, "transformed_data"))
+    assert passages.count() == toll.toll_consolidate(spark, sf001).count()
+    assert "vehicle_type" in passages.columns
+
+    bad = os.path.join(scratch_dir, "bad_dates")
+    jobs.quarantine_invalid_dates(spark, sf001, bad)
+    n_bad = spark.read.parquet(os.path.join(bad, "info_cadastral_entidades")).count()
+    assert n_bad == raw.invalid_dates(spark, sf001).where(
+        F.col("table_name") == "info_cadastral_entidades").agg(F.sum("n_rows")).first()[0]
+
+    backfill = os.path.join(scratch_dir, "registry")
+    jobs.write_registry_backfill(spark, sf001, backfill)
+    assert spark.read.parquet(backfill).count() == ingest.registry_backfill(spark, sf001).count()
+
+    bad_payloads = os.path.join(scratch_dir, "bad_payloads")
+    jobs.quarantine_invalid_payloads(spark, sf001, bad_payloads)
+    assert spark.read.parquet(bad_payloads).count() == ingest.payload_validation(spark, sf001).where(
+        ~F.col("is_valid")).count()
+    path = jobs.load_address_with_branches(spark, sf001, root)
+    assert spark.read.parquet(path).count() == address.dim_address_with_branches(spark, sf001).count()
+    assert warehouse.key_integrity(spark, sf001).where(F.col("problem") == "orphan").count() == 0
