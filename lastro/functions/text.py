@@ -51,14 +51,17 @@ def _build_fold_map() -> tuple[str, str, dict[str, str]]:
 
 FOLD_FROM, FOLD_TO, FOLD_MULTI = _build_fold_map()
 
+# ``translate`` deletes characters that have no counterpart, so the combining marks
+# go after the folded letters and are removed in the same pass.
+_MARKS = "".join(chr(c) for c in range(0x0300, 0x0370))
+
 
 def fold_accents(c: Column) -> Column:
     """Transliterate Latin accented letters to ASCII and drop combining marks.
 
     Characters outside the map pass through unchanged; NULL stays NULL.
     """
-    out = F.regexp_replace(c, COMBINING_MARKS, "")
-    out = F.translate(out, FOLD_FROM, FOLD_TO)
+    out = F.translate(c, FOLD_FROM + _MARKS, FOLD_TO)
     for ch, target in FOLD_MULTI.items():
         out = F.replace(out, F.lit(ch), F.lit(target))
     return out
