@@ -90,3 +90,18 @@ def cnpj_complete(root: Column) -> Column:
     padded = zero_pad(root, 8)
     twelve = F.concat(padded, F.lit(HEAD_OFFICE_BRANCH))
     return F.when(padded.isNotNull(), F.concat(twelve, check_digits(twelve)))
+
+
+def check_digits_sql(twelve: str) -> str:
+    """The two check digits of a 12-digit text as a DuckDB SQL expression (for checks).
+
+    Generated from the same weights as the Spark expression.
+    """
+    def digit(expr_digits: list[str], weights) -> str:
+        total = " + ".join(f"{d} * {w}" for d, w in zip(expr_digits, weights))
+        return f"(((11 - (({total}) % 11)) % 11) % 10)"
+
+    digits = [f"CAST(substr({twelve}, {i}, 1) AS INTEGER)" for i in range(1, 13)]
+    first = digit(digits, FIRST_DIGIT_WEIGHTS)
+    second = digit(digits + [first], SECOND_DIGIT_WEIGHTS)
+    return f"(CAST({first} AS VARCHAR) || CAST({second} AS VARCHAR))"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastro.functions.dates import parse_iso_day, parse_period
-from lastro.functions.ids import cnpj_complete, padded_root
+from lastro.functions.ids import check_digits_sql, cnpj_complete, padded_root
 from lastro.functions.keys import surrogate_id
 from lastro.functions.text import is_blank, normalize_text
 from lastro.operators.history import build_versions, open_versions, read_load_mark
@@ -295,3 +295,12 @@ SELECT CAST(row_number() OVER (ORDER BY d, {', '.join(f'{c} ASC NULLS FIRST' for
 FROM (SELECT *, {_SQL_REG_DAY} AS d FROM info_cadastral_entidades) WHERE d IS NOT NULL
 ORDER BY rank LIMIT 50
 """
+
+_SQL_EXPECTED = (f"CASE WHEN {_SQL_REG_ROOT} IS NOT NULL THEN {_SQL_REG_ROOT} || '0001' || "
+                 f"{check_digits_sql(f'({_SQL_REG_ROOT} || {chr(39)}0001{chr(39)})')} END")
+
+REGISTRY_CNPJ_MISMATCH_SQL = f"""
+SELECT data, cnpj_raiz, cnpj, expected_cnpj FROM (
+  SELECT data, cnpj_raiz, cnpj, {_SQL_EXPECTED} AS expected_cnpj FROM info_cadastral_entidades
+) WHERE expected_cnpj IS NOT NULL AND cnpj IS NOT NULL AND trim(cnpj) <> expected_cnpj
+"""

@@ -179,3 +179,17 @@ def feed_volume(payload_rows: DataFrame) -> DataFrame:
 def feed_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily monitoring counts of the bronze feeds."""
     return feed_volume(payloads(spark, folder))
+
+
+# Check SQL (DuckDB, tables as views by name).
+FEED_VOLUME_DAILY_SQL = """
+WITH b AS (
+  SELECT feed, snapshot_date, body, count(*) AS n,
+         coalesce(json_valid(body) AND json_type(body, '$.value') = 'ARRAY', false) AS ok
+  FROM feed_payloads GROUP BY feed, snapshot_date, body
+)
+SELECT feed, snapshot_date, sum(n) AS n_payloads, count(*) AS n_distinct_bodies,
+       sum(CASE WHEN ok THEN 0 ELSE n END) AS n_invalid,
+       CAST(coalesce(sum(CASE WHEN ok THEN json_array_length(body, '$.value') END), 0) AS BIGINT) AS n_records
+FROM b GROUP BY feed, snapshot_date
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lastro.functions.dates import parse_iso_day, parse_iso_or_br_day
-from lastro.functions.ids import check_digits, cnpj_root, padded_root, zero_pad
+from lastro.functions.ids import check_digits, check_digits_sql, cnpj_root, padded_root, zero_pad
 from lastro.functions.text import is_blank
 from lastro.schemas import BRANCH_TABLE, HEAD_OFFICE_TABLES, RAW_COLUMNS, RAW_TABLES, REGISTRY_TABLE, state_columns
 from lastro.sources.tables import read_table
@@ -308,3 +308,12 @@ SELECT CAST(year(coalesce({_SQL_ISO.format(c='data_inicio')}, {_SQL_BR.format(c=
        count(*) AS n_branches
 FROM cur GROUP BY 1
 """
+
+BRANCH_CHECK_DIGIT_ERRORS_SQL = f"""
+WITH b AS (SELECT {_SQL_BRANCH_KEYS}, trim(digitos_verificadores_cnpj) AS stored_digits FROM agencias),
+c AS (SELECT root, seq, stored_digits, count(*) AS n_rows FROM b
+      WHERE root IS NOT NULL AND seq IS NOT NULL GROUP BY ALL)
+SELECT root, seq AS sequencial, stored_digits, expected, n_rows FROM (
+  SELECT *, {check_digits_sql('(root || seq)')} AS expected FROM c
+) WHERE stored_digits IS DISTINCT FROM expected
+"""

@@ -105,3 +105,22 @@ def missing_periods(files: DataFrame, calendar: list[dt.date]) -> DataFrame:
 def missing_report_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Quarterly periods from 03/2000 to 03/2024 missing from each download folder."""
     return missing_periods(report_files(spark, folder), quarter_ends())
+
+
+# Check SQL (DuckDB, tables as views by name).
+MISSING_REPORT_PERIODS_SQL = f"""
+WITH files AS (
+  SELECT regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS folder,
+         regexp_extract(file_path, '([^/]*)$', 1) AS name
+  FROM report_files
+),
+reports AS (
+  SELECT folder, CAST(try_strptime('01/' || substr(name, 7, 2) || '/' || substr(name, 10, 4), '%d/%m/%Y') AS DATE) AS period
+  FROM files WHERE regexp_full_match(name, 'dados_[0-9]{{2}}-[0-9]{{4}}\\.csv')
+),
+calendar AS (
+  SELECT CAST(d AS DATE) AS period FROM generate_series(DATE '{CALENDAR_START}', DATE '{CALENDAR_END}', INTERVAL 3 MONTH) t(d)
+)
+SELECT f.folder, c.period FROM (SELECT DISTINCT folder FROM reports WHERE period IS NOT NULL) f, calendar c
+WHERE NOT EXISTS (SELECT 1 FROM reports r WHERE r.folder = f.folder AND r.period = c.period)
+"""

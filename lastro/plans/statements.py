@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.dates import parse_period
-from lastro.functions.ids import cnpj_complete, padded_root
+from lastro.functions.ids import check_digits_sql, cnpj_complete, padded_root
 from lastro.functions.keys import surrogate_id
 from lastro.functions.numbers import parse_decimal
 from lastro.functions.text import blank_to_null, is_blank
@@ -254,3 +254,12 @@ FROM (
   WHERE root IS NOT NULL AND d IS NOT NULL
 ) WHERE rn = 1
 """
+
+_SQL_FULL_ID = (f"CASE WHEN {_SQL_ROOT} IS NOT NULL THEN {_SQL_ROOT} || '0001' || "
+                f"{check_digits_sql(f'({_SQL_ROOT} || {chr(39)}0001{chr(39)})')} END")
+
+STATEMENT_INSTITUTIONS_SQL = f"""
+SELECT min({_SQL_PERIOD}) AS data_trimestral, codigo, {_SQL_FULL_ID} AS cnpj_completo, instituicao, tc, conglomerado
+FROM demonstracao_resultado WHERE {_SQL_PERIOD} IS NOT NULL
+GROUP BY codigo, instituicao, tc, conglomerado
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lastro.plans import company, raw, statements, warehouse
+from lastro.plans import company, ingest, raw, reports, statements, warehouse
 
 from .oracle_support import compare, duck
 
@@ -30,6 +30,11 @@ CASES = [
     ("reconcile_sources", company.reconcile_sources, company.RECONCILE_SOURCES_SQL),
     ("registry_root_conflicts", company.registry_root_conflicts, company.REGISTRY_ROOT_CONFLICTS_SQL),
     ("oldest_registry_rows", company.oldest_registry_rows, company.OLDEST_REGISTRY_ROWS_SQL),
+    ("registry_cnpj_mismatch", company.registry_cnpj_mismatch, company.REGISTRY_CNPJ_MISMATCH_SQL),
+    ("branch_check_digit_errors", raw.branch_check_digit_errors, raw.BRANCH_CHECK_DIGIT_ERRORS_SQL),
+    ("statement_institutions", statements.statement_institutions, statements.STATEMENT_INSTITUTIONS_SQL),
+    ("feed_volume_daily", ingest.feed_volume_daily, ingest.FEED_VOLUME_DAILY_SQL),
+    ("missing_report_periods", reports.missing_report_periods, reports.MISSING_REPORT_PERIODS_SQL),
 ]
 
 
