@@ -225,3 +225,44 @@ def address_change_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.max("registration_date").alias("last_registration_date"),
         F.count_distinct("city").alias("n_cities"),
     )
+
+
+# Check SQL (DuckDB, tables as views by name) for the house-number reports.
+def _sql_expanded() -> str:
+    out = "endereco"
+    for pattern, replacement in A.STREET_PREFIXES:
+        out = f"regexp_replace({out}, '{pattern}', '{replacement}')"
+    return out
+
+
+_SQL_RULE = f"""CASE
+  WHEN coalesce(trim(line), '') = '' THEN 'no_address'
+  WHEN line LIKE '%BR %' OR line LIKE '%BR/%' OR line LIKE '%RODOVIA%'
+       OR regexp_matches(line, '^({"|".join(A.STREET_TYPES)}) [0-9]')
+       OR (line LIKE '%QUADRA%' AND line NOT LIKE '%LOTE%') OR regexp_matches(line, '[0-9]-[0-9]') THEN 'no_number'
+  WHEN line LIKE '%QUADRA%' AND line LIKE '%LOTE%' THEN 'quadra_lote'
+  WHEN line LIKE '%N %' OR line LIKE '%N.' OR line LIKE '%Nº' THEN 'n_marker'
+  ELSE 'first_digits' END"""
+
+_SQL_NUMBER = """CASE rule
+  WHEN 'quadra_lote' THEN regexp_extract(line, '(?s).LOTE ([0-9]+)', 1)
+  WHEN 'n_marker' THEN regexp_extract(line, 'N[ .º]?([0-9]+)', 1)
+  WHEN 'first_digits' THEN regexp_extract(line, '([0-9]+(?:\\.[0-9]+)?)', 1) END"""
+
+_SQL_HEAD_LINES = " UNION ALL ".join(f"SELECT '{t}' AS source, endereco FROM {t}" for t in HEAD_OFFICE_TABLES)
+
+_SQL_NUMBERED = f"""
+WITH l AS (SELECT source, {_sql_expanded()} AS line FROM ({_SQL_HEAD_LINES})),
+r AS (SELECT source, line, {_SQL_RULE} AS rule FROM l),
+n AS (SELECT source, rule, TRY_CAST(replace(nullif({_SQL_NUMBER}, ''), '.', '') AS INTEGER) AS number FROM r)
+"""
+
+HOUSE_NUMBER_RULE_COUNTS_SQL = _SQL_NUMBERED + """
+SELECT source, rule, count(*) AS n_rows, count(number) AS n_with_number FROM n GROUP BY source, rule
+"""
+
+HOUSE_NUMBER_FILL_RATE_SQL = _SQL_NUMBERED + """
+SELECT source, count(*) AS n_rows, count(number) AS n_with_number, count(*) - count(number) AS n_without,
+       100.0 * count(number) / count(*) AS pct_with_number
+FROM n GROUP BY source
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lastro.plans import company, ingest, raw, reports, statements, warehouse
+from lastro.plans import address, company, ingest, raw, reports, statements, warehouse
 
 from .oracle_support import compare, duck
 
@@ -35,6 +35,8 @@ CASES = [
     ("statement_institutions", statements.statement_institutions, statements.STATEMENT_INSTITUTIONS_SQL),
     ("feed_volume_daily", ingest.feed_volume_daily, ingest.FEED_VOLUME_DAILY_SQL),
     ("missing_report_periods", reports.missing_report_periods, reports.MISSING_REPORT_PERIODS_SQL),
+    ("house_number_rule_counts", address.house_number_rule_counts, address.HOUSE_NUMBER_RULE_COUNTS_SQL),
+    ("house_number_fill_rate", address.house_number_fill_rate, address.HOUSE_NUMBER_FILL_RATE_SQL),
 ]
 
 
