@@ -263,6 +263,6 @@ SELECT source, rule, count(*) AS n_rows, count(number) AS n_with_number FROM n G
 
 HOUSE_NUMBER_FILL_RATE_SQL = _SQL_NUMBERED + """
 SELECT source, count(*) AS n_rows, count(number) AS n_with_number, count(*) - count(number) AS n_without,
-       100.0 * count(number) / count(*) AS pct_with_number
+       CAST(100.0 * count(number) / count(*) AS DOUBLE) AS pct_with_number
 FROM n GROUP BY source
 """

@@ -188,8 +188,8 @@ WITH b AS (
          coalesce(json_valid(body) AND json_type(body, '$.value') = 'ARRAY', false) AS ok
   FROM feed_payloads GROUP BY feed, snapshot_date, body
 )
-SELECT feed, snapshot_date, sum(n) AS n_payloads, count(*) AS n_distinct_bodies,
-       sum(CASE WHEN ok THEN 0 ELSE n END) AS n_invalid,
+SELECT feed, snapshot_date, CAST(sum(n) AS BIGINT) AS n_payloads, count(*) AS n_distinct_bodies,
+       CAST(sum(CASE WHEN ok THEN 0 ELSE n END) AS BIGINT) AS n_invalid,
        CAST(coalesce(sum(CASE WHEN ok THEN json_array_length(body, '$.value') END), 0) AS BIGINT) AS n_records
 FROM b GROUP BY feed, snapshot_date
 """

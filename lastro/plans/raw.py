@@ -221,18 +221,18 @@ LATEST_SNAPSHOT_DATES_SQL = f"""
 WITH daily AS ({RAW_ROW_COUNTS_SQL})
 SELECT table_name, max(day) AS latest_day,
        arg_max(n_rows, day) FILTER (WHERE day IS NOT NULL) AS n_rows_latest,
-       sum(n_rows) AS n_rows
+       CAST(sum(n_rows) AS BIGINT) AS n_rows
 FROM daily GROUP BY table_name
 """
 
 RAW_FILL_RATE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, {_sql_filled(t, c)} AS n_filled, "
-    f"count(*) - {_sql_filled(t, c)} AS n_empty, 100.0 * {_sql_filled(t, c)} / count(*) AS pct_filled FROM {t}"
+    f"count(*) - {_sql_filled(t, c)} AS n_empty, CAST(100.0 * {_sql_filled(t, c)} / count(*) AS DOUBLE) AS pct_filled FROM {t}"
     for t in RAW_TABLES for c in RAW_COLUMNS[t]
 )
 
 DUPLICATE_RECORD_STATES_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, cnpj, count(*) AS n_repeated_states, sum(n - 1) AS n_extra_rows FROM ("
+    f"SELECT '{t}' AS table_name, cnpj, count(*) AS n_repeated_states, CAST(sum(n - 1) AS BIGINT) AS n_extra_rows FROM ("
     f"SELECT cnpj, count(*) AS n FROM {t} GROUP BY {', '.join(state_columns(t))} HAVING count(*) > 1) "
     f"GROUP BY cnpj"
     for t in RAW_TABLES
