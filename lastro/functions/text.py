@@ -21,10 +21,6 @@ _SPECIAL_FOLDS = {
     "Œ": "OE", "œ": "oe", "Ŧ": "T", "ŧ": "t", "ſ": "s", "º": "o", "ª": "a",
 }
 
-# Combining diacritical marks, left behind by decomposed (NFD) text.
-COMBINING_MARKS = "[\u0300-\u036f]"
-
-
 def _build_fold_map() -> tuple[str, str, dict[str, str]]:
     """Derive the one-to-one folds of U+00C0..U+017F from their canonical decomposition."""
     src, dst = [], []
@@ -53,7 +49,7 @@ FOLD_FROM, FOLD_TO, FOLD_MULTI = _build_fold_map()
 
 # ``translate`` deletes characters that have no counterpart, so the combining marks
 # go after the folded letters and are removed in the same pass.
-_MARKS = "".join(chr(c) for c in range(0x0300, 0x0370))
+FOLD_MARKS = "".join(chr(c) for c in range(0x0300, 0x0370))
 
 
 def fold_accents(c: Column) -> Column:
@@ -61,7 +57,7 @@ def fold_accents(c: Column) -> Column:
 
     Characters outside the map pass through unchanged; NULL stays NULL.
     """
-    out = F.translate(c, FOLD_FROM + _MARKS, FOLD_TO)
+    out = F.translate(c, FOLD_FROM + FOLD_MARKS, FOLD_TO)
     for ch, target in FOLD_MULTI.items():
         out = F.replace(out, F.lit(ch), F.lit(target))
     return out

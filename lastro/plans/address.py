@@ -19,7 +19,7 @@ from lastro.functions import address as A
 from lastro.functions.dates import parse_iso_day
 from lastro.functions.ids import cnpj_root
 from lastro.functions.keys import surrogate_id
-from lastro.functions.text import blank_to_null, fold_upper
+from lastro.functions.text import FOLD_FROM, FOLD_MARKS, FOLD_MULTI, FOLD_TO, blank_to_null, fold_upper
 from lastro.operators.history import build_versions, open_versions, versions_as_of
 from lastro.schemas import (
     ADDRESS_ATTRS, ADDRESS_DIM_COLUMNS, ADDRESS_KEY, BRANCH_TABLE, HEAD_OFFICE_TABLES,
@@ -266,3 +266,92 @@ SELECT source, count(*) AS n_rows, count(number) AS n_with_number, count(*) - co
        CAST(100.0 * count(number) / count(*) AS DOUBLE) AS pct_with_number
 FROM n GROUP BY source
 """
+
+
+def _sql_fold_upper(expr: str) -> str:
+    """Accent folding and upper-casing as DuckDB SQL, from the same character map."""
+    out = f"translate({expr}, '{FOLD_FROM}{FOLD_MARKS}', '{FOLD_TO}')"
+    for ch, target in FOLD_MULTI.items():
+        out = f"replace({out}, '{ch}', '{target}')"
+    return f"nullif(upper({out}), '')"
+
+
+_SQL_BEFORE = """CASE rule
+  WHEN 'quadra_lote' THEN regexp_extract(line, '(?s)^(.+?LOTE )[0-9]+', 1)
+  WHEN 'n_marker' THEN regexp_extract(line, '(?s)^(.*?N[ .º]?)[0-9]+', 1)
+  WHEN 'first_digits' THEN regexp_extract(line, '(?s)^(.*?)[0-9]+', 1) END"""
+
+_SQL_HEAD_ROWS = " UNION ALL ".join(
+    f"SELECT '{t}' AS source, cnpj, data, endereco, complemento, bairro, cep, municipio, uf FROM {t}"
+    for t in HEAD_OFFICE_TABLES)
+
+ADDRESS_CLEAN_SQL = f"""
+WITH l AS (SELECT *, {_sql_expanded()} AS line FROM ({_SQL_HEAD_ROWS})),
+r AS (SELECT *, {_SQL_RULE} AS rule FROM l),
+n AS (SELECT *, nullif({_SQL_NUMBER}, '') AS number_text FROM r),
+b AS (SELECT *, CASE WHEN number_text IS NOT NULL THEN {_SQL_BEFORE} END AS before FROM n),
+p AS (
+  SELECT *,
+    trim(regexp_replace(trim(CASE WHEN number_text IS NOT NULL THEN before ELSE line END),
+                        '(?:[^\\p{{L}}\\p{{M}}\\p{{Nd}}_\\s]|[ºª])$', '')) AS street_raw,
+    nullif(regexp_replace(CASE WHEN number_text IS NOT NULL
+                               THEN substr(line, length(before) + length(number_text) + 1) END,
+                          '^(?:[^\\p{{L}}\\p{{M}}\\p{{Nd}}]|[ºª])+', ''), '') AS tail
+  FROM b
+)
+SELECT source,
+  CASE WHEN regexp_full_match(trim(cnpj), '[0-9]{{14}}') THEN substr(trim(cnpj), 1, 8)
+       WHEN regexp_full_match(trim(cnpj), '[0-9]{{1,8}}') THEN lpad(trim(cnpj), 8, '0') END AS cnpj,
+  data,
+  {_sql_fold_upper('street_raw')} AS street,
+  TRY_CAST(replace(number_text, '.', '') AS INTEGER) AS number,
+  {_sql_fold_upper("nullif(concat_ws(' - ', tail, nullif(complemento, '')), '')")} AS complement,
+  bairro AS neighborhood,
+  {_sql_fold_upper('municipio')} AS city,
+  {_sql_fold_upper('uf')} AS state,
+  nullif(replace(cep, '-', ''), '') AS postalcode
+FROM p
+"""
+
+POSTAL_CODE_VIOLATIONS_SQL = f"""
+SELECT source, cnpj AS cnpj_raw, data, cep, postalcode FROM (
+  SELECT source, cnpj, data, cep, nullif(replace(cep, '-', ''), '') AS postalcode FROM ({_SQL_HEAD_ROWS})
+) WHERE regexp_matches(postalcode, '[^A-Za-z0-9]')
+"""
+
+_SQL_ATTRS = ", ".join(ADDRESS_ATTRS)
+_SQL_ATTRS_DESC = ", ".join(f"{a} DESC NULLS LAST" for a in ADDRESS_ATTRS)
+
+DIM_ADDRESS_FIRST_LOAD_SQL = f"""
+WITH c AS ({ADDRESS_CLEAN_SQL}),
+o AS (SELECT cnpj, CAST(data AS DATE) AS day, data, {_SQL_ATTRS} FROM c WHERE cnpj IS NOT NULL),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY cnpj, day ORDER BY data DESC, {_SQL_ATTRS_DESC}) AS rn FROM o
+),
+s AS (SELECT * EXCLUDE (rn) FROM best WHERE rn = 1),
+chg AS (
+  SELECT *, lag(row({_SQL_ATTRS})) OVER (PARTITION BY cnpj ORDER BY day) AS prev FROM s
+),
+kept AS (SELECT * FROM chg WHERE prev IS NULL OR prev IS DISTINCT FROM row({_SQL_ATTRS}))
+SELECT cnpj, 'SEDE' AS address_type, day AS registration_date,
+  CAST(lead(day) OVER (PARTITION BY cnpj ORDER BY day) - INTERVAL 1 DAY AS DATE) AS date_end,
+  {_SQL_ATTRS}, CAST(NULL AS VARCHAR) AS branch_code
+FROM kept
+"""
+
+CURRENT_HEAD_OFFICES_SQL = f"""
+SELECT cnpj, registration_date AS since, {_SQL_ATTRS}
+FROM ({DIM_ADDRESS_FIRST_LOAD_SQL}) WHERE date_end IS NULL
+"""
+
+ADDRESS_AS_OF_SQL = f"""
+SELECT cnpj, registration_date, date_end, {_SQL_ATTRS}
+FROM ({DIM_ADDRESS_FIRST_LOAD_SQL})
+WHERE registration_date <= DATE '{DEFAULT_AS_OF}' AND (date_end IS NULL OR date_end >= DATE '{DEFAULT_AS_OF}')
+"""
+
+ADDRESS_CHANGE_COUNTS_SQL = f"""
+SELECT cnpj, count(*) AS n_versions, min(registration_date) AS first_registration_date,
+  max(registration_date) AS last_registration_date, count(DISTINCT city) AS n_cities
+FROM ({DIM_ADDRESS_FIRST_LOAD_SQL}) GROUP BY cnpj
+"""

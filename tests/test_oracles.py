@@ -37,6 +37,12 @@ CASES = [
     ("missing_report_periods", reports.missing_report_periods, reports.MISSING_REPORT_PERIODS_SQL),
     ("house_number_rule_counts", address.house_number_rule_counts, address.HOUSE_NUMBER_RULE_COUNTS_SQL),
     ("house_number_fill_rate", address.house_number_fill_rate, address.HOUSE_NUMBER_FILL_RATE_SQL),
+    ("address_clean", address.address_clean, address.ADDRESS_CLEAN_SQL),
+    ("postal_code_violations", address.postal_code_violations, address.POSTAL_CODE_VIOLATIONS_SQL),
+    ("dim_address_first_load", address.dim_address_first_load, address.DIM_ADDRESS_FIRST_LOAD_SQL),
+    ("current_head_offices", address.current_head_offices, address.CURRENT_HEAD_OFFICES_SQL),
+    ("address_as_of", address.address_as_of, address.ADDRESS_AS_OF_SQL),
+    ("address_change_counts", address.address_change_counts, address.ADDRESS_CHANGE_COUNTS_SQL),
 ]
 
 
