@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lastro.functions.dates import parse_iso_day, parse_period
 from lastro.functions.ids import check_digits_sql, cnpj_complete, padded_root
 from lastro.functions.keys import surrogate_id
-from lastro.functions.text import is_blank, normalize_text
+from lastro.functions.text import FOLD_FROM, FOLD_MARKS, FOLD_MULTI, FOLD_TO, is_blank, normalize_text
 from lastro.operators.history import build_versions, open_versions, read_load_mark
 from lastro.schemas import COMPANY_ATTRS, COMPANY_DIM_COLUMNS, LOAD_LOG_TABLE, RAW_COLUMNS, REGISTRY_TABLE, STATEMENT_TABLE
 from lastro.sources.tables import read_table
@@ -304,3 +304,60 @@ SELECT data, cnpj_raiz, cnpj, expected_cnpj FROM (
   SELECT data, cnpj_raiz, cnpj, {_SQL_EXPECTED} AS expected_cnpj FROM info_cadastral_entidades
 ) WHERE expected_cnpj IS NOT NULL AND cnpj IS NOT NULL AND trim(cnpj) <> expected_cnpj
 """
+
+
+def _sql_normalize(expr: str) -> str:
+    out = f"translate({expr}, '{FOLD_FROM}{FOLD_MARKS}', '{FOLD_TO}')"
+    for ch, target in FOLD_MULTI.items():
+        out = f"replace({out}, '{ch}', '{target}')"
+    return f"nullif(upper(trim({out})), '')"
+
+
+_SQL_COMPANY_OBS = f"""
+SELECT {_SQL_EXPECTED} AS cnpj, {_SQL_REG_DAY} AS day,
+  {_sql_normalize('nome_tipo_entidade')} AS entity_type,
+  CASE WHEN trim(empresa_publica) = '1' THEN '{PUBLIC}' ELSE '{PRIVATE}' END AS control_type,
+  {_sql_normalize('descricao_situacao')} AS legal_status,
+  {_sql_normalize('nome_entidade')} AS registration_name,
+  {_sql_normalize('nome_fantasia')} AS company_name,
+  {_sql_normalize('descricao_natureza_juridica')} AS company_type
+FROM info_cadastral_entidades
+WHERE {_SQL_REG_DAY} IS NOT NULL AND {_SQL_REG_ROOT} IS NOT NULL
+"""
+
+_SQL_COMPANY_ATTRS = ", ".join(COMPANY_ATTRS)
+
+DIM_COMPANY_SQL = f"""
+WITH o AS ({_SQL_COMPANY_OBS}),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY cnpj, day ORDER BY {', '.join(f'{a} DESC NULLS LAST' for a in COMPANY_ATTRS)}) AS rn
+  FROM o
+),
+s AS (SELECT * EXCLUDE (rn) FROM best WHERE rn = 1),
+chg AS (SELECT *, lag(row({_SQL_COMPANY_ATTRS})) OVER (PARTITION BY cnpj ORDER BY day) AS prev FROM s),
+kept AS (SELECT * FROM chg WHERE prev IS NULL OR prev IS DISTINCT FROM row({_SQL_COMPANY_ATTRS}))
+SELECT cnpj, entity_type, control_type, legal_status, day AS registration_date, registration_name,
+  company_name, company_type, CAST(lead(day) OVER (PARTITION BY cnpj ORDER BY day) - INTERVAL 1 DAY AS DATE) AS date_end
+FROM kept
+"""
+
+REGISTRY_STATUS_COUNTS_SQL = f"""
+SELECT entity_type, legal_status, count(DISTINCT cnpj) AS n_entities
+FROM ({DIM_COMPANY_SQL}) WHERE date_end IS NULL GROUP BY entity_type, legal_status
+"""
+
+REGISTRY_DAILY_CHANGES_SQL = f"""
+SELECT registration_date AS day, count(*) FILTER (WHERE is_first) AS n_new, count(*) FILTER (WHERE NOT is_first) AS n_changed
+FROM (SELECT registration_date,
+             registration_date = min(registration_date) OVER (PARTITION BY cnpj) AS is_first
+      FROM ({DIM_COMPANY_SQL}))
+GROUP BY registration_date
+"""
+
+ENTITY_LIFECYCLE_SQL = f"""
+WITH o AS ({_SQL_COMPANY_OBS}), d AS ({DIM_COMPANY_SQL})
+SELECT s.cnpj, s.first_seen, s.last_seen, c.n_versions, v.legal_status FROM
+  (SELECT cnpj, min(day) AS first_seen, max(day) AS last_seen FROM o GROUP BY cnpj) s
+  JOIN (SELECT cnpj, count(*) AS n_versions FROM d GROUP BY cnpj) c ON s.cnpj = c.cnpj
+  JOIN (SELECT cnpj, legal_status FROM d WHERE date_end IS NULL) v ON s.cnpj = v.cnpj
+"""

@@ -43,6 +43,10 @@ CASES = [
     ("current_head_offices", address.current_head_offices, address.CURRENT_HEAD_OFFICES_SQL),
     ("address_as_of", address.address_as_of, address.ADDRESS_AS_OF_SQL),
     ("address_change_counts", address.address_change_counts, address.ADDRESS_CHANGE_COUNTS_SQL),
+    ("dim_company", company.dim_company, company.DIM_COMPANY_SQL),
+    ("registry_status_counts", company.registry_status_counts, company.REGISTRY_STATUS_COUNTS_SQL),
+    ("registry_daily_changes", company.registry_daily_changes, company.REGISTRY_DAILY_CHANGES_SQL),
+    ("entity_lifecycle", company.entity_lifecycle, company.ENTITY_LIFECYCLE_SQL),
 ]
 
 
