@@ -327,8 +327,10 @@ WHERE {_SQL_REG_DAY} IS NOT NULL AND {_SQL_REG_ROOT} IS NOT NULL
 
 _SQL_COMPANY_ATTRS = ", ".join(COMPANY_ATTRS)
 
-DIM_COMPANY_SQL = f"""
-WITH o AS ({_SQL_COMPANY_OBS}),
+def _sql_company_dimension(where: str = "TRUE") -> str:
+    """Company versions over the observations whose ``day`` satisfies ``where``."""
+    return f"""
+WITH o AS (SELECT * FROM ({_SQL_COMPANY_OBS}) WHERE {where}),
 best AS (
   SELECT *, row_number() OVER (PARTITION BY cnpj, day ORDER BY {', '.join(f'{a} DESC NULLS LAST' for a in COMPANY_ATTRS)}) AS rn
   FROM o
@@ -341,6 +343,9 @@ SELECT cnpj, entity_type, control_type, legal_status, day AS registration_date,
 FROM kept
 """
 
+
+DIM_COMPANY_SQL = _sql_company_dimension()
+
 REGISTRY_STATUS_COUNTS_SQL = f"""
 SELECT entity_type, legal_status, count(DISTINCT cnpj) AS n_entities
 FROM ({DIM_COMPANY_SQL}) WHERE date_end IS NULL GROUP BY entity_type, legal_status
@@ -361,3 +366,25 @@ SELECT s.cnpj, s.first_seen, s.last_seen, c.n_versions, v.legal_status FROM
   JOIN (SELECT cnpj, count(*) AS n_versions FROM d GROUP BY cnpj) c ON s.cnpj = c.cnpj
   JOIN (SELECT cnpj, legal_status FROM d WHERE date_end IS NULL) v ON s.cnpj = v.cnpj
 """
+
+
+_SQL_MARK = ("(SELECT max(load_date) FROM dw_load_control "
+             "WHERE table_name = 'dim_empresa' AND data_type = 'registro')")
+
+HASH_CHANGE_DETECT_SQL = f"""
+WITH cur AS (
+  SELECT * FROM ({_sql_company_dimension(f'{_SQL_MARK} IS NOT NULL AND day < {_SQL_MARK}')}) WHERE date_end IS NULL
+),
+o AS ({_SQL_COMPANY_OBS}),
+b AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY cnpj, day ORDER BY {', '.join(f'{a} DESC NULLS LAST' for a in COMPANY_ATTRS)}) AS rn
+    FROM o WHERE {_SQL_MARK} IS NULL OR day >= {_SQL_MARK}
+  ) WHERE rn = 1
+)
+SELECT b.cnpj, b.day,
+  CASE WHEN cur.cnpj IS NULL THEN 'new'
+       WHEN row({', '.join(f'cur.{a}' for a in COMPANY_ATTRS)}) IS NOT DISTINCT FROM row({', '.join(f'b.{a}' for a in COMPANY_ATTRS)})
+       THEN 'unchanged' ELSE 'changed' END AS status
+FROM b LEFT JOIN cur ON cur.cnpj = b.cnpj
+"""

@@ -314,3 +314,12 @@ def key_coverage(fact: DataFrame) -> DataFrame:
 def fact_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Where the dimensions lag the statements: fact rows without each foreign key, per quarter."""
     return key_coverage(fact_revenue_profit(spark, folder))
+
+
+INSTITUTION_DIRECTORY_SQL = f"""
+SELECT c.cnpj, c.registration_name, c.entity_type, c.legal_status, c.control_type,
+  h.street, h.number, h.city, h.state, h.postalcode, h.since AS address_since
+FROM ({comp.DIM_COMPANY_SQL}) c
+LEFT JOIN ({addr.CURRENT_HEAD_OFFICES_SQL}) h ON h.cnpj = substr(c.cnpj, 1, 8)
+WHERE c.date_end IS NULL
+"""

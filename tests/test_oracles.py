@@ -47,6 +47,8 @@ CASES = [
     ("registry_status_counts", company.registry_status_counts, company.REGISTRY_STATUS_COUNTS_SQL),
     ("registry_daily_changes", company.registry_daily_changes, company.REGISTRY_DAILY_CHANGES_SQL),
     ("entity_lifecycle", company.entity_lifecycle, company.ENTITY_LIFECYCLE_SQL),
+    ("hash_change_detect", company.hash_change_detect, company.HASH_CHANGE_DETECT_SQL),
+    ("institution_directory", warehouse.institution_directory, warehouse.INSTITUTION_DIRECTORY_SQL),
 ]
 
 
