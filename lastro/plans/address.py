@@ -355,3 +355,50 @@ SELECT cnpj, count(*) AS n_versions, min(registration_date) AS first_registratio
   max(registration_date) AS last_registration_date, count(DISTINCT city) AS n_cities
 FROM ({DIM_ADDRESS_FIRST_LOAD_SQL}) GROUP BY cnpj
 """
+
+
+def _sql_cleaned(rows_sql: str, extra: str = "") -> str:
+    """The address-cleaning chain over any rows with the head-office address columns."""
+    return ADDRESS_CLEAN_SQL.replace(f"FROM ({_SQL_HEAD_ROWS})", f"FROM ({rows_sql})", 1).replace(
+        "  nullif(replace(cep, '-', ''), '') AS postalcode\nFROM p",
+        f"  nullif(replace(cep, '-', ''), '') AS postalcode{extra}\nFROM p", 1)
+
+
+_SQL_BRANCH_ROWS = ("SELECT 'agencias' AS source, cnpj, data, endereco, complemento, bairro, cep, municipio, uf, "
+                    "numero, cod_comp FROM agencias")
+
+DIM_ADDRESS_WITH_BRANCHES_SQL = f"""
+WITH h AS ({ADDRESS_CLEAN_SQL}),
+b AS ({_sql_cleaned(_SQL_BRANCH_ROWS, ", numero, cod_comp")}),
+o AS (
+  SELECT cnpj, 'SEDE' AS address_type, CAST(NULL AS VARCHAR) AS branch_code, CAST(data AS DATE) AS day,
+         data AS ts, {_SQL_ATTRS}
+  FROM h WHERE cnpj IS NOT NULL
+  UNION ALL
+  SELECT cnpj, 'AGENCIA', nullif(trim(cod_comp), ''),
+         CASE WHEN regexp_full_match(data, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(data AS DATE) END,
+         CAST(NULL AS TIMESTAMP), street,
+         coalesce(CASE WHEN regexp_full_match(trim(numero), '[0-9]+') THEN TRY_CAST(trim(numero) AS INTEGER) END, number),
+         complement, neighborhood, city, state, postalcode
+  FROM b WHERE cnpj IS NOT NULL
+),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY cnpj, address_type, branch_code, day
+                               ORDER BY ts DESC NULLS LAST, {_SQL_ATTRS_DESC}) AS rn
+  FROM o WHERE day IS NOT NULL
+),
+s AS (SELECT * EXCLUDE (rn) FROM best WHERE rn = 1),
+chg AS (SELECT *, lag(row({_SQL_ATTRS})) OVER (PARTITION BY cnpj, address_type, branch_code ORDER BY day) AS prev FROM s),
+kept AS (SELECT * FROM chg WHERE prev IS NULL OR prev IS DISTINCT FROM row({_SQL_ATTRS}))
+SELECT cnpj, address_type, day AS registration_date,
+  CAST(lead(day) OVER (PARTITION BY cnpj, address_type, branch_code ORDER BY day) - INTERVAL 1 DAY AS DATE) AS date_end,
+  {_SQL_ATTRS}, branch_code
+FROM kept
+"""
+
+ADDRESS_SURROGATE_KEYS_SQL = f"""
+SELECT ('0x' || substr(md5(cnpj || '|' || address_type || '|' || coalesce(branch_code, '') || '|'
+        || strftime(registration_date, '%Y-%m-%d')), 1, 15))::BIGINT AS id,
+  cnpj, address_type, branch_code, registration_date
+FROM ({DIM_ADDRESS_WITH_BRANCHES_SQL})
+"""

@@ -49,6 +49,8 @@ CASES = [
     ("entity_lifecycle", company.entity_lifecycle, company.ENTITY_LIFECYCLE_SQL),
     ("hash_change_detect", company.hash_change_detect, company.HASH_CHANGE_DETECT_SQL),
     ("institution_directory", warehouse.institution_directory, warehouse.INSTITUTION_DIRECTORY_SQL),
+    ("dim_address_with_branches", address.dim_address_with_branches, address.DIM_ADDRESS_WITH_BRANCHES_SQL),
+    ("address_surrogate_keys", address.address_surrogate_keys, address.ADDRESS_SURROGATE_KEYS_SQL),
 ]
 
 
