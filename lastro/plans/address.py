@@ -402,3 +402,13 @@ SELECT ('0x' || substr(md5(cnpj || '|' || address_type || '|' || coalesce(branch
   cnpj, address_type, branch_code, registration_date
 FROM ({DIM_ADDRESS_WITH_BRANCHES_SQL})
 """
+
+BRANCH_ADDRESS_STREAM_SQL = f"""
+SELECT * FROM ({DIM_ADDRESS_WITH_BRANCHES_SQL}) WHERE address_type = 'AGENCIA'
+"""
+
+
+def sql_head_office_dimension(where: str = "TRUE") -> str:
+    """Head-office versions over the cleaned rows whose ``data`` satisfies ``where``."""
+    return DIM_ADDRESS_FIRST_LOAD_SQL.replace(
+        "FROM c WHERE cnpj IS NOT NULL)", f"FROM c WHERE cnpj IS NOT NULL AND ({where}))", 1)

@@ -193,3 +193,5 @@ SELECT feed, snapshot_date, CAST(sum(n) AS BIGINT) AS n_payloads, count(*) AS n_
        CAST(coalesce(sum(CASE WHEN ok THEN json_array_length(body, '$.value') END), 0) AS BIGINT) AS n_records
 FROM b GROUP BY feed, snapshot_date
 """
+
+BRONZE_LANDING_SQL = "SELECT payload_id, feed, snapshot_date, fetched_at, body FROM feed_payloads"

@@ -263,3 +263,20 @@ SELECT min({_SQL_PERIOD}) AS data_trimestral, codigo, {_SQL_FULL_ID} AS cnpj_com
 FROM demonstracao_resultado WHERE {_SQL_PERIOD} IS NOT NULL
 GROUP BY codigo, instituicao, tc, conglomerado
 """
+
+
+def _sql_consistency() -> str:
+    parts = []
+    for name, result, operands in SUBTOTAL_RULES:
+        res = _sql_measure(MEASURE_BY_CODE[result])
+        ops = [_sql_measure(MEASURE_BY_CODE[o]) for o in operands]
+        total = " + ".join(f"({o})" for o in ops)
+        present = " AND ".join(f"({e}) IS NOT NULL" for e in [res, *ops])
+        parts.append(
+            f"SELECT codigo, data, instituicao, '{name}' AS rule, {res} AS reported, "
+            f"CAST({total} AS DECIMAL(22,2)) AS expected FROM {_SQL_DISTINCT} s "
+            f"WHERE {present} AND ({res}) <> ({total})")
+    return "\nUNION ALL\n".join(parts)
+
+
+STATEMENT_CONSISTENCY_CHECK_SQL = _sql_consistency()

@@ -323,3 +323,16 @@ FROM ({comp.DIM_COMPANY_SQL}) c
 LEFT JOIN ({addr.CURRENT_HEAD_OFFICES_SQL}) h ON h.cnpj = substr(c.cnpj, 1, 8)
 WHERE c.date_end IS NULL
 """
+
+_SQL_HEAD_MARK = ("(SELECT max(load_date) FROM dw_load_control "
+                  "WHERE table_name = 'dim_endereco' AND data_type = 'sede')")
+
+DIM_ADDRESS_INCREMENTAL_SQL = f"""
+WITH p AS ({addr.sql_head_office_dimension(f'{_SQL_HEAD_MARK} IS NOT NULL AND data < CAST({_SQL_HEAD_MARK} AS TIMESTAMP)')}),
+n AS ({addr.DIM_ADDRESS_FIRST_LOAD_SQL})
+SELECT n.*, 'insert' AS change FROM n
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.cnpj = n.cnpj AND p.registration_date = n.registration_date)
+UNION ALL
+SELECT n.*, 'close' FROM n JOIN p ON p.cnpj = n.cnpj AND p.registration_date = n.registration_date
+WHERE p.date_end IS DISTINCT FROM n.date_end
+"""

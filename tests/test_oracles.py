@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lastro.plans import address, company, ingest, raw, reports, statements, warehouse
+from lastro.streaming import branches as branch_stream
 
 from .oracle_support import compare, duck
 
@@ -51,6 +52,10 @@ CASES = [
     ("institution_directory", warehouse.institution_directory, warehouse.INSTITUTION_DIRECTORY_SQL),
     ("dim_address_with_branches", address.dim_address_with_branches, address.DIM_ADDRESS_WITH_BRANCHES_SQL),
     ("address_surrogate_keys", address.address_surrogate_keys, address.ADDRESS_SURROGATE_KEYS_SQL),
+    ("bronze_landing", ingest.bronze_landing, ingest.BRONZE_LANDING_SQL),
+    ("statement_consistency_check", statements.statement_consistency_check, statements.STATEMENT_CONSISTENCY_CHECK_SQL),
+    ("dim_address_incremental", warehouse.dim_address_incremental, warehouse.DIM_ADDRESS_INCREMENTAL_SQL),
+    ("branch_address_stream", branch_stream.branch_address_stream, address.BRANCH_ADDRESS_STREAM_SQL),
 ]
 
 
