@@ -285,8 +285,11 @@ _SQL_HEAD_ROWS = " UNION ALL ".join(
     f"SELECT '{t}' AS source, cnpj, data, endereco, complemento, bairro, cep, municipio, uf FROM {t}"
     for t in HEAD_OFFICE_TABLES)
 
-ADDRESS_CLEAN_SQL = f"""
-WITH l AS (SELECT *, {_sql_expanded()} AS line FROM ({_SQL_HEAD_ROWS})),
+def sql_address_clean(rows_sql: str, extra: str = "") -> str:
+    """The address-cleaning steps as DuckDB SQL over any rows with the address columns;
+    ``extra`` lists further columns to carry through (with a leading comma)."""
+    return f"""
+WITH l AS (SELECT *, {_sql_expanded()} AS line FROM ({rows_sql})),
 r AS (SELECT *, {_SQL_RULE} AS rule FROM l),
 n AS (SELECT *, nullif({_SQL_NUMBER}, '') AS number_text FROM r),
 b AS (SELECT *, CASE WHEN number_text IS NOT NULL THEN {_SQL_BEFORE} END AS before FROM n),
@@ -309,10 +312,13 @@ SELECT source,
   bairro AS neighborhood,
   {_sql_fold_upper('municipio')} AS city,
   {_sql_fold_upper('uf')} AS state,
-  nullif(replace(cep, '-', ''), '') AS postalcode
+  nullif(replace(cep, '-', ''), '') AS postalcode{extra}
 FROM p
 """
 
+
+ADDRESS_CLEAN_SQL = sql_address_clean(_SQL_HEAD_ROWS)
+
 POSTAL_CODE_VIOLATIONS_SQL = f"""
 SELECT source, cnpj AS cnpj_raw, data, cep, postalcode FROM (
   SELECT source, cnpj, data, cep, nullif(replace(cep, '-', ''), '') AS postalcode FROM ({_SQL_HEAD_ROWS})
@@ -322,9 +328,11 @@ SELECT source, cnpj AS cnpj_raw, data, cep, postalcode FROM (
 _SQL_ATTRS = ", ".join(ADDRESS_ATTRS)
 _SQL_ATTRS_DESC = ", ".join(f"{a} DESC NULLS LAST" for a in ADDRESS_ATTRS)
 
-DIM_ADDRESS_FIRST_LOAD_SQL = f"""
+def sql_head_office_dimension(where: str = "TRUE") -> str:
+    """Head-office versions as DuckDB SQL over the cleaned rows whose ``data`` satisfies ``where``."""
+    return f"""
 WITH c AS ({ADDRESS_CLEAN_SQL}),
-o AS (SELECT cnpj, CAST(data AS DATE) AS day, data, {_SQL_ATTRS} FROM c WHERE cnpj IS NOT NULL),
+o AS (SELECT cnpj, CAST(data AS DATE) AS day, data, {_SQL_ATTRS} FROM c WHERE cnpj IS NOT NULL AND ({where})),
 best AS (
   SELECT *, row_number() OVER (PARTITION BY cnpj, day ORDER BY data DESC, {_SQL_ATTRS_DESC}) AS rn FROM o
 ),
@@ -339,6 +347,9 @@ SELECT cnpj, 'SEDE' AS address_type, day AS registration_date,
 FROM kept
 """
 
+
+DIM_ADDRESS_FIRST_LOAD_SQL = sql_head_office_dimension()
+
 CURRENT_HEAD_OFFICES_SQL = f"""
 SELECT cnpj, registration_date AS since, {_SQL_ATTRS}
 FROM ({DIM_ADDRESS_FIRST_LOAD_SQL}) WHERE date_end IS NULL
@@ -357,19 +368,12 @@ FROM ({DIM_ADDRESS_FIRST_LOAD_SQL}) GROUP BY cnpj
 """
 
 
-def _sql_cleaned(rows_sql: str, extra: str = "") -> str:
-    """The address-cleaning chain over any rows with the head-office address columns."""
-    return ADDRESS_CLEAN_SQL.replace(f"FROM ({_SQL_HEAD_ROWS})", f"FROM ({rows_sql})", 1).replace(
-        "  nullif(replace(cep, '-', ''), '') AS postalcode\nFROM p",
-        f"  nullif(replace(cep, '-', ''), '') AS postalcode{extra}\nFROM p", 1)
-
-
 _SQL_BRANCH_ROWS = ("SELECT 'agencias' AS source, cnpj, data, endereco, complemento, bairro, cep, municipio, uf, "
                     "numero, cod_comp FROM agencias")
 
 DIM_ADDRESS_WITH_BRANCHES_SQL = f"""
 WITH h AS ({ADDRESS_CLEAN_SQL}),
-b AS ({_sql_cleaned(_SQL_BRANCH_ROWS, ", numero, cod_comp")}),
+b AS ({sql_address_clean(_SQL_BRANCH_ROWS, ", numero, cod_comp")}),
 o AS (
   SELECT cnpj, 'SEDE' AS address_type, CAST(NULL AS VARCHAR) AS branch_code, CAST(data AS DATE) AS day,
          data AS ts, {_SQL_ATTRS}
@@ -407,8 +411,3 @@ BRANCH_ADDRESS_STREAM_SQL = f"""
 SELECT * FROM ({DIM_ADDRESS_WITH_BRANCHES_SQL}) WHERE address_type = 'AGENCIA'
 """
 
-
-def sql_head_office_dimension(where: str = "TRUE") -> str:
-    """Head-office versions over the cleaned rows whose ``data`` satisfies ``where``."""
-    return DIM_ADDRESS_FIRST_LOAD_SQL.replace(
-        "FROM c WHERE cnpj IS NOT NULL)", f"FROM c WHERE cnpj IS NOT NULL AND ({where}))", 1)
