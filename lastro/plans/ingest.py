@@ -195,3 +195,58 @@ FROM b GROUP BY feed, snapshot_date
 """
 
 BRONZE_LANDING_SQL = "SELECT payload_id, feed, snapshot_date, fetched_at, body FROM feed_payloads"
+
+
+def _sql_feed_records(feed: Feed) -> str:
+    """One row per record of the feed's valid payloads, mapped to raw-table columns."""
+    alt = dict(feed.alternates)
+    cols = []
+    for column, field in feed.fields:
+        value = f"rec->>'{field}'"
+        if field in alt:
+            value = f"coalesce({value}, rec->>'{alt[field]}')"
+        cols.append(f"{value} AS {column}")
+    return f"""
+SELECT snapshot_date, fetched_at, {', '.join(cols)} FROM (
+  SELECT snapshot_date, fetched_at, unnest(CAST(json_extract(body, '$.value[*]') AS JSON[])) AS rec
+  FROM feed_payloads
+  WHERE feed = '{feed.name}' AND coalesce(json_valid(body) AND json_type(body, '$.value') = 'ARRAY', false)
+)"""
+
+
+def sql_new_states(table: str) -> str:
+    """States of the table's feed not yet stored, each with its first date, as DuckDB SQL."""
+    feed = FEED_BY_TABLE[table]
+    states = state_columns(table)
+    stamp = "min(data)" if "data" in feed.columns else "min(fetched_at)"
+    match = " AND ".join(f"t.{c} IS NOT DISTINCT FROM s.{c}" for c in states)
+    return f"""
+WITH s AS (SELECT {', '.join(states)}, {stamp} AS data FROM ({_sql_feed_records(feed)}) GROUP BY ALL)
+SELECT {', '.join(RAW_COLUMNS[table])} FROM s
+WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {match})
+"""
+
+
+INGEST_BANCOS_SQL = sql_new_states("bancos")
+INGEST_COOPERATIVAS_CREDITO_SQL = sql_new_states("cooperativas_credito")
+INGEST_SOCIEDADES_SQL = sql_new_states("sociedades")
+INGEST_ADMINISTRADORAS_CONSORCIO_SQL = sql_new_states("administradoras_consorcio")
+INGEST_AGENCIAS_SQL = sql_new_states("agencias")
+INGEST_INFO_CADASTRAL_SQL = sql_new_states("info_cadastral_entidades")
+
+_REGISTRY_STATES = state_columns("info_cadastral_entidades")
+
+REGISTRY_BACKFILL_SQL = f"""
+WITH r AS (
+  SELECT *, coalesce(CASE WHEN regexp_full_match(data, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(data AS DATE) END,
+                     snapshot_date) AS day
+  FROM ({_sql_feed_records(FEED_BY_TABLE['info_cadastral_entidades'])})
+)
+SELECT strftime(min(day), '%Y-%m-%d') AS data, {', '.join(_REGISTRY_STATES)}
+FROM r WHERE day >= DATE '{BACKFILL_START}' GROUP BY ALL
+"""
+
+BANCOS_STREAM_INGEST_SQL = f"""
+SELECT {', '.join(state_columns('bancos'))}, min(fetched_at) AS data
+FROM ({_sql_feed_records(FEED_BY_TABLE['bancos'])}) GROUP BY ALL
+"""

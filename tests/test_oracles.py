@@ -6,6 +6,7 @@ import pytest
 
 from lastro.plans import address, company, ingest, raw, reports, statements, warehouse
 from lastro.streaming import branches as branch_stream
+from lastro.streaming import feeds as feed_stream
 
 from .oracle_support import compare, duck
 
@@ -56,6 +57,14 @@ CASES = [
     ("statement_consistency_check", statements.statement_consistency_check, statements.STATEMENT_CONSISTENCY_CHECK_SQL),
     ("dim_address_incremental", warehouse.dim_address_incremental, warehouse.DIM_ADDRESS_INCREMENTAL_SQL),
     ("branch_address_stream", branch_stream.branch_address_stream, address.BRANCH_ADDRESS_STREAM_SQL),
+    ("ingest_bancos", ingest.ingest_bancos, ingest.INGEST_BANCOS_SQL),
+    ("ingest_cooperativas_credito", ingest.ingest_cooperativas_credito, ingest.INGEST_COOPERATIVAS_CREDITO_SQL),
+    ("ingest_sociedades", ingest.ingest_sociedades, ingest.INGEST_SOCIEDADES_SQL),
+    ("ingest_administradoras_consorcio", ingest.ingest_administradoras_consorcio, ingest.INGEST_ADMINISTRADORAS_CONSORCIO_SQL),
+    ("ingest_agencias", ingest.ingest_agencias, ingest.INGEST_AGENCIAS_SQL),
+    ("ingest_info_cadastral", ingest.ingest_info_cadastral, ingest.INGEST_INFO_CADASTRAL_SQL),
+    ("registry_backfill", ingest.registry_backfill, ingest.REGISTRY_BACKFILL_SQL),
+    ("bancos_stream_ingest", feed_stream.bancos_stream_ingest, ingest.BANCOS_STREAM_INGEST_SQL),
 ]
 
 
