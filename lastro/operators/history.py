@@ -206,7 +206,7 @@ def read_load_mark(control: DataFrame, table_name: str, data_type: str):
     return None if row is None else row["m"]
 
 
-def mark_row(spark, batch: DataFrame, day_col: str, table_name: str, data_type: str) -> DataFrame:
+def mark_row(batch: DataFrame, day_col: str, table_name: str, data_type: str) -> DataFrame:
     """The load-log row for a finished batch: (latest batch day, table, type); empty if the
     batch is empty."""
     return (

@@ -117,7 +117,7 @@ def load_head_office_addresses(spark: SparkSession, folder: str, root: str) -> D
     if rows.isEmpty():
         return changes.limit(0)
     write_version(spark, addr.with_address_ids(dim), root, wh.ADDRESS_TABLE)
-    append_mark(mark_row(spark, rows, "data", *wh.HEAD_OFFICE_MARK), root)
+    append_mark(mark_row(rows, "data", *wh.HEAD_OFFICE_MARK), root)
     return changes
 
 
@@ -125,7 +125,7 @@ def load_company_dimension(spark: SparkSession, folder: str, root: str) -> None:
     """Rebuild the company dimension, then log (latest day, 'dim_empresa', 'registro')."""
     obs = comp.company_observations(comp.registry(spark, folder))
     write_version(spark, comp.with_company_ids(comp.company_dimension(obs)), root, wh.COMPANY_TABLE)
-    append_mark(mark_row(spark, obs, "day", *wh.COMPANY_MARK), root)
+    append_mark(mark_row(obs, "day", *wh.COMPANY_MARK), root)
 
 
 def load_star(spark: SparkSession, folder: str, root: str) -> None:

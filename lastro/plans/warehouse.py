@@ -163,7 +163,7 @@ def load_mark_advance(spark: SparkSession, folder: str) -> DataFrame:
     log = read_table(spark, folder, LOAD_LOG_TABLE)
     mark = read_load_mark(log, *HEAD_OFFICE_MARK)
     batch = head_office_batch(spark, folder, mark)
-    new = mark_row(spark, batch, "data", *HEAD_OFFICE_MARK)
+    new = mark_row(batch, "data", *HEAD_OFFICE_MARK)
     return log.select("load_date", "table_name", "data_type").unionByName(new)
 
 
