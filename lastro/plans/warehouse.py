@@ -336,3 +336,20 @@ UNION ALL
 SELECT n.*, 'close' FROM n JOIN p ON p.cnpj = n.cnpj AND p.registration_date = n.registration_date
 WHERE p.date_end IS DISTINCT FROM n.date_end
 """
+
+FACT_KEY_COVERAGE_SQL = f"""
+WITH f AS (
+  SELECT {stm._SQL_ROOT} AS root, {stm._SQL_PERIOD} AS date FROM {stm._SQL_DISTINCT} s
+  WHERE {stm._SQL_PERIOD} IS NOT NULL AND {stm._SQL_ROOT} IS NOT NULL
+),
+a AS (SELECT cnpj, registration_date, date_end FROM ({addr.DIM_ADDRESS_FIRST_LOAD_SQL})),
+c AS (SELECT substr(cnpj, 1, 8) AS root, registration_date, date_end FROM ({comp.DIM_COMPANY_SQL})),
+g AS (SELECT institution_cnpj FROM ({stm.DIM_CONGLOMERATE_SQL}))
+SELECT f.date, count(*) AS n_rows,
+  count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.cnpj = f.root AND a.registration_date <= f.date
+                                     AND f.date <= coalesce(a.date_end, f.date))) AS n_without_address,
+  count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.root = f.root AND c.registration_date <= f.date
+                                     AND f.date <= coalesce(c.date_end, f.date))) AS n_without_company,
+  count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM g WHERE g.institution_cnpj = f.root)) AS n_without_conglomerate
+FROM f GROUP BY f.date
+"""

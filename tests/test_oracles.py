@@ -65,6 +65,7 @@ CASES = [
     ("ingest_info_cadastral", ingest.ingest_info_cadastral, ingest.INGEST_INFO_CADASTRAL_SQL),
     ("registry_backfill", ingest.registry_backfill, ingest.REGISTRY_BACKFILL_SQL),
     ("bancos_stream_ingest", feed_stream.bancos_stream_ingest, ingest.BANCOS_STREAM_INGEST_SQL),
+    ("fact_key_coverage", warehouse.fact_key_coverage, warehouse.FACT_KEY_COVERAGE_SQL),
 ]
 
 
