@@ -371,18 +371,22 @@ FROM ({DIM_ADDRESS_FIRST_LOAD_SQL}) GROUP BY cnpj
 _SQL_BRANCH_ROWS = ("SELECT 'agencias' AS source, cnpj, data, endereco, complemento, bairro, cep, municipio, uf, "
                     "numero, cod_comp FROM agencias")
 
-DIM_ADDRESS_WITH_BRANCHES_SQL = f"""
-WITH h AS ({ADDRESS_CLEAN_SQL}),
-b AS ({sql_address_clean(_SQL_BRANCH_ROWS, ", numero, cod_comp")}),
-o AS (
+def sql_address_dimension(include_heads: bool = True, branch_where: str = "TRUE") -> str:
+    """Head-office and branch versions as DuckDB SQL; ``branch_where`` filters the branch rows."""
+    heads = f"""
   SELECT cnpj, 'SEDE' AS address_type, CAST(NULL AS VARCHAR) AS branch_code, CAST(data AS DATE) AS day,
          data AS ts, {_SQL_ATTRS}
-  FROM h WHERE cnpj IS NOT NULL
-  UNION ALL
-  SELECT cnpj, 'AGENCIA', nullif(trim(cod_comp), ''),
-         CASE WHEN regexp_full_match(data, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(data AS DATE) END,
-         CAST(NULL AS TIMESTAMP), street,
-         coalesce(CASE WHEN regexp_full_match(trim(numero), '[0-9]+') THEN TRY_CAST(trim(numero) AS INTEGER) END, number),
+  FROM ({ADDRESS_CLEAN_SQL}) WHERE cnpj IS NOT NULL
+  UNION ALL""" if include_heads else ""
+    rows = f"SELECT * FROM ({_SQL_BRANCH_ROWS}) WHERE {branch_where}"
+    return f"""
+WITH b AS ({sql_address_clean(rows, ", numero, cod_comp")}),
+o AS ({heads}
+  SELECT cnpj, 'AGENCIA' AS address_type, nullif(trim(cod_comp), '') AS branch_code,
+         CASE WHEN regexp_full_match(data, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(data AS DATE) END AS day,
+         CAST(NULL AS TIMESTAMP) AS ts, street,
+         coalesce(CASE WHEN regexp_full_match(trim(numero), '[0-9]+') THEN TRY_CAST(trim(numero) AS INTEGER) END,
+                  number) AS number,
          complement, neighborhood, city, state, postalcode
   FROM b WHERE cnpj IS NOT NULL
 ),
@@ -400,6 +404,9 @@ SELECT cnpj, address_type, day AS registration_date,
 FROM kept
 """
 
+
+DIM_ADDRESS_WITH_BRANCHES_SQL = sql_address_dimension()
+
 ADDRESS_SURROGATE_KEYS_SQL = f"""
 SELECT ('0x' || substr(md5(cnpj || '|' || address_type || '|' || coalesce(branch_code, '') || '|'
         || strftime(registration_date, '%Y-%m-%d')), 1, 15))::BIGINT AS id,

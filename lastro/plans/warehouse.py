@@ -353,3 +353,18 @@ SELECT f.date, count(*) AS n_rows,
   count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM g WHERE g.institution_cnpj = f.root)) AS n_without_conglomerate
 FROM f GROUP BY f.date
 """
+
+_SQL_BRANCH_MARK = ("(SELECT strftime(max(load_date), '%Y-%m-%d') FROM dw_load_control "
+                    "WHERE table_name = 'dim_endereco' AND data_type = 'agencia')")
+
+DIM_ADDRESS_BRANCH_INCREMENTAL_SQL = f"""
+WITH p AS ({addr.sql_address_dimension(False, f'{_SQL_BRANCH_MARK} IS NOT NULL AND data < {_SQL_BRANCH_MARK}')}),
+n AS ({addr.sql_address_dimension(False)})
+SELECT n.*, 'insert' AS change FROM n
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.cnpj = n.cnpj AND p.branch_code IS NOT DISTINCT FROM n.branch_code
+                  AND p.registration_date = n.registration_date)
+UNION ALL
+SELECT n.*, 'close' FROM n JOIN p ON p.cnpj = n.cnpj AND p.branch_code IS NOT DISTINCT FROM n.branch_code
+  AND p.registration_date = n.registration_date
+WHERE p.date_end IS DISTINCT FROM n.date_end
+"""

@@ -66,6 +66,8 @@ CASES = [
     ("registry_backfill", ingest.registry_backfill, ingest.REGISTRY_BACKFILL_SQL),
     ("bancos_stream_ingest", feed_stream.bancos_stream_ingest, ingest.BANCOS_STREAM_INGEST_SQL),
     ("fact_key_coverage", warehouse.fact_key_coverage, warehouse.FACT_KEY_COVERAGE_SQL),
+    ("dim_address_branch_incremental", warehouse.dim_address_branch_incremental,
+     warehouse.DIM_ADDRESS_BRANCH_INCREMENTAL_SQL),
 ]
 
 
