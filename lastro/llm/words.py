@@ -17,7 +17,6 @@ import xxhash
 PIECE_BYTES = 1 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
 _LONG_WORD = 128
 _KEPT_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 _GAPS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -90,7 +89,16 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return x
 
 
-def shingle_hashes(hashes: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
+def range_hashes(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash of ``sizes[i]`` words from ``starts[i]`` on, for many ranges of any length."""
+    # Differences of one running sum; odd multipliers have an inverse modulo 2**64.
+    powers = _powers(_MULTIPLIER, len(hashes) + 1)
+    running = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)))
+    total = (running[starts + sizes] - running[starts]) * _powers(pow(_MULTIPLIER, -1, 1 << 64), len(hashes) + 1)[starts]
+    return mixed(total + np.asarray(sizes, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+
+
+def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` words that start at each position (``len - size + 1`` values).
 
     Positions near the end of a text run into the next one; callers leave those out.
@@ -98,16 +106,12 @@ def shingle_hashes(hashes: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
     count = len(hashes) - size + 1
     if count <= 0:
         return np.empty(0, dtype=np.uint64)
-    if size <= 8:
-        total = np.zeros(count, dtype=np.uint64)
-        for offset in range(size):
-            total = total * np.uint64(_MULTIPLIER) + hashes[offset:offset + count]
-    else:
-        # Differences of one running sum; odd multipliers have an inverse modulo 2**64.
-        powers = _powers(_MULTIPLIER, len(hashes) + 1)
-        running = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)))
-        total = (running[size:] - running[:-size]) * _powers(pow(_MULTIPLIER, -1, 1 << 64), count)
-    return mixed(total + np.uint64(seed * 0xD6E8FEB86659FD93 & _MASK))
+    if size > 8:
+        return range_hashes(hashes, np.arange(count), np.full(count, size))
+    total = np.zeros(count, dtype=np.uint64)
+    for offset in range(size):
+        total = total * np.uint64(_MULTIPLIER) + hashes[offset:offset + count]
+    return mixed(total)
 
 
 def _powers(base: int, count: int) -> np.ndarray:
