@@ -21,6 +21,7 @@ part.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lastro.llm.components import components
+from lastro.llm.ids import join_ids
 from lastro.llm.words import byte_texts, hashed_words, mixed, pieces, range_hashes, shingle_hashes, signed, spans
 from lastro.session import fresh_folder
 from lastro.sources.tables import read_table
@@ -41,10 +43,12 @@ LEVELS = 4
 SMALL_NODE = 64
 #: Level at which documents first look for one partner each.
 PARTNER_LEVEL = 2
-#: Two-bit symbols in a sketch; sets at the threshold agree on 54 of 64 on average, with a
-#: deviation of 3, so fewer than 36 equal symbols rule a pair out.
-SKETCH_SYMBOLS = 64
-LEAST_EQUAL_SYMBOLS = 36
+PARTNER_TREES = 8
+#: Two-bit symbols in a sketch, 32 in each column; sets at the threshold agree on 218 of 256
+#: on average, with a deviation of 6, so fewer than 184 equal symbols rule a pair out.
+SKETCH_SYMBOLS = 256
+LEAST_EQUAL_SYMBOLS = 184
+SKETCH = tuple(f"sketch{part}" for part in range(1, SKETCH_SYMBOLS // 32 + 1))
 #: Tasks that may share the partners of one document when pairs are confirmed.
 PARTNER_SHARES = 256
 
@@ -90,36 +94,38 @@ class LowestHashes:
             nodes.append(node)
         return nodes
 
-    def sketch(self) -> tuple[np.ndarray, np.ndarray]:
-        halves = [np.zeros(len(self.sizes), dtype=np.uint64) for _ in range(2)]
-        for symbol in range(SKETCH_SYMBOLS):
-            key = mixed(np.array([1000 + symbol]))[0]
-            lowest = mixed(np.minimum.reduceat(self.scrambled(key), self.starts))
-            halves[symbol % 2] |= (lowest & np.uint64(3)) << np.uint64(symbol // 2 * 2)
-        return halves[0], halves[1]
+    def sketch(self) -> list[np.ndarray]:
+        """Two bits of the lowest hash under each of many functions, packed into 64-bit parts."""
+        halves = (self.members >> np.uint64(32)).astype(np.uint32)
+        parts = [np.zeros(len(self.sizes), dtype=np.uint64) for _ in SKETCH]
+        for symbol, key in enumerate(mixed(np.arange(1000, 1000 + SKETCH_SYMBOLS))):
+            scrambled = (halves ^ np.uint32(key >> np.uint64(32))) * np.uint32(key & np.uint64(0xFFFFFFFF) | np.uint64(1))
+            lowest = mixed(np.minimum.reduceat(scrambled, self.starts).astype(np.uint64) + key)
+            parts[symbol // 32] |= (lowest & np.uint64(3)) << np.uint64(symbol % 32 * 2)
+        return parts
 
 
 def describe(docs: DataFrame, size: int) -> DataFrame:
     """Set size, two independent hashes of the whole set, sketch and tree nodes of every document."""
     levels = [f"level{level}" for level in range(1, LEVELS + 1)]
-    fields = "n long, set1 long, set2 long, sketch1 long, sketch2 long, " + ", ".join(f"{name} array<long>" for name in levels)
+    fields = ", ".join([*(f"{name} long" for name in ("n", "set1", "set2", *SKETCH)), *(f"{name} array<long>" for name in levels)])
     schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string(fields).fields])
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             members, sizes = shingle_sets(byte_texts(batch), size)
             filled = np.flatnonzero(sizes)
-            empty = np.zeros((4, batch.num_rows), dtype=np.uint64)
+            numbers = np.zeros((2 + len(SKETCH), batch.num_rows), dtype=np.uint64)
             nodes = np.zeros((LEVELS, batch.num_rows, TREES), dtype=np.uint64)
             if len(filled):
                 sets = LowestHashes(members, sizes[filled])
-                empty[:, filled] = [np.add.reduceat(mixed(members), sets.starts), np.add.reduceat(mixed(~members), sets.starts), *sets.sketch()]
+                numbers[:, filled] = [np.add.reduceat(mixed(members), sets.starts), np.add.reduceat(mixed(~members), sets.starts), *sets.sketch()]
                 for tree in range(TREES):
                     for level, node in enumerate(sets.paths(tree)):
                         nodes[level, filled, tree] = node
             cuts = pa.array(np.arange(batch.num_rows + 1) * TREES, pa.int32())
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(sizes), *map(signed, empty),
+                batch.column(0), pa.array(sizes), *map(signed, numbers),
                 *(pa.ListArray.from_arrays(cuts, signed(level.ravel())) for level in nodes),
             ], names=schema.names)
 
@@ -131,10 +137,10 @@ def could_link(a: str, b: str) -> Column:
     def equal(name: str) -> Column:
         differing = F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))
         either = differing.bitwiseOR(F.shiftrightunsigned(differing, 1)).bitwiseAND(F.lit(0x5555555555555555))
-        return F.lit(SKETCH_SYMBOLS // 2) - F.bit_count(either)
+        return F.lit(32) - F.bit_count(either)
 
     sizes = (100 * F.least(f"{a}.n", f"{b}.n")) >= SIMILARITY_PERCENT * F.greatest(f"{a}.n", f"{b}.n")
-    return sizes & ((equal("sketch1") + equal("sketch2")) >= LEAST_EQUAL_SYMBOLS)
+    return sizes & (sum(map(equal, SKETCH)) >= LEAST_EQUAL_SYMBOLS)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, folder: str) -> DataFrame:
@@ -146,8 +152,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, folder: str) -> Data
     spark = pairs.sparkSession
     pairs.distinct().write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs").withColumn("share", F.pmod(F.xxhash64("b"), F.lit(PARTNER_SHARES)))
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(f"{folder}/texts")
+    pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().write.parquet(f"{folder}/involved")
+    involved = spark.read.parquet(f"{folder}/involved")
+    join_ids(docs.select("doc_id", "text"), involved, "left_semi").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     leaders = pairs.select("a", "share").distinct().withColumn("b", F.lit(None).cast(pairs.schema["b"].dataType))
     rows = (
@@ -179,10 +186,10 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, folder: str) -> Data
 
 def partners(sets: DataFrame) -> DataFrame:
     """For each set at most one likely partner with a smaller id."""
-    nodes = sets.select("doc_id", F.explode(f"level{PARTNER_LEVEL}").alias("node"))
+    nodes = sets.select("doc_id", F.explode(F.slice(f"level{PARTNER_LEVEL}", 1, PARTNER_TREES)).alias("node"))
     first = nodes.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("node", "first")
     met = nodes.join(first, "node").where("first < doc_id").groupBy("doc_id", "first").agg(F.count("*").alias("meetings"))
-    sketches = sets.select("doc_id", "n", "sketch1", "sketch2")
+    sketches = sets.select("doc_id", "n", *SKETCH)
     likely = (
         met.join(sketches.alias("x"), "doc_id").join(sketches.alias("y"), F.col("first") == F.col("y.doc_id"))
         .where(could_link("x", "y")).select("x.doc_id", "first", "meetings")
@@ -190,31 +197,37 @@ def partners(sets: DataFrame) -> DataFrame:
     return likely.groupBy("doc_id").agg(F.max_by("first", F.struct("meetings", "first")).alias("a")).select("a", F.col("doc_id").alias("b"))
 
 
-def crossing_pairs(sets: DataFrame, folder: str) -> DataFrame:
-    """Likely pairs of sets (doc_id, component, ...) that meet in a node but not in a component."""
+def crossing_pairs(sets: DataFrame, own: DataFrame, folder: str) -> DataFrame:
+    """Likely pairs of ``sets`` that meet in a node but not in a component; ``own`` has (doc_id, component).
+
+    A node is small if few of its members lie outside its largest component: only those are
+    compared with all members, which takes time linear in the node.
+    """
     spark = sets.sparkSession
-    likely, walkers = [], sets.select("doc_id", "component", F.posexplode("level1").alias("tree", "node"))
+    sketches = sets.select("doc_id", "n", *SKETCH)
+    likely, walkers = [], sets.select("doc_id", "level1").join(own, "doc_id").select("doc_id", "component", F.posexplode("level1").alias("tree", "node"))
     for level in range(1, LEVELS + 1):
         nodes = walkers.groupBy("node").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-        open_nodes = nodes.where("low < high").select("node", "members")
-        walkers.join(open_nodes, "node").write.parquet(f"{folder}/level{level}")
+        walkers.join(nodes.where("low < high").select("node", "members"), "node").write.parquet(f"{folder}/level{level}")
         met = spark.read.parquet(f"{folder}/level{level}")
+        largest = (
+            met.where(F.col("members") > SMALL_NODE).groupBy("node", "component").agg(F.count("*").alias("inside"))
+            .groupBy("node").agg(F.max(F.struct("inside", "component")).alias("largest")).select("node", "largest.*").withColumnRenamed("component", "main")
+        )
+        met = met.join(largest, "node", "left").withColumn("outside", F.col("members") - F.coalesce("inside", F.lit(0)))
         # What is still large at the last level is compared as well, so that no link is lost.
-        compared = met.where(F.col("members") <= SMALL_NODE) if level < LEVELS else met
-        described = compared.join(sets.select("doc_id", "n", "sketch1", "sketch2"), "doc_id")
+        small = met.where(F.col("outside") <= SMALL_NODE) if level < LEVELS else met
+        described = small.join(sketches, "doc_id").select("node", "doc_id", "component", "main", "n", *SKETCH)
+        outsiders = described.where("main is null or component != main")
+        across = (F.col("x.component") < F.col("y.component")) | ((F.col("x.component") != F.col("y.component")) & (F.col("y.component") == F.col("y.main")))
         likely.append(
-            described.alias("x").join(described.alias("y"), "node")
-            .where((F.col("x.component") < F.col("y.component")) & could_link("x", "y"))
-            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+            outsiders.alias("x").join(described.alias("y"), "node").where(across & could_link("x", "y"))
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
         )
         if level < LEVELS:
-            large = met.where(F.col("members") > SMALL_NODE)
             deeper = sets.select("doc_id", F.posexplode(f"level{level + 1}").alias("tree", "node"))
-            walkers = large.drop("node", "members").join(deeper, ["doc_id", "tree"])
-    pairs = likely[0]
-    for more in likely[1:]:
-        pairs = pairs.unionAll(more)
-    return pairs
+            walkers = met.where(F.col("outside") > SMALL_NODE).select("doc_id", "component", "tree").join(deeper, ["doc_id", "tree"])
+    return reduce(DataFrame.unionAll, likely)
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -230,15 +243,15 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     filled = described.where("n > 0 and doc_id is not null")
     filled.groupBy("set1", "set2", "n").agg(F.min("doc_id").alias("same_as")).write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
-    sets = filled.join(classes.select(F.col("same_as").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-
-    joined = components(confirmed(partners(sets), docs, size, f"{folder}/partners"))
-    sets = sets.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    sets.write.parquet(f"{folder}/sets")
+    join_ids(filled, classes.select(F.col("same_as").alias("doc_id")), "left_semi").drop("set1", "set2").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    links = confirmed(crossing_pairs(sets, f"{folder}/nodes"), docs, size, f"{folder}/crossing")
-    own = sets.select("doc_id", "component")
+    joined = components(confirmed(partners(sets), docs, size, f"{folder}/partners")).withColumnRenamed("id", "doc_id")
+    own = classes.select(F.col("same_as").alias("doc_id")).distinct().join(joined, "doc_id", "left")
+    own.select("doc_id", F.coalesce("component", "doc_id").alias("component")).write.parquet(f"{folder}/own")
+    own = spark.read.parquet(f"{folder}/own")
+
+    links = confirmed(crossing_pairs(sets, own, f"{folder}/nodes"), docs, size, f"{folder}/crossing")
     across = (
         links.join(own.toDF("a", "low"), "a").join(own.toDF("b", "high"), "b").select(F.col("low").alias("a"), F.col("high").alias("b"))
     )
@@ -255,9 +268,14 @@ def one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
 
     Of rows that repeat a ``doc_id`` one stays; rows without one all stay.
     """
-    copies = near_duplicates(docs, size).where("not kept").select("doc_id").distinct()
-    named = docs.where(docs["doc_id"].isNotNull()).join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionAll(docs.where(docs["doc_id"].isNull()))
+    spark = docs.sparkSession
+    folder = fresh_folder(spark, "one-of-each")
+    near_duplicates(docs, size).where("not kept").select("doc_id").distinct().write.parquet(f"{folder}/copies")
+    docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id").write.parquet(f"{folder}/repeated")
+    copies, repeated = (spark.read.parquet(f"{folder}/{name}") for name in ("copies", "repeated"))
+    first = join_ids(docs, copies, "left_anti")
+    once = join_ids(first, repeated, "left_anti").select(docs.columns)
+    return once.unionAll(join_ids(first, repeated, "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str, size: int = 4) -> DataFrame:
