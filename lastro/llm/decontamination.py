@@ -7,8 +7,9 @@ the executors in blocks of bounded size, so documents never move and any number
 can be checked.
 
 Defined results: null and empty texts, and items shorter than one seed, match nothing;
-repeated documents or items each give their own rows; empty tables give no rows; other
-columns play no part.  Case and punctuation are ignored.
+repeated documents each give their own rows, repeated items count once; empty tables give no
+rows; other columns play no part.  Case and punctuation are ignored.  A long item is looked
+for in parts of several hundred words, and one part is enough.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ SEED_WORDS = 3
 #: Share of an item's seeds that are used, from the rarest on.
 RARE_SHARE = 0.6
 SIMILARITY = 0.6
+PART_WORDS = 512
 BLOCK_ITEMS = 50_000
 BLOCK_WORDS = 5_000_000
 
@@ -59,8 +61,12 @@ class ItemIndex:
         self.words, lengths = plain_words(texts)
         self.starts = spans(lengths)
         seeds, at = seeds_of(self.words, lengths)
-        order = np.argsort(seeds, kind="stable")
-        self.use(seeds[order], at[order])
+        # A seed an item repeats counts where it stands first.
+        order = np.lexsort((at, self.item_of(at), seeds))
+        seeds, at = seeds[order], at[order]
+        new = np.ones(len(at), dtype=bool)
+        new[1:] = (seeds[1:] != seeds[:-1]) | np.diff(self.item_of(at)).astype(bool)
+        self.use(seeds[new], at[new])
 
     def use(self, seeds: np.ndarray, at: np.ndarray) -> None:
         """Keep these seeds (ascending) at these word positions."""
@@ -148,16 +154,18 @@ def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
 
 
 def item_blocks(items: DataFrame) -> Iterator[tuple[list, list[bytes]]]:
-    """Ids and texts of the items, a block of bounded size at a time."""
+    """Ids and texts of the items' parts, a block of bounded size at a time."""
     ids, texts, n_words = [], [], 0
     for item_id, text in items.select("item_id", "text").toLocalIterator():
-        text = (text or "").encode(errors="replace")
-        if ids and (len(ids) >= BLOCK_ITEMS or n_words + len(text) // 2 > BLOCK_WORDS):
+        words = (text or "").encode(errors="replace").split()
+        if ids and (len(ids) >= BLOCK_ITEMS or n_words + len(words) > BLOCK_WORDS):
             yield ids, texts
             ids, texts, n_words = [], [], 0
-        ids.append(item_id)
-        texts.append(text)
-        n_words += len(text) // 2
+        n_parts = max(1, round(len(words) / PART_WORDS))
+        cuts = [len(words) * part // n_parts for part in range(n_parts + 1)]
+        ids += [item_id] * n_parts
+        texts += [b" ".join(words[start:end]) for start, end in zip(cuts, cuts[1:])]
+        n_words += len(words)
     if ids:
         yield ids, texts
 
@@ -201,12 +209,13 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
         def search(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             ids, index = shared.value
             for batch in pieces(batches):
-                matches = index.matches(byte_texts(batch), similarity)
-                if matches:
-                    text, item, score = zip(*matches)
+                best: dict = {}
+                for text, part, score in index.matches(byte_texts(batch), similarity):
+                    best[text, ids[part]] = max(score, best.get((text, ids[part]), 0.0))
+                if best:
+                    text, item = zip(*best)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(text)), pa.array([ids[i] for i in item]), pa.array(score, pa.float64())],
-                        names=schema.names,
+                        [batch.column(0).take(pa.array(text)), pa.array(item), pa.array(best.values(), pa.float64())], names=schema.names,
                     )
 
         found.append(docs.select("doc_id", "text").mapInArrow(search, schema))

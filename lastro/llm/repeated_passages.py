@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lastro.llm.ids import with_details
 from lastro.llm.words import byte_texts, hashed_words, pieces, range_hashes, shingle_hashes, signed, spans
 from lastro.session import fresh_folder
 from lastro.sources.tables import read_table
@@ -110,7 +111,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     # Boundaries: the windows of blocks met once, against those of all blocks with that seed.
     several = indexed.groupBy("seed").agg(F.count("*").alias("blocks"), F.min("n").alias("least")).where("blocks > 1 and least = 1").select("seed")
     unsure = indexed.join(several, "seed").select("first.*", (F.col("n") == 1).alias("open"))
-    wanted = unsure.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "open")).alias("runs"))
+    unsure.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "open")).alias("runs")).write.parquet(f"{folder}/unsure")
+    wanted = spark.read.parquet(f"{folder}/unsure")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -130,7 +132,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             ], names=["doc_id", "start", "open", "seed", "hash"])
 
     compared_schema = T.StructType([doc_id, *T._parse_datatype_string("start int, open boolean, seed long, hash long").fields])
-    docs.join(wanted, "doc_id").mapInArrow(compare, compared_schema).write.parquet(f"{folder}/windows")
+    with_details(docs, wanted, keep_others=False).mapInArrow(compare, compared_schema).write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
     met = windows.groupBy("seed", "hash").agg(F.count("*").alias("n")).where("n > 1").select("seed", "hash")
     partial = windows.where("open").join(met, ["seed", "hash"]).select("doc_id", "start", (F.col("start") + window).alias("end"))
@@ -139,7 +141,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Word counts and the remaining words, joined by spaces, of every row of ``docs`` (doc_id, text)."""
-    covered = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    folder = fresh_folder(docs.sparkSession, "repeated-spans")
+    repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")).write.parquet(folder)
+    covered = docs.sparkSession.read.parquet(folder)
     schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string("n_words long, n_removed long, kept_text string").fields])
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +166,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept_texts, pa.binary()).cast(pa.string()),
             ], names=schema.names)
 
-    return docs.select("doc_id", "text").join(covered, "doc_id", "left").mapInArrow(remove, schema)
+    return with_details(docs.select("doc_id", "text"), covered, keep_others=True).mapInArrow(remove, schema)
 
 
 def document_repeated_passages(spark: SparkSession, folder: str, window: int = 35) -> DataFrame:
