@@ -18,12 +18,12 @@ PERIOD = "MM/yyyy"
 
 def parse_iso_day(c: Column) -> Column:
     """``yyyy-MM-dd`` text to a date; anything else (shape or calendar) gives NULL."""
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, ISO_DAY))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, ISO_DAY))
 
 
 def parse_br_day(c: Column) -> Column:
     """``dd/MM/yyyy`` text to a date; anything else gives NULL."""
-    return F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(c, BR_DAY))
+    return F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(c, BR_DAY))
 
 
 def parse_iso_or_br_day(c: Column) -> Column:
@@ -33,7 +33,7 @@ def parse_iso_or_br_day(c: Column) -> Column:
 
 def parse_period(c: Column) -> Column:
     """``MM/yyyy`` text to the first day of that month; junk gives NULL."""
-    return F.when(c.rlike(r"^[0-9]{2}/[0-9]{4}$"), F.try_to_date(c, PERIOD))
+    return F.when(c.rlike(r"^[0-9]{2}/[0-9]{4}\z"), F.try_to_date(c, PERIOD))
 
 
 def quarter_calendar(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:

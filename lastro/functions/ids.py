@@ -19,7 +19,7 @@ HEAD_OFFICE_BRANCH = "0001"
 
 def digits_only(c: Column, min_len: int, max_len: int) -> Column:
     """True when the value is made of ``min_len`` to ``max_len`` ASCII digits."""
-    return c.rlike(f"^[0-9]{{{min_len},{max_len}}}$")
+    return c.rlike(f"^[0-9]{{{min_len},{max_len}}}\\z")
 
 
 def zero_pad(c: Column, width: int) -> Column:

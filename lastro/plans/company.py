@@ -161,24 +161,22 @@ SAMPLE_SEED = 20240630
 
 
 def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each stored row independently with probability ``fraction``.
+    """Keep each row independently with probability ``fraction``.
 
-    The draw is a hash of the seed and the row's position in its file (Parquet
-    ``_metadata``), so it is the same on every run and partitioning, and exact
-    repeats of a row are drawn independently.
+    The draw is a hash of the seed, the row's values and the number of the copy among equal
+    rows, so it is the same on every run and for every way the table is stored.
     """
     buckets = 1 << 30
-    draw = F.pmod(
-        F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index")), F.lit(buckets)
-    )
-    return rows.where(draw < F.lit(int(fraction * buckets)))
+    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.to_json(F.struct(*rows.columns)), "_copy"), F.lit(buckets))
+    return numbered.where(draw < F.lit(int(fraction * buckets))).select(*rows.columns)
 
 
 def registry_sample(spark: SparkSession, folder: str, fraction: float = SAMPLE_FRACTION,
                     seed: int = SAMPLE_SEED) -> DataFrame:
     """A reproducible random sample of registry rows, without replacement."""
-    rows = registry(spark, folder)
-    return sample_rows(rows, fraction, seed).select(*RAW_COLUMNS[REGISTRY_TABLE])
+    return sample_rows(registry(spark, folder).select(*RAW_COLUMNS[REGISTRY_TABLE]), fraction, seed)
 
 
 def registry_status_counts(spark: SparkSession, folder: str) -> DataFrame:

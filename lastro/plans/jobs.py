@@ -83,7 +83,7 @@ def write_version(spark: SparkSession, df: DataFrame, root: str, table: str) ->
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     path = _path(root, f"{table}/version={stamp}-{uuid.uuid4().hex[:8]}")
     df.write.mode("errorifexists").parquet(path)
-    entry = spark.createDataFrame([(table, path, dt.datetime.now())], "table_name string, path string, written_at timestamp_ntz")
+    entry = spark.createDataFrame([(table, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "table_name string, path string, written_at timestamp_ntz")
     entry.write.mode("append").parquet(_path(root, VERSION_LOG))
     return path
 

@@ -45,7 +45,7 @@ def fill_rate(df: DataFrame, table: str) -> DataFrame:
         F.col("_rows").alias("n_rows"),
         F.col("_c.n_filled").alias("n_filled"),
         (F.col("_rows") - F.col("_c.n_filled")).alias("n_empty"),
-        (F.lit(100.0) * F.col("_c.n_filled") / F.col("_rows")).alias("pct_filled"),
+        F.try_divide(F.lit(100.0) * F.col("_c.n_filled"), F.col("_rows")).alias("pct_filled"),
     )
 
 

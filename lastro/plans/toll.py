@@ -40,10 +40,6 @@ PAYMENT_FIELDS = [
     ("vehicle_code", 69, 73),
 ]
 
-# Widest header the delimited parsers expect.
-MAX_FIELDS = 16
-
-
 def archive_lines(spark: SparkSession, folder: str) -> DataFrame:
     return expand_archives(read_table(spark, folder, ARCHIVE_TABLE))
 
@@ -54,11 +50,15 @@ def toll_archive_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split(c: F.Column, sep: str, quoted: bool) -> F.Column:
-    if quoted:
-        schema = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
-        parsed = F.from_csv(c, schema, {"sep": sep, "quote": '"'})
-        return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
-    return F.split(c, sep)
+    """Fields of a line of any width; an empty field is NULL if fields may be quoted.
+
+    A quoted field may hold separators, and a doubled quote stands for one.
+    """
+    if not quoted:
+        return F.split(c, sep)
+    found = F.regexp_extract_all(F.concat(F.lit(sep), c), F.lit(f'{sep}("(?:[^"]++|"")*+"|[^{sep}]*+)'), F.lit(1))
+    return F.transform(found, lambda x: F.when(x.rlike('(?s)^".*"\\z') & (F.length(x) > 1), F.replace(
+        F.substr(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).when(x != "", x))
 
 
 def _delimited_fields(fields: list[tuple[str, str, str]], values: F.Column, header: F.Column) -> list[F.Column]:
@@ -76,8 +76,8 @@ def _delimited_fields(fields: list[tuple[str, str, str]], values: F.Column, head
 
 
 def _split_with_header(sep: str, quoted: bool) -> tuple[F.Column, F.Column]:
-    """Split data line and header names (headers are plain names, split without quoting)."""
-    header = F.transform(F.split(F.col("first_line"), sep), lambda x: F.trim(F.regexp_replace(x, '"', "")))
+    """Split data line and header names."""
+    header = F.transform(_split(F.col("first_line"), sep, quoted), F.trim)
     return _split(F.col("line"), sep, quoted), header
 
 

@@ -58,20 +58,19 @@ def text_lines(data: bytes) -> list[str]:
     return [p[:-1] if p.endswith("\r") else p for p in parts]
 
 
+LINES_PER_FRAME = 10_000
+
+
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["archive_path"], batch["content"]):
-            out = {"archive_path": [], "member": [], "line_no": [], "line": [], "first_line": []}
             for name, data in archive_members(bytes(content)):
                 lines = text_lines(data)
-                for i, line in enumerate(lines, start=1):
-                    out["archive_path"].append(path)
-                    out["member"].append(name)
-                    out["line_no"].append(i)
-                    out["line"].append(line)
-                    out["first_line"].append(lines[0])
-            if out["line"]:
-                yield pd.DataFrame(out).astype({"line_no": "int32"})
+                for start in range(0, len(lines), LINES_PER_FRAME):
+                    part = lines[start:start + LINES_PER_FRAME]
+                    numbers = range(start + 1, start + 1 + len(part))
+                    frame = pd.DataFrame({"archive_path": path, "member": name, "line_no": numbers, "line": part, "first_line": lines[0]})
+                    yield frame.astype({"line_no": "int32"})
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:

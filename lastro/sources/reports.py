@@ -20,7 +20,7 @@ from lastro.schemas import MEASURE_TYPE, STATEMENT_COLUMNS, STATEMENT_DESCRIPTIV
 FOOTER_MARKER = "TCB - Tipo de Consolidado Bancário"
 HEADER_LINES = 3
 FIELD_SEPARATOR = ";"
-REPORT_NAME = r"^dados_([0-9]{2})-([0-9]{4})\.csv$"
+REPORT_NAME = r"^dados_([0-9]{2})-([0-9]{4})\.csv\z"
 
 _LINE_BREAK = r"\r\n|\r|\n"
 _FIELDS_SCHEMA = ", ".join(f"{c} string" for c in STATEMENT_COLUMNS)
@@ -39,7 +39,7 @@ def report_period(name: F.Column) -> F.Column:
 
 def split_lines(content: F.Column) -> F.Column:
     """Lines of a text split at LF, CRLF or CR; a final terminator adds no empty line."""
-    body = F.regexp_replace(content, r"(\r\n|\r|\n)$", "")
+    body = F.regexp_replace(content, r"(\r\n|\r|\n)\z", "")
     return F.when(content == "", F.array().cast("array<string>")).otherwise(F.split(body, _LINE_BREAK))
 
 
@@ -83,7 +83,7 @@ def parse_statement_lines(lines: DataFrame, thousands: str = ".", decimal: str =
 
     Missing fields are NULL and extra fields are dropped; blank fields are NULL.
     """
-    fields = F.from_csv(F.col("line"), _FIELDS_SCHEMA, {"sep": FIELD_SEPARATOR, "quote": '"', "mode": "PERMISSIVE"})
+    fields = F.from_csv(F.col("line"), _FIELDS_SCHEMA, {"sep": FIELD_SEPARATOR, "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
     staged = lines.select("file_path", "line_no", "period", fields.alias("_f"))
     return staged.select(
         "file_path", "line_no", "period",
