@@ -89,9 +89,8 @@ def merge_versions(
 
     Only keys present in the batch are recomputed: their stored versions are
     replayed as observations ranked below batch rows on the same day, then the
-    version rules run over the union.  Returns ``(dimension, changes)`` where
-    ``changes`` holds the versions to insert (``change = 'insert'``) and the stored
-    versions whose end date moved (``change = 'close'``, with the new end date).
+    version rules run over the union.  Returns ``(dimension, changes)``; see
+    ``version_changes`` for the kinds of change.
     For batches dated on or after every stored version the result equals a full
     rebuild over all observations.
     """
@@ -122,19 +121,27 @@ def merge_versions(
 
 def version_changes(prior: DataFrame, new: DataFrame, key_cols: Sequence[str],
                     start_col: str = "registration_date", end_col: str = "date_end") -> DataFrame:
-    """Difference between two builds of one dimension: versions of ``new`` missing from
-    ``prior`` (``insert``) and versions of ``prior`` whose end moved (``close``, carrying
-    the new row).  One left join of ``new`` against ``prior`` finds both."""
+    """Difference between two builds of one dimension.
+
+    Versions of ``new`` missing from ``prior`` are an ``insert``; versions whose
+    attributes changed on the same start day are a ``replace`` and those whose end
+    moved a ``close``, both carrying the new row; versions missing from ``new`` are a
+    ``remove`` and carry the stored row.  Applying them to ``prior`` gives ``new``.
+    """
     match = [*key_cols, start_col]
-    cols = new.columns
-    p = prior.select(*match, F.col(end_col).alias("_prior_end"), F.lit(True).alias("_in_prior"))
-    joined = new.alias("n").join(p.alias("p"), null_safe_match("n", "p", match), "left")
+    attrs = [c for c in new.columns if c not in (*match, end_col)]
+    joined = new.withColumn("_there", F.lit(True)).alias("n").join(
+        prior.withColumn("_there", F.lit(True)).alias("p"), null_safe_match("n", "p", match), "full")
+    removed = F.col("n._there").isNull()
+    differs = ~F.struct(*[F.col(f"n.{c}") for c in attrs]).eqNullSafe(F.struct(*[F.col(f"p.{c}") for c in attrs]))
     change = (
-        F.when(F.col("p._in_prior").isNull(), F.lit("insert"))
-        .when(~F.col(f"n.{end_col}").eqNullSafe(F.col("p._prior_end")), F.lit("close"))
+        F.when(F.col("p._there").isNull(), F.lit("insert"))
+        .when(removed, F.lit("remove"))
+        .when(differs, F.lit("replace"))
+        .when(~F.col(f"n.{end_col}").eqNullSafe(F.col(f"p.{end_col}")), F.lit("close"))
     )
-    return joined.select(*[F.col(f"n.{c}").alias(c) for c in cols], change.alias("change")).where(
-        F.col("change").isNotNull())
+    rows = [F.when(removed, F.col(f"p.{c}")).otherwise(F.col(f"n.{c}")).alias(c) for c in new.columns]
+    return joined.select(*rows, change.alias("change")).where(F.col("change").isNotNull())
 
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,

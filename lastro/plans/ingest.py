@@ -159,15 +159,14 @@ def feed_volume(payload_rows: DataFrame) -> DataFrame:
     """Payloads, distinct bodies, invalid payloads and records per feed and snapshot day.
 
     Records are counted once per distinct valid body, so a payload fetched twice
-    counts once.  Bodies are first reduced per (feed, day, body), a partial
-    aggregate, before the per-day totals.
+    counts once.  A body is reduced to its digest and counts before anything is shuffled.
     """
-    per_body = payload_rows.groupBy("feed", "snapshot_date", "body").agg(F.count(F.lit(1)).alias("_n"))
-    per_body = per_body.select("feed", "snapshot_date", "_n", envelope(F.col("body")).alias("_r")).select(
-        "feed", "snapshot_date", "_n",
+    slim = payload_rows.select("feed", "snapshot_date", F.sha2("body", 256).alias("_body"), envelope(F.col("body")).alias("_r")).select(
+        "feed", "snapshot_date", "_body",
         F.col("_r").isNull().alias("_invalid"),
         F.coalesce(F.size("_r"), F.lit(0)).alias("_records"),
     )
+    per_body = slim.groupBy("feed", "snapshot_date", "_body", "_invalid", "_records").agg(F.count(F.lit(1)).alias("_n"))
     return per_body.groupBy("feed", "snapshot_date").agg(
         F.sum("_n").alias("n_payloads"),
         F.count(F.lit(1)).alias("n_distinct_bodies"),

@@ -8,7 +8,7 @@ the merge is idempotent.  A path that is being read is never overwritten.
 
 Layout of a warehouse folder ``root``:
 
-* ``root/<table>/version=<stamp>``: versions of a rebuilt table;
+* ``root/versions/<table>/<stamp>``: versions of a rebuilt table, read with ``current_version``;
 * ``root/_versions``: (table_name, path, written_at) for every finished version;
 * ``root/dw_load_control``: the load log;
 * other tables are plain Parquet folders (the fact partitioned by ``date``).
@@ -24,18 +24,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.dates import parse_iso_day, parse_iso_or_br_day
-from lastro.operators.history import mark_row, read_load_mark
+from lastro.operators.history import mark_row, null_safe_match, read_load_mark, version_changes
+from lastro.operators.relational import conform_schema
 from lastro.plans import address as addr
 from lastro.plans import company as comp
 from lastro.plans import ingest
 from lastro.plans import statements as stm
 from lastro.plans import toll
 from lastro.plans import warehouse as wh
-from lastro.schemas import ADDRESS_DIM_COLUMNS, LOAD_LOG_TABLE, RAW_COLUMNS, WAREHOUSE_TABLES, raw_schema
-from lastro.session import checkpoint_root
+from lastro.schemas import ADDRESS_DIM_COLUMNS, ADDRESS_KEY, LOAD_LOG_TABLE, RAW_COLUMNS, WAREHOUSE_TABLES, raw_schema
+from lastro.session import checkpoint_root, fresh_folder
 from lastro.sources import reports as R
+from lastro.sources.tables import read_table
 
 VERSION_LOG = "_versions"
+VERSIONS = "versions"
 
 
 def _path(root: str, name: str) -> str:
@@ -53,19 +56,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def create_tables(spark: SparkSession, root: str) -> DataFrame:
     """Create each declared warehouse table that is absent; never touch an existing one.
 
-    Returns the schema listing of the warehouse as it then stands.
+    Returns the columns of every table as read back from the warehouse.
     """
-    existing = {}
+    rows = []
     for table in WAREHOUSE_TABLES:
         path = _path(root, table)
-        if _exists(spark, path):
-            existing[table] = spark.read.parquet(path).schema
-        else:
-            spark.createDataFrame([], wh.declared_schema(table)).write.mode("errorifexists").parquet(path)
-    rows = wh.warehouse_schema(existing)
+        if not _exists(spark, path):
+            empty = spark.createDataFrame([], wh.declared_schema(table))
+            empty.write.mode("errorifexists").parquet(path)
+        # The fact's partition column comes last in its files; the declared order is listed.
+        declared = [name for name, _ in WAREHOUSE_TABLES[table]]
+        stored = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema.fields}
+        names = declared if set(declared) == set(stored) else list(stored)
+        rows.extend((table, ordinal, name, stored[name]) for ordinal, name in enumerate(names, start=1))
     return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string")
 
 
+def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the warehouse beside the load log of ``folder``, in a fresh place, and list its columns."""
+    root = fresh_folder(spark, "warehouse")
+    read_table(spark, folder, LOAD_LOG_TABLE).write.parquet(_path(root, LOAD_LOG_TABLE))
+    return create_tables(spark, root)
+
+
 def load_log(spark: SparkSession, root: str) -> DataFrame:
     path = _path(root, LOAD_LOG_TABLE)
     if _exists(spark, path):
@@ -79,9 +92,11 @@ def append_mark(mark: DataFrame, root: str) -> None:
 
 
 def write_version(spark: SparkSession, df: DataFrame, root: str, table: str) -> str:
-    """Write ``df`` as a new version of ``table`` and record it; returns its path."""
+    """Write ``df`` in the declared layout as a new version of ``table`` and record it; returns its path."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = _path(root, f"{table}/version={stamp}-{uuid.uuid4().hex[:8]}")
+    path = _path(root, f"{VERSIONS}/{table}/{stamp}-{uuid.uuid4().hex[:8]}")
+    if table in WAREHOUSE_TABLES:
+        df = conform_schema(df, wh.declared_schema(table))
     df.write.mode("errorifexists").parquet(path)
     entry = spark.createDataFrame([(table, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "table_name string, path string, written_at timestamp_ntz")
     entry.write.mode("append").parquet(_path(root, VERSION_LOG))
@@ -121,6 +136,29 @@ def load_head_office_addresses(spark: SparkSession, folder: str, root: str) -> D
     return changes
 
 
+def apply_late_addresses(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Rebuild the stored addresses of institutions whose arrivals are dated before the mark.
+
+    Their histories come from all stored and arrived rows; every other institution keeps
+    its stored versions.  Returns the changes, none when run again; the mark stays.
+    """
+    stored = current_version(spark, root, wh.ADDRESS_TABLE)
+    if stored is None:
+        raise ValueError("load the address dimension before applying late rows")
+    stored = stored.select(*ADDRESS_DIM_COLUMNS)
+    arrivals = read_table(spark, folder, wh.ARRIVALS_TABLE)
+    roots = wh.late_roots(arrivals, read_load_mark(load_log(spark, root), *wh.HEAD_OFFICE_MARK))
+    rebuilt = wh.rebuild_addresses(addr.head_office_rows(spark, folder), arrivals, roots)
+    keys = rebuilt.select(*ADDRESS_KEY).distinct()
+    match = null_safe_match("s", "k", ADDRESS_KEY)
+    prior = stored.alias("s").join(keys.alias("k"), match, "left_semi")
+    others = stored.alias("s").join(keys.alias("k"), match, "left_anti")
+    changes = version_changes(prior, rebuilt, ADDRESS_KEY)
+    if not changes.isEmpty():
+        write_version(spark, addr.with_address_ids(others.unionByName(rebuilt)), root, wh.ADDRESS_TABLE)
+    return changes
+
+
 def load_company_dimension(spark: SparkSession, folder: str, root: str) -> None:
     """Rebuild the company dimension, then log (latest day, 'dim_empresa', 'registro')."""
     obs = comp.company_observations(comp.registry(spark, folder))
@@ -172,13 +210,22 @@ def load_statement_files(spark: SparkSession, folder: str, target: str, quaranti
     """Load report files into a statement table partitioned by period and source file.
 
     Reloading a file replaces only that file's rows (dynamic partition overwrite on
-    the file's partition); misnamed ``.csv`` files go to ``quarantine``.
+    the file's partition).  A file without data lines leaves one row without a line
+    number, so that it replaces its earlier rows too; ``stored_statements`` leaves such
+    rows out.  Misnamed ``.csv`` files go to ``quarantine``.
     """
-    files = spark.read.parquet(f"{folder.rstrip('/')}/report_files.parquet")
+    files = read_table(spark, folder, "report_files")
     R.misnamed_reports(files).select("file_path", "modified_at").write.mode("overwrite").parquet(quarantine)
-    rows = R.load_statements(files).withColumn("source_file", F.substring(F.md5("file_path"), 1, 16))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period", "source_file").parquet(target))
+    blank = R.matching_reports(files).where(F.coalesce(F.size(R.data_line_array(F.col("content"))), F.lit(0)) <= 0)
+    blank = blank.select("file_path", R.report_period(R.file_name(F.col("file_path"))).alias("period"))
+    rows = R.load_statements(files).unionByName(blank, allowMissingColumns=True)
+    (rows.withColumn("source_file", F.sha2("file_path", 256)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("period", "source_file").parquet(target))
+
+
+def stored_statements(spark: SparkSession, target: str) -> DataFrame:
+    """The statement rows of a table written by ``load_statement_files``."""
+    return spark.read.parquet(target).where(F.col("line_no").isNotNull()).drop("source_file")
 
 
 def write_csv(df: DataFrame, path: str) -> None:

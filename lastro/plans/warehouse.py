@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lastro.functions.ids import cnpj_root
 from lastro.functions.keys import surrogate_id
-from lastro.operators.history import load_marks, mark_row, merge_versions, null_safe_match, open_versions, read_load_mark
+from lastro.operators.history import load_marks, mark_row, merge_versions, open_versions, read_load_mark
 from lastro.plans import address as addr
 from lastro.plans import company as comp
 from lastro.plans import statements as stm
@@ -23,8 +24,10 @@ from lastro.schemas import (
     ADDRESS_ATTRS, ADDRESS_DIM_COLUMNS, ADDRESS_KEY, BRANCH_TABLE, FACT_MEASURES, LOAD_LOG_TABLE, STATEMENT_COLUMNS,
     WAREHOUSE_TABLES,
 )
+from lastro.session import fresh_folder
 from lastro.sources.tables import read_table
 
+ARRIVALS_TABLE = "head_office_arrivals"
 ADDRESS_TABLE = "dim_endereco"
 COMPANY_TABLE = "dim_empresa"
 CONGLOMERATE_TABLE = "dim_conglomerado"
@@ -42,12 +45,15 @@ def revenue_fact(statement_rows: DataFrame, address_dim: DataFrame, company_dim:
                  conglomerate_dim: DataFrame) -> DataFrame:
     """Fact rows: one per cleaned statement row, with the ten measures and foreign keys.
 
-    ``id`` is the 60-bit digest of the whole statement row, unique because exact
-    duplicates are removed first.
+    ``id`` holds 56 bits of a digest of the whole statement row and, in the last 7 bits,
+    the row's number among those that share the digest, so equal digests still get
+    different ids.
     """
-    clean = stm.clean_statements(statement_rows)
+    clean = stm.clean_statements(statement_rows).withColumn("_row", F.to_json(F.struct(*STATEMENT_COLUMNS)))
+    clean = clean.withColumn("_digest", F.shiftright(surrogate_id(F.col("_row")), 4))
+    number = F.row_number().over(Window.partitionBy("_digest").orderBy("_row"))
     facts = clean.select(
-        surrogate_id(F.to_json(F.struct(*STATEMENT_COLUMNS))).alias("id"),
+        (F.shiftleft("_digest", 7) + number - 1).alias("id"),
         F.col("root").alias("cnpj"),
         "date",
         *[stm.measure(code).alias(name) for name, code in FACT_MEASURES],
@@ -87,26 +93,39 @@ def key_problems(fact: DataFrame, dims: dict[str, DataFrame], foreign_keys: dict
     ``dims`` maps a dimension table name to a frame with an ``id`` column;
     ``foreign_keys`` maps each fact column to the dimension it references.
     """
-    parts = []
-    for table, dim in dims.items():
-        dup = dim.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
-        parts.append(dup.select(F.lit(table).alias("table_name"), F.lit("id").alias("column_name"),
-                                F.col("id").alias("key_value"), F.lit("duplicate_key").alias("problem"), "n_rows"))
-    for column, table in foreign_keys.items():
-        ids = dims[table].select(F.col("id").alias("_id")).distinct()
-        used = fact.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("key_value")).agg(
-            F.count(F.lit(1)).alias("n_rows"))
-        orphans = used.join(ids, F.col("key_value") == F.col("_id"), "left_anti")
-        parts.append(orphans.select(F.lit(FACT_TABLE).alias("table_name"), F.lit(column).alias("column_name"),
-                                    "key_value", F.lit("orphan").alias("problem"), "n_rows"))
-    return reduce(DataFrame.unionByName, parts)
+    ids = reduce(DataFrame.unionAll, [dim.select(F.lit(table).alias("table_name"), "id") for table, dim in dims.items()])
+    held = ids.where(F.col("id").isNotNull()).groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("n_rows"))
+    duplicates = held.where(F.col("n_rows") > 1).select(
+        "table_name", F.lit("id").alias("column_name"), F.col("id").alias("key_value"),
+        F.lit("duplicate_key").alias("problem"), "n_rows")
+    references = F.array(*[
+        F.struct(F.lit(column).alias("column_name"), F.lit(table).alias("dimension"), F.col(column).alias("key_value"))
+        for column, table in foreign_keys.items()
+    ])
+    used = (
+        fact.select(F.explode(references).alias("_ref")).select("_ref.*").where(F.col("key_value").isNotNull())
+        .groupBy("column_name", "dimension", "key_value").agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+    known = held.select(F.col("table_name").alias("dimension"), F.col("id").alias("key_value"))
+    orphans = used.join(known, ["dimension", "key_value"], "left_anti").select(
+        F.lit(FACT_TABLE).alias("table_name"), "column_name", "key_value", F.lit("orphan").alias("problem"), "n_rows")
+    return duplicates.unionByName(orphans)
 
 
 def key_integrity(spark: SparkSession, folder: str) -> DataFrame:
-    """Duplicate primary keys and orphan foreign keys across the star schema."""
-    address_dim = addr.dim_address_first_load(spark, folder)
-    company_dim = comp.dim_company(spark, folder)
-    congl = stm.dim_conglomerate(spark, folder)
+    """Duplicate primary keys and orphan foreign keys across the star schema.
+
+    The dimensions are built once and stored, since both the fact and the checks read them.
+    """
+    built = fresh_folder(spark, "key-integrity")
+
+    def stored(dim: DataFrame, table: str) -> DataFrame:
+        dim.write.parquet(f"{built}/{table}")
+        return spark.read.parquet(f"{built}/{table}")
+
+    address_dim = stored(addr.dim_address_first_load(spark, folder), ADDRESS_TABLE)
+    company_dim = stored(comp.dim_company(spark, folder), COMPANY_TABLE)
+    congl = stored(stm.dim_conglomerate(spark, folder), CONGLOMERATE_TABLE)
     fact = revenue_fact(stm.statements(spark, folder), address_dim, company_dim, congl)
     dims = {
         ADDRESS_TABLE: addr.with_address_ids(address_dim),
@@ -117,31 +136,10 @@ def key_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return key_problems(fact, dims, fks)
 
 
-def warehouse_schema(existing: dict[str, T.StructType]) -> list[tuple[str, int, str, str]]:
-    """Column listing of every warehouse table: an existing table keeps its own columns."""
-    rows = []
-    for table, cols in WAREHOUSE_TABLES.items():
-        if table in existing:
-            cols = [(f.name, f.dataType.simpleString()) for f in existing[table].fields]
-        rows.extend((table, i, name, dtype) for i, (name, dtype) in enumerate(cols, start=1))
-    return rows
-
-
 def declared_schema(table: str) -> T.StructType:
     return T.StructType([T.StructField(n, T._parse_datatype_string(t), True) for n, t in WAREHOUSE_TABLES[table]])
 
 
-def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The schema of the warehouse tables in ``folder``, as created when absent.
-
-    Existing tables (the load log, in a fresh warehouse) keep their columns.  See
-    ``lastro.jobs.create_tables`` for the step that writes the empty tables.
-    """
-    existing = {LOAD_LOG_TABLE: read_table(spark, folder, LOAD_LOG_TABLE).schema}
-    rows = warehouse_schema(existing)
-    return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string")
-
-
 def load_mark(spark: SparkSession, folder: str) -> DataFrame:
     """Last load date per warehouse table and data type."""
     return load_marks(read_table(spark, folder, LOAD_LOG_TABLE))
@@ -196,44 +194,33 @@ def dim_address_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return changes
 
 
-def rebuild_keys(all_cleaned: DataFrame, keys: DataFrame) -> DataFrame:
-    """Full rebuild of the address history of the given keys from every stored row."""
-    obs = addr.head_office_observations(all_cleaned)
-    chosen = obs.alias("o").join(keys.alias("k"), null_safe_match("o", "k", ADDRESS_KEY), "left_semi")
-    return addr.address_dimension(chosen)
+def late_roots(arrivals: DataFrame, mark) -> DataFrame:
+    """Institutions with an arrival dated before the mark day (every one without a mark)."""
+    late = arrivals if mark is None else arrivals.where(F.col("data") < F.lit(mark).cast("timestamp_ntz"))
+    return late.select(cnpj_root(F.col("cnpj")).alias("late_root")).where(F.col("late_root").isNotNull()).distinct()
+
+
+def rebuild_addresses(rows: DataFrame, arrivals: DataFrame, roots: DataFrame) -> DataFrame:
+    """Address history of the institutions in ``roots`` from every stored and arrived row.
+
+    Rows are chosen before they are parsed, so the work follows the late institutions.
+    """
+    known = rows.unionByName(arrivals.select(*rows.columns))
+    chosen = known.join(roots, cnpj_root(F.col("cnpj")) == F.col("late_root"), "left_semi")
+    return addr.head_office_dimension(addr.clean_head_office_addresses(chosen))
 
 
 def late_row_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuilt address history of institutions that received back-dated rows since the last load.
 
-    An incremental load only reads rows dated on or after the mark, so a row that
-    arrives later but carries an earlier date would never be merged.  Arrival order
-    is the row's position in its table's files.  For each source table, the rows
-    after the first one dated on or after the mark arrived since the last load; those
-    among them dated before the mark are late.  Their keys are rebuilt from every
-    stored row (not merged), and the rebuilt versions are returned with
-    ``change = 'rebuilt'``.
+    An incremental load only reads rows dated on or after the mark, so an arrival that
+    carries an earlier date would never be merged.  The institutions of such arrivals
+    are rebuilt from all their rows (not merged) and returned with ``change = 'rebuilt'``.
     """
-    log = read_table(spark, folder, LOAD_LOG_TABLE)
-    mark = read_load_mark(log, *HEAD_OFFICE_MARK)
-    rows = addr.head_office_rows(spark, folder, with_position=True)
-    cleaned = addr.clean_head_office_addresses(rows, keep_position=True)
-    if mark is None:
-        return addr.head_office_dimension(cleaned).withColumn("change", F.lit("rebuilt"))
-    cut = F.lit(mark).cast("timestamp_ntz")
-    position = F.struct("_file", "_row")
-    boundary = (
-        cleaned.where(F.col("data") >= cut)
-        .groupBy("source").agg(F.min(position).alias("_first_new"))
-    )
-    # One row per source table, so the boundary is broadcast.
-    late = (
-        cleaned.where(F.col("data") < cut)
-        .join(F.broadcast(boundary), "source")
-        .where(position > F.col("_first_new"))
-    )
-    keys = addr.head_office_observations(late).select(*ADDRESS_KEY).distinct()
-    return rebuild_keys(cleaned, keys).withColumn("change", F.lit("rebuilt"))
+    mark = read_load_mark(read_table(spark, folder, LOAD_LOG_TABLE), *HEAD_OFFICE_MARK)
+    arrivals = read_table(spark, folder, ARRIVALS_TABLE)
+    rebuilt = rebuild_addresses(addr.head_office_rows(spark, folder), arrivals, late_roots(arrivals, mark))
+    return rebuilt.withColumn("change", F.lit("rebuilt"))
 
 
 def institution_directory(spark: SparkSession, folder: str) -> DataFrame:
