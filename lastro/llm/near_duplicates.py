@@ -49,6 +49,10 @@ PARTNER_TREES = 8
 SKETCH_SYMBOLS = 256
 LEAST_EQUAL_SYMBOLS = 184
 SKETCH = tuple(f"sketch{part}" for part in range(1, SKETCH_SYMBOLS // 32 + 1))
+#: Shingles that decide whether a likely pair is confirmed on its texts.  How many of them longer
+#: documents have in common varies with a deviation of about 13, so 100 fewer than expected rule a pair out.
+LOWEST_SHINGLES = 1024
+MISSING_LOWEST = 100
 #: Tasks that may share the partners of one document when pairs are confirmed.
 PARTNER_SHARES = 256
 
@@ -197,15 +201,43 @@ def partners(sets: DataFrame) -> DataFrame:
     return likely.groupBy("doc_id").agg(F.max_by("first", F.struct("meetings", "first")).alias("a")).select("a", F.col("doc_id").alias("b"))
 
 
-def crossing_pairs(sets: DataFrame, own: DataFrame, folder: str) -> DataFrame:
-    """Likely pairs of ``sets`` that meet in a node but not in a component; ``own`` has (doc_id, component).
+def lowest_shingles(docs: DataFrame, size: int) -> DataFrame:
+    """(doc_id, n, lowest) with the shingles of lowest hash of every document, all of them if it has few."""
+    schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string("n long, lowest array<int>").fields])
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            members, sizes = shingle_sets(byte_texts(batch), size)
+            kept = np.minimum(sizes, LOWEST_SHINGLES)
+            at = np.repeat(spans(sizes)[:-1] - spans(kept)[:-1], kept) + np.arange(kept.sum())
+            lowest = pa.ListArray.from_arrays(pa.array(spans(kept), pa.int32()), pa.array(members[at].astype(np.uint32).view(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), lowest], names=schema.names)
+
+    return docs.select("doc_id", "text").mapInArrow(work, schema)
+
+
+def should_link(a: str, b: str) -> Column:
+    """False only for pairs whose lowest shingles rule the similarity out.
+
+    Documents with no more shingles than are kept are compared in full, but for one
+    shingle, as two may share their 32 bits.
+    """
+    common = F.size(F.array_intersect(f"{a}.lowest", f"{b}.lowest")) + 1
+    both, larger = F.col(f"{a}.n") + F.col(f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
+    whole = 100 * common >= SIMILARITY_PERCENT * (both - common)
+    # Sets at the threshold share this part of both sizes, and the lowest shingles their part of that.
+    expected = both * (SIMILARITY_PERCENT / (100 + SIMILARITY_PERCENT)) * LOWEST_SHINGLES / larger
+    return F.when(larger <= LOWEST_SHINGLES, whole).otherwise(common >= expected - MISSING_LOWEST)
+
+
+def small_nodes(sets: DataFrame, own: DataFrame, folder: str) -> DataFrame:
+    """(node, doc_id, component, main) of all nodes to compare; ``main`` is a large node's largest component.
 
     A node is small if few of its members lie outside its largest component: only those are
     compared with all members, which takes time linear in the node.
     """
     spark = sets.sparkSession
-    sketches = sets.select("doc_id", "n", *SKETCH)
-    likely, walkers = [], sets.select("doc_id", "level1").join(own, "doc_id").select("doc_id", "component", F.posexplode("level1").alias("tree", "node"))
+    found, walkers = [], sets.select("doc_id", "level1").join(own, "doc_id").select("doc_id", "component", F.posexplode("level1").alias("tree", "node"))
     for level in range(1, LEVELS + 1):
         nodes = walkers.groupBy("node").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
         walkers.join(nodes.where("low < high").select("node", "members"), "node").write.parquet(f"{folder}/level{level}")
@@ -217,17 +249,53 @@ def crossing_pairs(sets: DataFrame, own: DataFrame, folder: str) -> DataFrame:
         met = met.join(largest, "node", "left").withColumn("outside", F.col("members") - F.coalesce("inside", F.lit(0)))
         # What is still large at the last level is compared as well, so that no link is lost.
         small = met.where(F.col("outside") <= SMALL_NODE) if level < LEVELS else met
-        described = small.join(sketches, "doc_id").select("node", "doc_id", "component", "main", "n", *SKETCH)
-        outsiders = described.where("main is null or component != main")
-        across = (F.col("x.component") < F.col("y.component")) | ((F.col("x.component") != F.col("y.component")) & (F.col("y.component") == F.col("y.main")))
-        likely.append(
-            outsiders.alias("x").join(described.alias("y"), "node").where(across & could_link("x", "y"))
-            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        )
+        found.append(small.select("node", "doc_id", "component", "main"))
         if level < LEVELS:
             deeper = sets.select("doc_id", F.posexplode(f"level{level + 1}").alias("tree", "node"))
             walkers = met.where(F.col("outside") > SMALL_NODE).select("doc_id", "component", "tree").join(deeper, ["doc_id", "tree"])
-    return reduce(DataFrame.unionAll, likely)
+    return reduce(DataFrame.unionAll, found)
+
+
+def differing_nodes(members: DataFrame) -> DataFrame:
+    """``members`` (node, doc_id, ...) of one node of each group of nodes that hold the same documents.
+
+    Near copies meet in most of the trees, and one meeting is enough to compare them.
+    """
+    held = members.groupBy("node").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("ids"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("mixed")
+    )
+    return members.join(held.groupBy("n", "ids", "mixed").agg(F.min("node").alias("node")).select("node"), "node", "left_semi")
+
+
+def crossing_pairs(sets: DataFrame, own: DataFrame, docs: DataFrame, size: int, folder: str) -> DataFrame:
+    """Likely pairs of ``sets`` that meet in a node but not in a component; ``own`` has (doc_id, component).
+
+    Sketches first tell which members of a node have any likely partner there.  Only those
+    get their shingles, which then decide pair by pair, so that a large group of documents
+    just below the threshold gives few pairs.
+    """
+    spark = sets.sparkSession
+    small_nodes(sets, own, folder).join(sets.select("doc_id", "n", *SKETCH), "doc_id").write.parquet(f"{folder}/small")
+    small = spark.read.parquet(f"{folder}/small")
+    outside = F.col("main").isNull() | (F.col("component") != F.col("main"))
+
+    def with_partner(members: DataFrame, others: DataFrame) -> DataFrame:
+        likely = (F.col("x.node") == F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & could_link("x", "y")
+        return members.alias("x").join(others.alias("y"), likely, "left_semi")
+
+    with_partner(small.where(outside), small).write.parquet(f"{folder}/outsiders")
+    outsiders = spark.read.parquet(f"{folder}/outsiders")
+    columns = ["node", "doc_id", "component", "main"]
+    outsiders.select(columns).unionAll(with_partner(small.where(~outside), outsiders).select(columns)).write.parquet(f"{folder}/likely")
+    likely = spark.read.parquet(f"{folder}/likely")
+    likely.select("doc_id").distinct().write.parquet(f"{folder}/involved")
+    lowest_shingles(join_ids(docs.select("doc_id", "text"), spark.read.parquet(f"{folder}/involved"), "left_semi"), size).write.parquet(f"{folder}/lowest")
+    members = differing_nodes(likely).join(spark.read.parquet(f"{folder}/lowest"), "doc_id")
+    across = (F.col("x.component") < F.col("y.component")) | ((F.col("x.component") != F.col("y.component")) & (F.col("y.component") == F.col("y.main")))
+    return (
+        members.where(outside).alias("x").join(members.alias("y"), (F.col("x.node") == F.col("y.node")) & F.when(across, should_link("x", "y")))
+        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+    )
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -251,7 +319,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     own.select("doc_id", F.coalesce("component", "doc_id").alias("component")).write.parquet(f"{folder}/own")
     own = spark.read.parquet(f"{folder}/own")
 
-    links = confirmed(crossing_pairs(sets, own, f"{folder}/nodes"), docs, size, f"{folder}/crossing")
+    links = confirmed(crossing_pairs(sets, own, docs, size, f"{folder}/nodes"), docs, size, f"{folder}/crossing")
     across = (
         links.join(own.toDF("a", "low"), "a").join(own.toDF("b", "high"), "b").select(F.col("low").alias("a"), F.col("high").alias("b"))
     )

@@ -183,6 +183,30 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [found[i]["n_shingles"] for i in range(len(texts))] == list(map(len, sets))
 
 
+def test_lowest_shingles_keep_every_similar_pair(spark):
+    draw, texts = random.Random(6), []
+    for words, most in ((60, 8), (1600, 160)):
+        base = prose(words, words)
+        for _ in range(12):
+            copy = list(base)
+            for at in draw.sample(range(words), draw.randrange(most)):
+                copy[at] = f"e{draw.randrange(10**6)}"
+            texts.append(" ".join(copy))
+    lowest = near_duplicates.lowest_shingles(table(spark, texts), 5)
+    pairs = lowest.alias("x").join(lowest.alias("y"), (F.col("x.doc_id") < F.col("y.doc_id")) & near_duplicates.should_link("x", "y"))
+    kept = {tuple(row) for row in pairs.select("x.doc_id", "y.doc_id").collect()}
+    sets = [set(zip(*(text.split()[k:] for k in range(5)))) for text in texts]
+    similarity = {(i, j): len(sets[i] & sets[j]) / len(sets[i] | sets[j]) for j in range(len(sets)) for i in range(j)}
+    assert {pair for pair, share in similarity.items() if share >= 0.8} <= kept
+    assert min(similarity[pair] for pair in kept) > 0.6
+
+
+def test_nodes_with_the_same_documents_are_compared_once(spark):
+    rows = [(1, 7), (1, 8), (2, 7), (2, 8), (3, 7), (3, 9), (4, 7), (4, 8), (4, 9)]
+    left = near_duplicates.differing_nodes(spark.createDataFrame(rows, "node long, doc_id long"))
+    assert sorted(map(tuple, left.select("node", "doc_id").collect())) == [row for row in rows if row[0] != 2]
+
+
 def test_repeated_passages_equal_brute_force(spark):
     shared = prose(99, 45)
     texts = ODD_TEXTS + [" ".join(prose(i, 30) + shared[i % 4:40 + i % 6] + prose(i + 50, 20)) for i in range(12)] + [" ".join(prose(200, 40) * 2)]
