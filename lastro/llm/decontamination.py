@@ -1,10 +1,11 @@
 """Find documents that contain benchmark items, also when the copy was edited.
 
-Short word sequences of each item that are rare in the corpus serve as seeds.  Where a
-document holds one, the passage around it is aligned with the item by Smith-Waterman, which
-rewards words in the same order and tolerates changed, added and missing ones.  Items go to
-the executors in blocks of bounded size, so documents never move and any number of items
-can be checked.
+All short word sequences of an item serve as seeds, frequent ones too, as an edited copy may
+keep no others.  Where a document holds one, the passage around it is aligned with the item by
+Smith-Waterman, which rewards words in the same order and tolerates changed, added and missing
+ones.  Passages that lack too many of the item's words to reach the wanted similarity in any
+order are passed over first, which changes no result.  Items go to the executors in blocks of
+bounded size, so documents never move and any number of items can be checked.
 
 Defined results: null and empty texts, and items shorter than one seed, match nothing;
 repeated documents each give their own rows, repeated items count once; empty tables give no
@@ -20,15 +21,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lastro.llm.words import byte_texts, hashed_words, pieces, shingle_hashes, spans
 from lastro.sources.tables import read_table
 
 SEED_WORDS = 3
-#: Share of an item's seeds that are used, from the rarest on.
-RARE_SHARE = 0.6
 SIMILARITY = 0.6
 PART_WORDS = 512
 BLOCK_ITEMS = 50_000
@@ -36,6 +34,8 @@ BLOCK_WORDS = 5_000_000
 
 MATCH, MISMATCH, GAP = 2, -1, 1
 ALIGNED_CELLS = 1 << 22
+#: Seed hits of documents with items that are looked at together.
+HITS_AT_ONCE = 1 << 20
 
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _PLAIN = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
@@ -66,13 +66,9 @@ class ItemIndex:
         seeds, at = seeds[order], at[order]
         new = np.ones(len(at), dtype=bool)
         new[1:] = (seeds[1:] != seeds[:-1]) | np.diff(self.item_of(at)).astype(bool)
-        self.use(seeds[new], at[new])
-
-    def use(self, seeds: np.ndarray, at: np.ndarray) -> None:
-        """Keep these seeds (ascending) at these word positions."""
-        self.at = at
-        self.seeds, first = np.unique(seeds, return_index=True)
-        self.first = np.append(first, len(seeds))
+        self.at = at[new]
+        self.seeds, first = np.unique(seeds[new], return_index=True)
+        self.first = np.append(first, len(self.at))
         self.hint = np.zeros(1 << 20, dtype=bool)
         self.hint[(self.seeds >> np.uint64(44)).astype(np.int64)] = True
 
@@ -86,50 +82,76 @@ class ItemIndex:
         same = self.seeds[np.minimum(number, len(self.seeds) - 1)] == seeds[near] if len(near) else np.empty(0, bool)
         return near[same], number[same]
 
-    def keep_rare(self, frequency: np.ndarray) -> None:
-        """Keep each item's rarest seeds, given how often the corpus has every seed."""
-        number = np.repeat(np.arange(len(self.seeds)), np.diff(self.first))
-        item = self.item_of(self.at)
-        order = np.lexsort((self.at, frequency[number], item))
-        size = np.bincount(item, minlength=len(self.starts) - 1)
-        rank = np.arange(len(order)) - spans(size)[item[order]]
-        kept = np.sort(order[rank < np.ceil(RARE_SHARE * size[item[order]])])
-        self.use(self.seeds[number[kept]], self.at[kept])
-
     def matches(self, texts: list[bytes], similarity: float) -> list[tuple[int, int, float]]:
         """(text, item, similarity) of every text that holds a passage close enough to an item."""
         words, lengths = plain_words(texts)
         seeds, position = seeds_of(words, lengths)
         hit, number = self.hits(seeds)
+        if not len(hit):
+            return []
+        passages = Passages(words, spans(lengths))
+        best: dict[tuple[int, int], float] = {}
         # A seed of several items leads to each of them.
         fan = self.first[number + 1] - self.first[number]
-        entry = np.repeat(self.first[number] - spans(fan)[:-1], fan) + np.arange(fan.sum())
-        item_at, text_at = self.at[entry], np.repeat(position[hit], fan)
+        cuts = np.flatnonzero(np.diff(np.cumsum(fan) // HITS_AT_ONCE)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(hit)]):
+            some = fan[start:end]
+            entry = np.repeat(self.first[number[start:end]] - spans(some)[:-1], some) + np.arange(some.sum())
+            for text, item, score in self.aligned(passages, self.at[entry], np.repeat(position[hit[start:end]], some), similarity):
+                best[text, item] = max(best.get((text, item), 0.0), score)
+        return [(*key, score) for key, score in best.items()]
+
+    def aligned(self, passages: Passages, item_at: np.ndarray, text_at: np.ndarray, similarity: float) -> Iterator[tuple[int, int, float]]:
+        """(text, item, similarity) of the passages around these common seeds that are close enough."""
         item = self.item_of(item_at)
-        text_starts = spans(lengths)
-        text = np.searchsorted(text_starts, text_at, side="right") - 1
-        size = self.starts[item + 1] - self.starts[item]
+        text = np.searchsorted(passages.starts, text_at, side="right") - 1
         # Hits of one copy lie near one diagonal; each band of diagonals is aligned once.
-        band = (text_at - text_starts[text] - (item_at - self.starts[item])) // size
-        pairs = np.unique(np.column_stack((text, item, band)), axis=0)
-        if not len(pairs):
-            return []
-        text, item, band = pairs.T
+        band = (text_at - passages.starts[text] - (item_at - self.starts[item])) // (self.starts[item + 1] - self.starts[item])
+        text, item, band = np.unique(np.column_stack((text, item, band)), axis=0).T
         size = self.starts[item + 1] - self.starts[item]
-        low = np.clip(text_starts[text] + band * size - size // 2, text_starts[text], text_starts[text + 1])
-        high = np.clip(text_starts[text] + (band + 2) * size + size // 2, text_starts[text], text_starts[text + 1])
-        best: dict[tuple[int, int], float] = {}
-        order = np.argsort(size, kind="stable")
+        first, last = passages.starts[text], passages.starts[text + 1]
+        low = np.clip(first + band * size - size // 2, first, last)
+        high = np.clip(first + (band + 2) * size + size // 2, first, last)
+        order, close = np.argsort(size, kind="stable"), []
+        step = max(1, ALIGNED_CELLS // int(size.max()))
+        for now in (order[at:at + step] for at in range(0, len(order), step)):
+            limits = highest_scores(passages.hold(cut(self.words, self.starts[item[now]], size[now], 1), low[now, None], high[now, None]))
+            close.append(now[limits / (MATCH * size[now]) >= similarity])
+        order = np.concatenate(close)
         while len(order):
             width = int((high - low)[order].max())
             step = max(1, ALIGNED_CELLS // max(1, width))
             now, order = order[:step], order[step:]
-            scores = align(cut(self.words, self.starts[item[now]], size[now], 1), cut(words, low[now], (high - low)[now], 2))
+            scores = align(cut(self.words, self.starts[item[now]], size[now], 1), cut(passages.words, low[now], (high - low)[now], 2))
             for which, score in zip(now, scores / (MATCH * size[now])):
                 if score >= similarity:
-                    key = (int(text[which]), int(item[which]))
-                    best[key] = max(best.get(key, 0.0), float(score))
-        return [(*key, score) for key, score in best.items()]
+                    yield int(text[which]), int(item[which]), float(score)
+
+
+class Passages:
+    """Words of several texts end to end, where each text starts, and where each word occurs."""
+
+    def __init__(self, words: np.ndarray, starts: np.ndarray):
+        self.words, self.starts = words, starts
+        self.distinct, number = np.unique(words, return_inverse=True)
+        self.places = np.sort(number * len(words) + np.arange(len(words)))
+
+    def hold(self, words: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Does each word occur at a position from ``low`` to below ``high``?"""
+        number = np.minimum(np.searchsorted(self.distinct, words), len(self.distinct) - 1)
+        next_place = np.searchsorted(self.places, number * len(self.words) + low)
+        found = self.places[np.minimum(next_place, len(self.places) - 1)] - number * len(self.words)
+        return (self.distinct[number] == words) & (found >= low) & (found < high)
+
+
+def highest_scores(present: np.ndarray) -> np.ndarray:
+    """Scores that no alignment exceeds, given which words of each item (a row) its passage has.
+
+    An alignment covers a stretch of the item, where a word matches at most once and only if it
+    is present; any other word there costs a mismatch or a gap.
+    """
+    total = np.cumsum(np.where(present, MATCH, max(MISMATCH, -GAP)), axis=1)
+    return (total - np.minimum(np.minimum.accumulate(total, axis=1), 0)).max(axis=1)
 
 
 def cut(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, filler: int) -> np.ndarray:
@@ -170,30 +192,10 @@ def item_blocks(items: DataFrame) -> Iterator[tuple[list, list[bytes]]]:
         yield ids, texts
 
 
-def seed_frequencies(docs: DataFrame, index: ItemIndex) -> np.ndarray:
-    """How often all texts together hold each seed of the index."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value.seeds), dtype=np.int64)
-        for batch in pieces(batches):
-            _, number = shared.value.hits(seeds_of(*plain_words(byte_texts(batch)))[0])
-            total += np.bincount(number, minlength=len(total))
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["seed", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
-    frequency = np.zeros(len(index.seeds), dtype=np.int64)
-    frequency[counts["seed"].to_numpy()] = counts["n"].to_numpy()
-    return frequency
-
-
-def item_indexes(docs: DataFrame, items: DataFrame) -> Iterator[tuple[list, ItemIndex]]:
-    """Item ids and index of each block, with the seeds that are rare in ``docs``."""
+def item_indexes(items: DataFrame) -> Iterator[tuple[list, ItemIndex]]:
+    """Item ids and index of each block."""
     for ids, texts in item_blocks(items):
-        index = ItemIndex(texts)
-        index.keep_rare(seed_frequencies(docs, index))
-        yield ids, index
+        yield ids, ItemIndex(texts)
 
 
 def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -203,7 +205,7 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     """
     schema = T.StructType([docs.schema["doc_id"], items.schema["item_id"], T.StructField("similarity", T.DoubleType())])
     found = []
-    for block in item_indexes(docs, items):
+    for block in item_indexes(items):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def search(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -225,7 +227,7 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
 def without_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` that contain none of the ``items``, with all their columns."""
     clean = docs
-    for _, index in item_indexes(docs, items):
+    for _, index in item_indexes(items):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def drop(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

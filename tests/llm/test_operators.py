@@ -232,3 +232,23 @@ def test_edited_benchmark_copies_are_found(spark):
     docs = table(spark, texts)
     assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_items(docs, benchmark).collect()} == {(1, 1), (2, 2)}
     assert {r["doc_id"] for r in decontamination.without_items(docs, benchmark).collect()} == {0, 3}
+
+
+def test_copies_that_keep_only_frequent_seeds_are_found(spark):
+    item = prose(1, 20, 5000)
+    edited = [f"new{at}" if at % 4 == 3 else word for at, word in enumerate(item)]
+    # The seeds that survive the edit stand in many other documents, those it destroys in none.
+    others = [" ".join(prose(i, 30, 5000) + edited[at:at + 3] + prose(i + 50, 30, 5000)) for i, at in enumerate([0, 4, 8, 12, 16] * 4, 2)]
+    docs = table(spark, [" ".join(prose(99, 50, 5000) + edited + prose(98, 50, 5000)), *others])
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert [tuple(row) for row in decontamination.find_items(docs, benchmark).collect()] == [(0, 7, 0.65)]
+    assert {r["doc_id"] for r in decontamination.without_items(docs, benchmark).collect()} == set(range(1, 21))
+
+
+def test_score_limit_is_never_below_the_alignment():
+    draw = np.random.default_rng(4)
+    items, passages = draw.integers(0, 30, (500, 12)).astype(np.uint64), draw.integers(0, 30, (500, 25)).astype(np.uint64)
+    texts = decontamination.Passages(passages.ravel(), np.arange(501) * 25)
+    present = texts.hold(items, texts.starts[:-1, None], texts.starts[1:, None])
+    assert (present == (items[:, :, None] == passages[:, None, :]).any(axis=2)).all()
+    assert (decontamination.highest_scores(present) >= decontamination.align(items, passages)).all()
