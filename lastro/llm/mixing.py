@@ -1,13 +1,15 @@
 """Order a corpus so that every stretch of it holds its sources at their target weights.
 
-Each source's documents are cut into blocks of equal text volume.  Block j of a source with
-weight w may not start before j / w slots and must be placed before (j + 1) / w; giving each
-slot to the released block with the earliest deadline meets all of them, so after any number
-of slots a source is less than one block away from its weight.  Weights are whole parts of a
-period, so the plan of one period, which depends on the weights alone, serves them all.
+Each source's documents are cut into blocks of equal text volume.  A block may take the slots
+that keep its source less than one block away from its weight, and each slot goes to the block
+with the earliest last slot.  Among n sources a limit of 1 - 1 / (2n - 2) blocks can always be
+kept (Tijdeman's chairman assignment), however many sources there are and however long the
+corpus is.  The driver plans all blocks in one go, with exact fractions: one number for each
+262,144 characters of text, about four million for a terabyte.
 
 All documents come out once.  From the slot where the first source has run out, the others
-go on at their own pace; ``on_target`` is false from there.
+go on at their own pace; ``on_target`` is false from there.  Sources of weight zero follow
+after all others.
 
 Defined results: a null source counts as an empty one and a null text as an empty text;
 repeated rows keep their number; an empty table gives no rows; input columns keep their
@@ -17,7 +19,11 @@ values, and those named like a column added here are replaced.
 from __future__ import annotations
 
 import heapq
+from array import array
+from collections import defaultdict
 from collections.abc import Mapping
+from fractions import Fraction
+from math import lcm
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,44 +33,50 @@ from lastro.sources.tables import read_table
 BLOCK_CHARS = 1 << 18
 #: Text volume ordered by one task; large sources are dealt over many such shares.
 SHARE_CHARS = 1 << 25
-PERIOD_SLOTS = 1000
 ADDED = ("slot", "place", "on_target")
 
 
-def whole_parts(weights: Mapping[str, float], period: int = PERIOD_SLOTS) -> dict[str, int]:
-    """Weights as whole parts that add up to the period, at least one each (largest remainders)."""
-    period = max(period, len(weights))
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {name: spare * weight / total for name, weight in weights.items()}
-    parts = {name: 1 + int(value) for name, value in exact.items()}
-    by_remainder = sorted(exact, key=lambda name: (int(exact[name]) - exact[name], name))
-    for name in by_remainder[:period - sum(parts.values())]:
-        parts[name] += 1
-    return parts
+def plan_slots(blocks: Mapping[str, int], weights: Mapping[str, float]) -> dict[str, array]:
+    """The slot of every block of each source, by earliest deadline among released blocks."""
+    exact = {name: Fraction(weights[name]) for name in sorted(blocks)}
+    if any(weight < 0 for weight in exact.values()):
+        raise ValueError("target weights must not be negative")
+    # Whole numbers in the ratio of the weights.
+    unit = lcm(*(weight.denominator for weight in exact.values()))
+    parts = {name: int(weight * unit) for name, weight in exact.items()}
+    total = sum(parts.values())
+    # One step is the distance of the limit from a whole block.
+    steps = max(2, 2 * sum(map(bool, parts.values())) - 2)
 
+    def release(name: str, block: int) -> int:
+        return -(-(block * steps + 1) * total // (steps * parts[name])) - 1
 
-def period_plan(parts: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots of each source within one period, by earliest deadline among released blocks."""
-    period = sum(parts.values())
-    waiting = [(0, name, 0) for name in sorted(parts)]  # release slot, source, block
+    def deadline(name: str, block: int) -> int:
+        return ((block + 1) * steps - 1) * total // (steps * parts[name])
+
+    slots = {name: array("q") for name in parts}
+    waiting = [(release(name, 0), name, 0) for name, part in parts.items() if part]  # release slot, source, block
     heapq.heapify(waiting)
     ready: list[tuple[int, str, int]] = []  # deadline, source, block
-    slots: dict[str, list[int]] = {name: [] for name in parts}
-    for slot in range(period):
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             _, name, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * period // parts[name]), name, block))
+            heapq.heappush(ready, (deadline(name, block), name, block))
         _, name, block = heapq.heappop(ready)
         slots[name].append(slot)
-        if block + 1 < parts[name]:
-            heapq.heappush(waiting, ((block + 1) * period // parts[name], name, block + 1))
+        slot += 1
+        if block + 1 < blocks[name]:
+            heapq.heappush(waiting, (release(name, block + 1), name, block + 1))
+    for name, part in parts.items():
+        if not part:
+            slots[name].extend(range(slot, slot + blocks[name]))
+            slot += blocks[name]
     return slots
 
 
-def slot_of(block: int, slots: list[int], period: int) -> int:
-    return block // len(slots) * period + slots[block % len(slots)]
-
-
 def mix(
     docs: DataFrame, weights: Mapping[str, float] | None = None, smoothing: float = 0.5,
     block_chars: int = BLOCK_CHARS, share_chars: int = SHARE_CHARS,
@@ -72,7 +84,7 @@ def mix(
     """``docs`` (doc_id, source, text, ...) with the ``slot`` of each row's block and its ``place`` there.
 
     Without ``weights``, a source weighs its text volume to the power ``smoothing``; given
-    weights must name every source.  What the driver gathers is one row per source.
+    weights must name every source.  What the driver gathers is one row per source and share.
     """
     spark = docs.sparkSession
     docs = docs.drop(*ADDED)
@@ -80,28 +92,30 @@ def mix(
     volumes = {row["name"]: row["chars"] for row in docs.groupBy(source.alias("name")).agg(F.sum(size).alias("chars")).toLocalIterator()}
     if weights is not None and (missing := volumes.keys() - weights.keys()):
         raise ValueError(f"no target weight for sources {sorted(missing)[:10]}")
-    parts = whole_parts({name: weights[name] if weights is not None else chars**smoothing for name, chars in volumes.items()}) if volumes else {}
-    period, plan = sum(parts.values()), period_plan(parts) if parts else {}
-    ends = [slot_of((volumes[name] - 1) // block_chars, plan[name], period) for name in plan]
-    first_end = min(ends, default=0)
-
-    sources = spark.createDataFrame(
-        [(name, -(-volumes[name] // share_chars), plan[name]) for name in plan], "mix_source string, mix_shares long, mix_slots array<int>"
-    )
+    if weights is None:
+        weights = {name: chars**smoothing for name, chars in volumes.items()}
+    plan = plan_slots({name: -(-chars // block_chars) for name, chars in volumes.items()}, weights)
+    first_end = min((slots[-1] for name, slots in plan.items() if weights[name]), default=0)
+
+    sources = spark.createDataFrame([(name, -(-chars // share_chars)) for name, chars in volumes.items()], "mix_source string, mix_shares long")
     row = F.struct(*(F.col(f"`{name}`") for name in docs.columns))
     dealt = docs.select(row.alias("row"), source.alias("mix_source"), size.alias("size"), F.xxhash64("doc_id").alias("draw")).join(
-        sources, "mix_source"
+        F.broadcast(sources), "mix_source"
     ).withColumn("share", F.pmod("draw", "mix_shares"))
 
-    whole_shares = dealt.groupBy("mix_source", "share").agg(F.sum("size").alias("share_size"))
-    earlier = Window.partitionBy("mix_source").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
-    starts = whole_shares.select("mix_source", "share", F.coalesce(F.sum("share_size").over(earlier), F.lit(0)).alias("start"))
+    # Each share gets the slots of the blocks it reaches into.
+    starts, shares = defaultdict(int), []
+    for name, share, chars in sorted(map(tuple, dealt.groupBy("mix_source", "share").agg(F.sum("size")).toLocalIterator())):
+        start = starts[name]
+        starts[name] += chars
+        first = start // block_chars
+        shares.append((name, share, start, first, plan[name][first:(start + chars - 1) // block_chars + 1].tolist()))
+    slots = spark.createDataFrame(shares, "mix_source string, share long, start long, first_block long, mix_slots array<long>")
 
     before = Window.partitionBy("mix_source", "share").orderBy("draw", "row.doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = dealt.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0))).join(starts, ["mix_source", "share"])
+    placed = dealt.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0))).join(slots, ["mix_source", "share"])
     at = F.col("start") + F.col("before")
-    block, slots = F.floor(at / block_chars), F.col("mix_slots")
-    slot = F.floor(block / F.size(slots)) * period + F.get(slots, (block % F.size(slots)).cast("int"))
+    slot = F.get("mix_slots", (F.floor(at / block_chars) - F.col("first_block")).cast("int"))
     return placed.select("row.*", slot.alias("slot"), (at % block_chars).alias("place")).withColumn("on_target", F.col("slot") < first_end)
 
 

@@ -100,12 +100,27 @@ def test_secrets_are_confirmed_by_structure():
     assert "abcdefghijkl'" not in secret_scan.masked(text, secret_scan.find_secrets(text))
 
 
-def test_mix_stays_within_one_block_and_keeps_all_rows(spark):
-    parts = mixing.whole_parts({"a": 0.61, "b": 0.3, "c": 0.0899, "d": 0.0001})
-    plan, period = mixing.period_plan(parts), sum(parts.values())
+@pytest.mark.parametrize("weights", [
+    {"a": 0.61, "b": 0.3, "c": 0.0899, "d": 0.0001},
+    {"large": 0.5} | {f"s{i}": 0.5 / 9 for i in range(9)},
+    {"large": 0.5} | {f"s{i}": 0.5 / 1200 for i in range(1200)},
+])
+def test_mix_stays_within_one_block_of_the_weights(weights):
+    n_slots = np.arange(10_001)
+    plan = mixing.plan_slots({name: int(weight * 10_000) + 2 for name, weight in weights.items()}, weights)
     for name, slots in plan.items():
-        placed = np.searchsorted(slots, np.arange(period + 1))
-        assert np.abs(placed - np.arange(period + 1) * parts[name] / period).max() < 1
+        assert np.abs(np.searchsorted(slots, n_slots) - n_slots * weights[name]).max() < 1
+
+
+def test_mix_goes_on_when_sources_run_out():
+    plan = mixing.plan_slots({"a": 3, "b": 50, "c": 2}, {"a": 0.9, "b": 0.1, "c": 0})
+    assert [len(plan[name]) for name in "abc"] == [3, 50, 2]
+    assert len(set().union(*plan.values())) == 55
+    assert all(abs(block + 1 - (slot + 1) / 10) < 1 for block, slot in enumerate(plan["b"]))
+    assert min(plan["c"]) > max(plan["b"])
+
+
+def test_mix_keeps_all_rows(spark):
     docs = table(spark, [" ".join(prose(i, 30)) for i in range(300)])
     rows = mixing.mix(docs, block_chars=500, share_chars=2000).collect()
     assert sorted(r["doc_id"] for r in rows) == list(range(300))
