@@ -2,7 +2,8 @@
 
 Patterns find assignments, access keys and long hex runs.  Longer base64 and hex runs are
 decoded and reported as keys only if they hold a private-key encoding whose nested lengths
-all add up; dotted tokens are reported as signed tokens only if their header names an
+all add up.  A base64 key may be wrapped, with indented lines or with line breaks written as
+backslash and letter, as in JSON strings; it ends where its encoding ends.  Dotted tokens are reported as signed tokens only if their header names an
 algorithm.  Each text is searched whole, inside its own task.
 
 Defined results: a null or empty text has no spans; repeated rows each give one result row;
@@ -34,13 +35,17 @@ ASSIGN = re.compile(r"""(?ia:(password|passwd|secret|token|api_?key))["']?\x20*[
 ASSIGN_HINTS = ("password", "passwd", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
-# A long base64 run, with the full lines below it when it is wrapped.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}+={0,2}(?:\r?\n[A-Za-z0-9+/]++={0,2}(?=\r?\n|\Z))*+")
+# A long base64 run that starts like a DER sequence (M) or an OpenSSH container (b), also right after a written escape.
+KEY_START = re.compile(r"[Mb](?:(?<![A-Za-z0-9+/].)|(?<=\\[nrt].))[A-Za-z0-9+/]{39,}+")
+KEY_LINE = re.compile(r"([A-Za-z0-9+/]++)(={0,2})")
+LINE_BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)(?:[\x20\t]|\\+t)*")
 LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}+(?![0-9A-Fa-f])")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{10,}+)\.([A-Za-z0-9_-]{2,}+)\.[A-Za-z0-9_-]*+")
 
 SEQUENCE, INTEGER = 0x30, 0x02
 OPENSSH_MAGIC = b"openssh-key-v1\x00"
+# What every private-key encoding starts with: the magic, or a sequence's length and a version number.
+KEY_HEAD = re.compile(rb"(?s)openssh-key-v1\x00|0(?:[\x00-\x7f]|\x81.|\x82..|\x83...|\x84....)\x02\x01[\x00\x01]")
 
 
 class Span(NamedTuple):
@@ -62,15 +67,41 @@ def find_secrets(text: str) -> list[Span]:
         found += [Span(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [Span(*m.span(), "access") for m in ACCESS.finditer(text)]
     found += [Span(*m.span(), "hex") for m in HEX.finditer(text)]
-    found += [Span(*m.span(), "key") for m in BASE64.finditer(text) if holds_private_key(decoded_base64(m[0]))]
-    found += [Span(*m.span(), "key") for m in LONG_HEX.finditer(text) if holds_private_key(bytes.fromhex(m[0]))]
+    found += base64_keys(text)
+    found += [Span(*m.span(), "key") for m in LONG_HEX.finditer(text) if private_key_size(bytes.fromhex(m[0]))]
     found += [Span(*m.span(), "signed") for m in SIGNED.finditer(text) if names_algorithm(m[1])]
     return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
+def base64_keys(text: str) -> Iterator[Span]:
+    """Private keys in base64, on one line or wrapped."""
+    done = 0
+    for start in KEY_START.finditer(text):
+        if start.start() < done or not KEY_HEAD.match(base64.b64decode(start[0][:40])):
+            continue
+        lines, at = [], start.start()
+        while line := KEY_LINE.match(text, at):
+            lines.append(line)
+            if line[2] or not (gap := LINE_BREAK.match(text, line.end())):
+                break
+            at = gap.end()
+        letters = "".join(line[1] for line in lines)
+        # A last letter alone in its group of four holds no whole byte.
+        size = private_key_size(decoded_base64(letters[:-1] if len(letters) % 4 == 1 else letters))
+        if size:
+            # Lines below the key may look like base64 too.
+            left = -(-size * 4 // 3)
+            for line in lines:
+                left -= len(line[1])
+                if left <= 0:
+                    break
+            done = line.end()
+            yield Span(start.start(), done, "key")
+
+
 def decoded_base64(value: str) -> bytes:
-    """The bytes of a base64 run in either alphabet, line breaks allowed; empty if it is none."""
-    value = re.sub(r"\s", "", value).rstrip("=").replace("-", "+").replace("_", "/")
+    """The bytes of a base64 run in either alphabet; empty if it is none."""
+    value = value.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(value + "=" * (-len(value) % 4), validate=True)
     except binascii.Error:
@@ -88,33 +119,45 @@ def names_algorithm(header: str) -> bool:
     return isinstance(fields, dict) and isinstance(fields.get("alg"), str)
 
 
-def holds_private_key(data: bytes) -> bool:
-    """Does ``data`` start with a complete private-key encoding?
+def private_key_size(data: bytes) -> int:
+    """Bytes of the complete private-key encoding that ``data`` starts with; 0 if there is none.
 
     Either a DER sequence that opens with a small version number and whose parts fill it
     exactly, or an OpenSSH container whose length-prefixed fields fit.
     """
     if data.startswith(OPENSSH_MAGIC):
-        at = len(OPENSSH_MAGIC)
-        for _ in range(3):  # cipher, key derivation and its options
-            if at + 4 > len(data):
-                return False
-            at += 4 + int.from_bytes(data[at:at + 4])
-        return at + 4 <= len(data)
+        return openssh_size(data)
     outer = der_part(data, 0, len(data))
     if outer is None or outer[0] != SEQUENCE:
-        return False
+        return 0
     _, at, end = outer
     tags = []
     while at < end:
         part = der_part(data, at, end)
         if part is None:
-            return False
+            return 0
         tag, start, at = part
         if not tags and not (tag == INTEGER and at - start == 1 and data[start] <= 1):
-            return False
+            return 0
         tags.append(tag)
-    return len(tags) >= 3
+    return end if len(tags) >= 3 else 0
+
+
+def openssh_size(data: bytes) -> int:
+    """Bytes of an OpenSSH container; all of ``data`` if it breaks off after the opening fields."""
+    at = len(OPENSSH_MAGIC)
+    for _ in range(3):  # cipher, key derivation and its options
+        if at + 4 > len(data):
+            return 0
+        at += 4 + int.from_bytes(data[at:at + 4])
+    if at + 4 > len(data):
+        return 0
+    n_keys, at = int.from_bytes(data[at:at + 4]), at + 4
+    for _ in range(n_keys + 1):  # public keys, then the private part
+        if at + 4 > len(data):
+            return len(data)
+        at += 4 + int.from_bytes(data[at:at + 4])
+    return min(at, len(data))
 
 
 def der_part(data: bytes, at: int, limit: int) -> tuple[int, int, int] | None:

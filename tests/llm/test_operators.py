@@ -100,6 +100,28 @@ def test_secrets_are_confirmed_by_structure():
     assert "abcdefghijkl'" not in secret_scan.masked(text, secret_scan.find_secrets(text))
 
 
+def test_wrapped_keys_are_found_in_every_layout():
+    # Keys made up for the test: their parts are constant bytes.
+    part = lambda size, byte: b"\x02\x81" + bytes([size]) + bytes([byte]) * size
+    field = lambda body: len(body).to_bytes(4) + body
+    for last in (120, 121, 122):
+        body = b"\x02\x01\x00" + part(200, 5) + part(last, 3)
+        der = b"\x30\x82" + len(body).to_bytes(2) + body
+        ssh = b"openssh-key-v1\x00" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(b"p" * 51) + field(b"s" * last)
+        for key in (der, ssh):
+            lines = base64.encodebytes(key).decode().split()
+            pem = "\n".join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----", ""])
+            layouts = [
+                pem, pem.replace("\n", "\r\n"), json.dumps({"key": pem}), json.dumps(json.dumps({"key": pem})), json.dumps("\n".join(lines)),
+                json.dumps(pem.replace("\n", "\r\n")), "key: |\n  " + pem.replace("\n", "\n  "), "\n".join([*lines, "word", "words", "more text"]),
+                "\n".join([*lines, *lines]),
+            ]
+            for number, text in enumerate(layouts):
+                spans = [span for span in secret_scan.find_secrets(text) if span.kind == "key"]
+                assert len(spans) == (2 if number == 8 else 1)
+                assert all(text.startswith(lines[0], s.start) and text.endswith(lines[-1], 0, s.end) for s in spans)
+
+
 @pytest.mark.parametrize("weights", [
     {"a": 0.61, "b": 0.3, "c": 0.0899, "d": 0.0001},
     {"large": 0.5} | {f"s{i}": 0.5 / 9 for i in range(9)},
