@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +61,7 @@ def word_ids(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     starts, ends = edges[0::2], edges[1::2]
     offsets = spans(ends - starts).astype(np.int32)
     words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters[~gap[1:]])]).dictionary_encode()
-    piece = np.cumsum(kinds == 2)[starts]
+    piece = np.searchsorted(np.flatnonzero(kinds == 2), starts)
     return words.indices.to_numpy(zero_copy_only=False).astype(np.int64) + 1, np.diff(piece, prepend=-1) != 0, words.dictionary
 
 
@@ -71,13 +72,16 @@ class Transform:
         ranks, sorted_by = symbols, 1
         while sorted_by < depth:
             keys = ranks * (ranks.max() + 1) + np.roll(ranks, -sorted_by)
-            order = np.argsort(keys, kind="stable")
+            order = np.argsort(keys)
             keys = keys[order]
             ranks = np.empty_like(symbols)
             ranks[order] = np.cumsum(np.concatenate(([False], keys[1:] != keys[:-1])))
             sorted_by *= 2
         self.before = symbols[order - 1]
-        self.places = np.sort(self.before * len(symbols) + np.arange(len(symbols)))
+
+    @cached_property
+    def places(self) -> np.ndarray:
+        return np.sort(self.before * len(self.before) + np.arange(len(self.before)))
 
     def first_row(self, symbol: np.ndarray, row: np.ndarray) -> np.ndarray:
         """Where suffixes start that put ``symbol`` before those from ``row`` on."""
@@ -89,7 +93,8 @@ class PhraseIndex:
 
     def __init__(self, symbols: np.ndarray, depth: int):
         self.depth = depth
-        self.sides = Transform(symbols, depth), Transform(symbols[::-1], depth)
+        # Pairs need the words before a word only.
+        self.sides = [Transform(text, depth) for text in (symbols, symbols[::-1])[:depth - 1]]
         self.counts = np.bincount(symbols)
 
     def phrases(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -99,12 +104,15 @@ class PhraseIndex:
         words = words[:, None]
         for length in range(2, self.depth + 1):
             side = length % 2  # one word before, then one after, and so on
-            of, word, rows, sizes = self.extended(side, rows, sizes)
+            of, word, rows, sizes = self.extended(side, rows, sizes, length == self.depth)
             words = np.column_stack((words[of], word) if side else (word, words[of]))
             yield words, sizes
 
-    def extended(self, side: int, rows: list[np.ndarray], sizes: np.ndarray):
-        """All extensions on one side (0: before, 1: after) of the phrases with these first rows in each transform."""
+    def extended(self, side: int, rows: list[np.ndarray], sizes: np.ndarray, last: bool):
+        """All extensions on one side (0: before, 1: after) of the phrases with these first rows in each transform.
+
+        The ``last`` ones are not located, as nothing extends them.
+        """
         starts = spans(sizes)
         of = np.repeat(np.arange(len(sizes)), sizes)
         transform = self.sides[side]
@@ -115,6 +123,8 @@ class PhraseIndex:
         of, symbol = np.divmod(keys[at], len(self.counts))
         inside = symbol > 0
         at, of, symbol = at[inside], of[inside], symbol[inside]
+        if last:
+            return of, symbol, [], new_sizes[inside]
         new_rows = [None, None]
         new_rows[side] = transform.first_row(symbol, rows[side][of])
         # In the other transform, extensions by smaller words stand before this one.
