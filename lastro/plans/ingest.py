@@ -27,21 +27,24 @@ def payloads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PAYLOAD_TABLE)
 
 
-def new_states(payload_rows: DataFrame, stored: DataFrame, table: str) -> DataFrame:
-    """Record states of the table's feed that are not yet stored, each once.
+def feed_states(payload_rows: DataFrame, table: str) -> DataFrame:
+    """Every record of the table's feed in the columns of the raw table.
 
-    Head-office tables stamp a state with the earliest fetch time among the
-    payloads holding it; tables whose feed carries its own date field keep the
-    smallest date text.
+    Head-office tables stamp a record with its fetch time; tables whose feed carries its own
+    date field keep that text.
     """
     feed = FEED_BY_TABLE[table]
     records = feed_records(payload_rows, feed)
     cols = RAW_COLUMNS[table]
     if "data" in feed.columns:
-        batch = records.select(*cols)
-    else:
-        batch = records.select(*[c for c in cols if c != "data"], F.col("fetched_at").alias("data"))
-    out = insert_if_absent(batch, stored.select(*cols), state_columns(table), "data")
+        return records.select(*cols)
+    return records.select(*[c for c in cols if c != "data"], F.col("fetched_at").alias("data")).select(*cols)
+
+
+def new_states(payload_rows: DataFrame, stored: DataFrame, table: str) -> DataFrame:
+    """Record states of the table's feed that are not yet stored, each once with its earliest date."""
+    cols = RAW_COLUMNS[table]
+    out = insert_if_absent(feed_states(payload_rows, table), stored.select(*cols), state_columns(table), "data")
     return out.select(*cols)
 
 

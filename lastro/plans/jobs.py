@@ -8,7 +8,9 @@ the merge is idempotent.  A path that is being read is never overwritten.
 
 Layout of a warehouse folder ``root``:
 
-* ``root/versions/<table>/<stamp>``: versions of a rebuilt table, read with ``current_version``;
+* ``root/buckets/dim_endereco``: the address dimension in buckets of the institution, of which a
+  daily load reads and writes only those in its batch;
+* ``root/versions/<table>/<stamp>``: versions of the other rebuilt tables; ``current_version`` reads both kinds;
 * ``root/_versions``: (table_name, path, written_at) for every finished version;
 * ``root/dw_load_control``: the load log;
 * other tables are plain Parquet folders (the fact partitioned by ``date``).
@@ -22,8 +24,10 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lastro.functions.dates import parse_iso_day, parse_iso_or_br_day
+from lastro.operators.buckets import BucketTable, StateIndex
 from lastro.operators.history import mark_row, null_safe_match, read_load_mark, version_changes
 from lastro.operators.relational import conform_schema
 from lastro.plans import address as addr
@@ -103,8 +107,21 @@ def write_version(spark: SparkSession, df: DataFrame, root: str, table: str) ->
     return path
 
 
+def address_table(spark: SparkSession, root: str) -> BucketTable:
+    """The stored address dimension; all addresses of an institution share a bucket."""
+    return BucketTable(spark, _path(root, f"buckets/{wh.ADDRESS_TABLE}"), wh.declared_schema(wh.ADDRESS_TABLE), ["cnpj"])
+
+
+def stored_addresses(dim: DataFrame) -> DataFrame:
+    """Address versions in the declared layout."""
+    return conform_schema(addr.with_address_ids(dim), wh.declared_schema(wh.ADDRESS_TABLE))
+
+
 def current_version(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """The latest recorded version of ``table``, or None before its first load."""
+    if table == wh.ADDRESS_TABLE:
+        addresses = address_table(spark, root)
+        return addresses.read() if addresses.is_stored else None
     log_path = _path(root, VERSION_LOG)
     if not _exists(spark, log_path):
         return None
@@ -117,21 +134,23 @@ def load_head_office_addresses(spark: SparkSession, folder: str, root: str) -> D
     """First load or daily incremental load of the head-office address dimension.
 
     Without a stored dimension the whole history is built; otherwise the rows dated
-    on or after the mark day are merged into it.  An empty batch writes and logs
-    nothing.  Returns the version changes of this run.
+    on or after the mark day are merged into it, and only the buckets of their
+    institutions are read and written.  An empty batch writes and logs nothing.
+    Returns the version changes of this run.
     """
     mark = read_load_mark(load_log(spark, root), *wh.HEAD_OFFICE_MARK)
-    stored = current_version(spark, root, wh.ADDRESS_TABLE)
-    rows = wh.head_office_batch(spark, folder, mark if stored is not None else None)
+    table = address_table(spark, root)
+    rows = wh.head_office_batch(spark, folder, mark if table.is_stored else None)
     cleaned = addr.clean_head_office_addresses(rows)
-    if stored is None:
-        dim = addr.head_office_dimension(cleaned)
-        changes = dim.withColumn("change", F.lit("insert"))
+    if table.is_stored:
+        touched = table.buckets_of(cleaned)
+        dim, changes = wh.address_changes(table.read(touched).select(*ADDRESS_DIM_COLUMNS), cleaned)
     else:
-        dim, changes = wh.address_changes(stored.select(*ADDRESS_DIM_COLUMNS), cleaned)
+        touched, dim = None, addr.head_office_dimension(cleaned)
+        changes = dim.withColumn("change", F.lit("insert"))
     if rows.isEmpty():
         return changes.limit(0)
-    write_version(spark, addr.with_address_ids(dim), root, wh.ADDRESS_TABLE)
+    table.replace(stored_addresses(dim), touched)
     append_mark(mark_row(rows, "data", *wh.HEAD_OFFICE_MARK), root)
     return changes
 
@@ -142,20 +161,21 @@ def apply_late_addresses(spark: SparkSession, folder: str, root: str) -> DataFra
     Their histories come from all stored and arrived rows; every other institution keeps
     its stored versions.  Returns the changes, none when run again; the mark stays.
     """
-    stored = current_version(spark, root, wh.ADDRESS_TABLE)
-    if stored is None:
+    table = address_table(spark, root)
+    if not table.is_stored:
         raise ValueError("load the address dimension before applying late rows")
-    stored = stored.select(*ADDRESS_DIM_COLUMNS)
     arrivals = read_table(spark, folder, wh.ARRIVALS_TABLE)
     roots = wh.late_roots(arrivals, read_load_mark(load_log(spark, root), *wh.HEAD_OFFICE_MARK))
     rebuilt = wh.rebuild_addresses(addr.head_office_rows(spark, folder), arrivals, roots)
+    touched = table.buckets_of(rebuilt)
+    stored = table.read(touched).select(*ADDRESS_DIM_COLUMNS)
     keys = rebuilt.select(*ADDRESS_KEY).distinct()
     match = null_safe_match("s", "k", ADDRESS_KEY)
     prior = stored.alias("s").join(keys.alias("k"), match, "left_semi")
     others = stored.alias("s").join(keys.alias("k"), match, "left_anti")
     changes = version_changes(prior, rebuilt, ADDRESS_KEY)
     if not changes.isEmpty():
-        write_version(spark, addr.with_address_ids(others.unionByName(rebuilt)), root, wh.ADDRESS_TABLE)
+        table.replace(stored_addresses(others.unionByName(rebuilt)), touched)
     return changes
 
 
@@ -189,17 +209,22 @@ def quarantine_invalid_payloads(spark: SparkSession, folder: str, target: str) -
     bad.write.mode("overwrite").parquet(target)
 
 
-def ingest_feed(spark: SparkSession, folder: str, table: str, table_path: str) -> int:
+def ingest_feed(spark: SparkSession, folder: str, table: str, table_path: str, index_path: str | None = None) -> int:
     """Append the feed's unseen record states to a stored raw table; returns rows added.
 
-    Reruns add nothing, because the states just appended are then stored.
+    Whether a state is stored is looked up in an index beside the table (``index_path``), so a
+    run reads the part of it that the batch's digests fall into, not the table.  Reruns add
+    nothing, because the index first takes in the files that were just appended.
     """
-    stored = spark.read.parquet(table_path) if _exists(spark, table_path) else spark.createDataFrame([], raw_schema(table))
-    new = ingest.new_states(ingest.payloads(spark, folder), stored, table).select(*RAW_COLUMNS[table])
-    # The new states depend on the table they are appended to: cut the lineage into
-    # the shared checkpoint folder first, so the append never reads its own output.
+    schema = raw_schema(table)
+    states = T.StructType([field for field in schema.fields if field.name in ingest.state_columns(table)])
+    index = StateIndex(spark, index_path or f"{table_path.rstrip('/')}.states", states)
+    if _exists(spark, table_path):
+        index.catch_up(spark.read.parquet(table_path))
+    # The batch is used twice and appended to a table that later runs read: store it first.
     checkpoint_root(spark)
-    new = new.checkpoint(eager=True)
+    batch = ingest.feed_states(ingest.payloads(spark, folder), table).groupBy(*states.names).agg(F.min("data").alias("data")).checkpoint(eager=True)
+    new = index.unseen(batch, "data").select(*RAW_COLUMNS[table]).checkpoint(eager=True)
     count = new.count()
     if count:
         new.write.mode("append").parquet(table_path)

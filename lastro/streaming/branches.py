@@ -1,42 +1,66 @@
 """The branch part of the address dimension, maintained from the branch table as a stream.
 
-Each micro-batch stores its cleaned branch observations, then rebuilds the
-versions of only the branches it touched from all observations stored so far.
-Rebuilding (rather than merging) is what keeps late rows exact: a row whose
-position day is older than days already processed may split or close earlier
-versions, and it is never lost.  The final dimension takes, per branch, the
-versions from the latest batch that touched it.
+The stream keeps one row per branch and day, the observation that counts on that day, in
+buckets of the branch.  A micro-batch reads and rewrites only the buckets of its own branches,
+and rebuilds their versions from that state.  Rebuilding (rather than merging) is what keeps
+late rows exact: a row whose position day is older than days already processed may split or
+close earlier versions.  Taking in the same rows twice changes nothing, so a batch
+that is repeated after a failure gives the same dimension.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lastro.operators.history import null_safe_match
+from lastro.operators.buckets import BucketTable
 from lastro.plans.address import address_dimension, branch_observations
-from lastro.schemas import ADDRESS_DIM_COLUMNS, ADDRESS_KEY, BRANCH_TABLE
+from lastro.schemas import ADDRESS_ATTRS, ADDRESS_DIM_COLUMNS, ADDRESS_KEY, BRANCH_TABLE
 from lastro.session import fresh_folder
-from lastro.streaming.common import latest_per_key, read_batches, run_to_completion, table_stream, write_batch
+from lastro.streaming.common import run_to_completion, table_stream
 
+_TYPES = {"number": T.IntegerType(), "day": T.DateType(), "ts": T.TimestampNTZType(), "registration_date": T.DateType(), "date_end": T.DateType()}
+
+
+def _schema(names: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, _TYPES.get(name, T.StringType())) for name in names])
+
+
+def state_table(spark: SparkSession, state: str) -> BucketTable:
+    """One row per branch and day."""
+    return BucketTable(spark, f"{state}/days", _schema([*ADDRESS_KEY, "day", "ts", *ADDRESS_ATTRS]), ADDRESS_KEY)
 
-def make_batch_handler(spark: SparkSession, state: str):
-    obs_root, ver_root = f"{state}/observations", f"{state}/versions"
 
+def version_table(spark: SparkSession, state: str) -> BucketTable:
+    """The versions of every branch."""
+    return BucketTable(spark, f"{state}/versions", _schema(ADDRESS_DIM_COLUMNS), ADDRESS_KEY)
+
+
+def one_per_day(observations: DataFrame) -> DataFrame:
+    """The observation that counts on each day of a branch: the latest, then the greatest."""
+    best = F.max(F.struct("ts", F.struct(*ADDRESS_ATTRS).alias("attrs"))).alias("best")
+    days = observations.where("day IS NOT NULL").groupBy(*ADDRESS_KEY, "day").agg(best)
+    return days.select(*ADDRESS_KEY, "day", "best.ts", "best.attrs.*")
+
+
+def make_batch_handler(spark: SparkSession, state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        obs = branch_observations(batch)
-        write_batch(obs, obs_root, batch_id)
-        stored = read_batches(spark, obs_root, obs.schema, upto=batch_id).drop("batch_id")
-        touched = spark.read.parquet(f"{obs_root}/batch_id={batch_id}").select(*ADDRESS_KEY).distinct()
-        chosen = stored.alias("o").join(touched.alias("t"), null_safe_match("o", "t", ADDRESS_KEY), "left_semi")
-        write_batch(address_dimension(chosen), ver_root, batch_id)
+        seen = one_per_day(branch_observations(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        days, versions = state_table(spark, state), version_table(spark, state)
+        touched = days.buckets_of(seen)
+        if touched:
+            days.replace(one_per_day(days.read(touched).unionByName(seen)), touched)
+            versions.replace(address_dimension(days.read(touched)), touched)
+        seen.unpersist()
 
     return handle
 
 
 def final_dimension(spark: SparkSession, state: str) -> DataFrame:
-    """The current branch dimension: per branch, the versions of its latest batch."""
-    versions = spark.read.parquet(f"{state}/versions")
-    return latest_per_key(versions, ADDRESS_KEY).select(*ADDRESS_DIM_COLUMNS)
+    """The current branch dimension."""
+    return version_table(spark, state).read().select(*ADDRESS_DIM_COLUMNS)
 
 
 def run_branch_stream(spark: SparkSession, folder: str, state: str, max_files_per_trigger: int = 1) -> None:
