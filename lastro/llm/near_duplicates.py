@@ -237,8 +237,11 @@ def small_nodes(sets: DataFrame, own: DataFrame, folder: str) -> DataFrame:
     compared with all members, which takes time linear in the node.
     """
     spark = sets.sparkSession
-    found, walkers = [], sets.select("doc_id", "level1").join(own, "doc_id").select("doc_id", "component", F.posexplode("level1").alias("tree", "node"))
+    levels = [f"level{level}" for level in range(1, LEVELS + 1)]
+    # Every document carries its whole path through a tree, so that going deeper needs no join.
+    found, walkers = [], sets.select("doc_id", F.explode(F.arrays_zip(*levels)).alias("path")).join(own, "doc_id")
     for level in range(1, LEVELS + 1):
+        walkers = walkers.select("doc_id", "component", "path", F.col(f"path.level{level}").alias("node"))
         nodes = walkers.groupBy("node").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
         walkers.join(nodes.where("low < high").select("node", "members"), "node").write.parquet(f"{folder}/level{level}")
         met = spark.read.parquet(f"{folder}/level{level}")
@@ -250,9 +253,7 @@ def small_nodes(sets: DataFrame, own: DataFrame, folder: str) -> DataFrame:
         # What is still large at the last level is compared as well, so that no link is lost.
         small = met.where(F.col("outside") <= SMALL_NODE) if level < LEVELS else met
         found.append(small.select("node", "doc_id", "component", "main"))
-        if level < LEVELS:
-            deeper = sets.select("doc_id", F.posexplode(f"level{level + 1}").alias("tree", "node"))
-            walkers = met.where(F.col("outside") > SMALL_NODE).select("doc_id", "component", "tree").join(deeper, ["doc_id", "tree"])
+        walkers = met.where(F.col("outside") > SMALL_NODE)
     return reduce(DataFrame.unionAll, found)
 
 
@@ -311,7 +312,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     filled = described.where("n > 0 and doc_id is not null")
     filled.groupBy("set1", "set2", "n").agg(F.min("doc_id").alias("same_as")).write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
-    join_ids(filled, classes.select(F.col("same_as").alias("doc_id")), "left_semi").drop("set1", "set2").write.parquet(f"{folder}/sets")
+    firsts = join_ids(filled, classes.select(F.col("same_as").alias("doc_id")), "left_semi")
+    firsts.dropDuplicates(["doc_id", "n", "set1", "set2"]).drop("set1", "set2").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     joined = components(confirmed(partners(sets), docs, size, f"{folder}/partners")).withColumnRenamed("id", "doc_id")
