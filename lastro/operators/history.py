@@ -174,6 +174,25 @@ def versions_as_of(dim: DataFrame, day, start_col: str = "registration_date",
     return dim.where((F.col(start_col) <= d) & (F.col(end_col).isNull() | (F.col(end_col) >= d)))
 
 
+def carry_versions(facts: DataFrame, key_col: str, day_col: str, versions: dict[str, DataFrame]) -> DataFrame:
+    """``facts`` with one column per entry of ``versions``: the value valid on the fact's day, or NULL.
+
+    Each version frame has (key, start, end, value), with intervals of one key that don't overlap.
+    Facts and versions are sorted together by key and day, and the last version seen is carried
+    forward, so a fact meets one version of each kind instead of its key's whole history.
+    """
+    columns = facts.columns
+    rows = facts.select(F.col(key_col).alias("_key"), F.col(day_col).alias("_day"), F.struct(*columns).alias("_fact"))
+    for name, frame in versions.items():
+        own = frame.where("key IS NOT NULL").select(F.col("key").alias("_key"), F.col("start").alias("_day"), F.struct("end", "value").alias(name))
+        rows = rows.unionByName(own, allowMissingColumns=True)
+    # A version that starts on the fact's day is valid on it: versions sort first.
+    so_far = Window.partitionBy("_key").orderBy("_day", F.col("_fact").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = rows.select("_day", "_fact", *(F.last(name, ignorenulls=True).over(so_far).alias(name) for name in versions)).where("_fact IS NOT NULL")
+    valid = {name: F.when(F.coalesce(F.col(f"{name}.end") >= F.col("_day"), F.col(name).isNotNull()), F.col(f"{name}.value")) for name in versions}
+    return carried.select("_fact.*", *(value.alias(name) for name, value in valid.items()))
+
+
 def insert_if_absent(batch: DataFrame, stored: DataFrame, state_cols: Sequence[str],
                      date_col: str, nulls_equal: bool = True) -> DataFrame:
     """Record states of ``batch`` not present in ``stored``, each once with its earliest date.

@@ -1,9 +1,8 @@
 """Star schema: revenue-and-profit fact, key checks, warehouse tables and load marks.
 
 The fact ties each cleaned statement row to the address, company and
-conglomerate versions valid on its quarter.  The temporal lookups are equi-joins
-on the institution root with a date-range filter: each root has a bounded number
-of versions, so the join never fans out beyond one root's history.
+conglomerate versions valid on its quarter.  The temporal lookups are one sweep: statements and
+versions are sorted together by institution and day, and the last version is carried forward.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import types as T
 
 from lastro.functions.ids import cnpj_root
 from lastro.functions.keys import surrogate_id
-from lastro.operators.history import load_marks, mark_row, merge_versions, open_versions, read_load_mark
+from lastro.operators.history import carry_versions, load_marks, mark_row, merge_versions, open_versions, read_load_mark
 from lastro.plans import address as addr
 from lastro.plans import company as comp
 from lastro.plans import statements as stm
@@ -37,10 +36,6 @@ HEAD_OFFICE_MARK = (ADDRESS_TABLE, "sede")
 COMPANY_MARK = (COMPANY_TABLE, "registro")
 
 
-def _in_interval(day: F.Column, start: F.Column, end: F.Column) -> F.Column:
-    return (start <= day) & (day <= F.coalesce(end, day))
-
-
 def revenue_fact(statement_rows: DataFrame, address_dim: DataFrame, company_dim: DataFrame,
                  conglomerate_dim: DataFrame) -> DataFrame:
     """Fact rows: one per cleaned statement row, with the ten measures and foreign keys.
@@ -58,21 +53,13 @@ def revenue_fact(statement_rows: DataFrame, address_dim: DataFrame, company_dim:
         "date",
         *[stm.measure(code).alias(name) for name, code in FACT_MEASURES],
     )
-    addresses = addr.with_address_ids(address_dim).select(
-        F.col("cnpj").alias("a_cnpj"), F.col("registration_date").alias("a_start"),
-        F.col("date_end").alias("a_end"), F.col("id").alias("address_id"),
-        F.col("address_type"),
-    ).where(F.col("address_type") == addr.HEAD_OFFICE).drop("address_type")
-    companies = comp.with_company_ids(company_dim).select(
-        F.substring("cnpj", 1, 8).alias("c_root"), F.col("registration_date").alias("c_start"),
-        F.col("date_end").alias("c_end"), F.col("id").alias("company_id"),
-    )
+    valid = [F.col("registration_date").alias("start"), F.col("date_end").alias("end"), F.col("id").alias("value")]
+    versions = {
+        "address_id": addr.with_address_ids(address_dim).where(F.col("address_type") == addr.HEAD_OFFICE).select(F.col("cnpj").alias("key"), *valid),
+        "company_id": comp.with_company_ids(company_dim).select(F.substring("cnpj", 1, 8).alias("key"), *valid),
+    }
     congl = conglomerate_dim.select(F.col("institution_cnpj").alias("g_root"), F.col("id").alias("conglomerate_id"))
-    out = facts.join(
-        addresses, (F.col("cnpj") == F.col("a_cnpj")) & _in_interval(F.col("date"), F.col("a_start"), F.col("a_end")), "left"
-    ).join(
-        companies, (F.col("cnpj") == F.col("c_root")) & _in_interval(F.col("date"), F.col("c_start"), F.col("c_end")), "left"
-    ).join(congl, F.col("cnpj") == F.col("g_root"), "left")
+    out = carry_versions(facts, "cnpj", "date", versions).join(congl, F.col("cnpj") == F.col("g_root"), "left")
     cols = [c for c, _ in WAREHOUSE_TABLES[FACT_TABLE]]
     return out.select(*cols)
 

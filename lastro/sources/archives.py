@@ -13,6 +13,8 @@ import sys
 import tarfile
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -30,47 +32,53 @@ _ZIP_MAGIC = b"PK"
 _GZIP_MAGIC = b"\x1f\x8b"
 
 
-def archive_members(content: bytes) -> Iterator[tuple[str, bytes]]:
-    """(name, bytes) of each regular member file, in archive order."""
+def archive_members(content: bytes) -> Iterator[tuple[str, BinaryIO]]:
+    """(name, stream) of each regular member file, in archive order.
+
+    A stream is decompressed as it is read, and must be read before the next member.
+    """
     if content[:2] == _ZIP_MAGIC:
         with zipfile.ZipFile(io.BytesIO(content)) as zf:
             for info in zf.infolist():
                 if not info.is_dir():
-                    yield info.filename, zf.read(info)
+                    with zf.open(info) as stream:
+                        yield info.filename, stream
     elif content[:2] == _GZIP_MAGIC:
-        with tarfile.open(fileobj=io.BytesIO(content), mode="r:gz") as tf:
-            for member in tf.getmembers():
+        with tarfile.open(fileobj=io.BytesIO(content), mode="r|gz") as tf:
+            for member in tf:
                 if member.isfile():
-                    handle = tf.extractfile(member)
-                    yield member.name, handle.read() if handle else b""
+                    yield member.name, tf.extractfile(member)
     else:
         raise ValueError("unknown archive format")
 
 
-def text_lines(data: bytes) -> list[str]:
+def text_lines(stream: BinaryIO) -> Iterator[str]:
     """UTF-8 lines without their LF or CRLF terminator; a final terminator adds no line."""
-    text = data.decode("utf-8")
-    if not text:
-        return []
-    parts = text.split("\n")
-    if parts[-1] == "":
-        parts.pop()
-    return [p[:-1] if p.endswith("\r") else p for p in parts]
+    rest = b""
+    while part := stream.read(READ_BYTES):
+        *lines, rest = (rest + part).split(b"\n")
+        for line in lines:
+            yield line.removesuffix(b"\r").decode()
+    if rest:
+        yield rest.removesuffix(b"\r").decode()
 
 
+READ_BYTES = 1 << 20
 LINES_PER_FRAME = 10_000
 
 
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """No more than ``LINES_PER_FRAME`` lines of a member are held at once, however large it is."""
     for batch in batches:
         for path, content in zip(batch["archive_path"], batch["content"]):
-            for name, data in archive_members(bytes(content)):
-                lines = text_lines(data)
-                for start in range(0, len(lines), LINES_PER_FRAME):
-                    part = lines[start:start + LINES_PER_FRAME]
-                    numbers = range(start + 1, start + 1 + len(part))
-                    frame = pd.DataFrame({"archive_path": path, "member": name, "line_no": numbers, "line": part, "first_line": lines[0]})
+            for name, stream in archive_members(bytes(content)):
+                lines, done, first = text_lines(stream), 0, None
+                while part := list(islice(lines, LINES_PER_FRAME)):
+                    first = part[0] if first is None else first
+                    numbers = range(done + 1, done + 1 + len(part))
+                    frame = pd.DataFrame({"archive_path": path, "member": name, "line_no": numbers, "line": part, "first_line": first})
                     yield frame.astype({"line_no": "int32"})
+                    done += len(part)
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:

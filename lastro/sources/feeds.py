@@ -93,7 +93,7 @@ FEED_BY_TABLE = {f.table: f for f in FEEDS.values()}
 
 # A body is valid when it is a JSON object whose ``value`` member is an array.
 _ENVELOPE = "value array<string>"
-JSON_OPTIONS = {"allowSingleQuotes": "false"}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def record_schema(feed: Feed) -> T.StructType:
@@ -103,17 +103,17 @@ def record_schema(feed: Feed) -> T.StructType:
 def _records_of(body: Column, fields: list[str]) -> Column:
     schema = T.StructType([T.StructField(
         "value", T.ArrayType(T.StructType([T.StructField(n, T.StringType(), True) for n in fields])), True)])
-    return F.when(ends_with_object(body), F.from_json(body, schema, JSON_OPTIONS)["value"])
+    return F.when(is_one_value(body), F.from_json(body, schema, JSON_OPTIONS)["value"])
 
 
-def ends_with_object(body: Column) -> Column:
-    """The parser ignores text after the first value; a payload must end with its closing brace."""
-    return body.rlike(r"\}\s*\z")
+def is_one_value(body: Column) -> Column:
+    """Whether the whole body is a single JSON value; the record parser alone ignores text after the first one."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
 
 
 def envelope(body: Column) -> Column:
     """The payload's records as raw JSON texts; NULL when the body is not a valid envelope."""
-    return F.when(ends_with_object(body), F.from_json(body, _ENVELOPE, JSON_OPTIONS)["value"])
+    return F.when(is_one_value(body), F.from_json(body, _ENVELOPE, JSON_OPTIONS)["value"])
 
 
 def is_valid(body: Column) -> Column:

@@ -1,18 +1,16 @@
 """Plain text files on shared storage: numbered lines, headed CSV/TSV and fixed width.
 
-Line numbers come from reading each file whole (one file per task) and splitting
-it in that task, so no global window or driver pass is needed; each file must fit
-in executor memory, which holds for report and toll files.  The returned frames
-have the same shape as expanded archive members, so the same parsers apply.
+Files are read in splits, so one file may be larger than any worker's memory.  Lines are
+numbered within their split, and a running sum of the lines in earlier splits gives the
+number in the file.  The returned frames have the same shape as expanded archive members, so
+the same parsers apply.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lastro.sources.reports import split_lines
-
 
 def read_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """(archive_path, member, line_no, line, first_line) for every line of every matching file.
@@ -21,17 +19,21 @@ def read_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataF
     CRLF or CR and a final terminator adds no empty line.
     """
     options = {"pathGlobFilter": glob} if glob else {}
-    files = spark.read.text(path, wholetext=True, **options).select(
-        F.col("_metadata.file_path").alias("_path"), F.col("value"))
-    split = files.select("_path", split_lines(F.col("value")).alias("_lines"))
-    staged = split.select(
-        F.regexp_extract("_path", r"^(.*)/[^/]*$", 1).alias("archive_path"),
-        F.regexp_extract("_path", r"([^/]*)$", 1).alias("member"),
-        F.get(F.col("_lines"), 0).alias("first_line"),
-        F.posexplode("_lines").alias("_pos", "line"),
+    lines = spark.read.text(path, **options).select(
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line"),
+    )
+    in_file = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("_path", "_split").agg(F.count("*").alias("_n"), F.min_by("line", "_at").alias("_first"))
+    whole = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    splits = splits.select(
+        "_path", "_split", F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_before"), F.first("_first").over(whole).alias("first_line"))
+    number = F.row_number().over(Window.partitionBy("_path", "_split").orderBy("_at"))
+    numbered = lines.withColumn("_number", number).join(splits, ["_path", "_split"])
+    return numbered.select(
+        F.regexp_extract("_path", r"^(.*)/[^/]*$", 1).alias("archive_path"), F.regexp_extract("_path", r"([^/]*)$", 1).alias("member"),
+        (F.col("_before") + F.col("_number")).alias("line_no"), "line", "first_line",
     )
-    return staged.select("archive_path", "member", (F.col("_pos") + 1).cast("int").alias("line_no"), "line",
-                         "first_line")
 
 
 def read_headed_csv(spark: SparkSession, path: str, columns: list[str], sep: str = ",") -> DataFrame:

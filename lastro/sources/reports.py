@@ -9,12 +9,13 @@ it; nothing passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lastro.functions.numbers import parse_decimal
 from lastro.schemas import MEASURE_TYPE, STATEMENT_COLUMNS, STATEMENT_DESCRIPTIVE, STATEMENT_MEASURES
+from lastro.sources.files import read_lines
 
 # The footer legend: reading stops at the first line that starts with it.
 FOOTER_MARKER = "TCB - Tipo de Consolidado Bancário"
@@ -115,3 +116,15 @@ def load_statements(files: DataFrame, limit: int | None = None) -> DataFrame:
     """Typed statement rows from every matching report file, one per data line
     (the first ``limit`` data lines of each file when given)."""
     return parse_statement_lines(data_lines(matching_reports(files), limit))
+
+
+def load_report_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Typed statement rows from the report files in a folder, as ``load_statements`` gives them.
+
+    Files are read in splits, so a report of any size is loaded by many tasks.  ``line_no`` is a bigint here.
+    """
+    lines = read_lines(spark, path).withColumn("period", report_period(F.col("member"))).where(F.col("period").isNotNull())
+    footers = lines.where(F.col("line").startswith(FOOTER_MARKER)).groupBy("archive_path", "member").agg(F.min("line_no").alias("_footer"))
+    kept = lines.join(footers, ["archive_path", "member"], "left").where((F.col("line_no") > HEADER_LINES) & (F.col("_footer").isNull() | (F.col("line_no") < F.col("_footer"))))
+    rows = kept.select(F.concat_ws("/", "archive_path", "member").alias("file_path"), "period", "line_no", _strip(F.col("line")).alias("line"))
+    return parse_statement_lines(rows.where("line != ''"))
