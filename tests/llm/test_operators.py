@@ -194,6 +194,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert numbers.select(pseudonyms.permute_digits(F.col("d"), "key", "x").alias("p")).distinct().count() == 1000
 
 
+def test_phone_numbers_are_linked_whatever_their_spacing(spark):
+    # Numbers made up for the test.
+    texts = ["+49 30 1234567", "+49301234567", "+1 (988) 555-2485", "+19885552485", "a@" + "b." * 100_000 + "c"]
+    rows = by_id(pseudonyms.pseudonymise(table(spark, texts), "key"))
+    digits = ["".join(filter(str.isdigit, rows[i]["text"])) for i in range(4)]
+    assert digits[0] == digits[1] != "49301234567" and digits[0].startswith("49")
+    assert digits[2] == digits[3] != "19885552485" and digits[2].startswith("1")
+    assert rows[4]["text"] != texts[4]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     assert {(r["id"], r["component"]) for r in components.components(edges).collect()} == {(i, 0) for i in range(1, 61)} | {(101, 100)}
