@@ -336,16 +336,18 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
 def one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, and all columns.
 
-    Of rows that repeat a ``doc_id`` one stays; rows without one all stay.
+    Of rows that repeat a ``doc_id`` with the same text one stays; with different texts, each
+    stays while any of them is not a copy of another document.  Rows without an id all stay.
     """
     spark = docs.sparkSession
     folder = fresh_folder(spark, "one-of-each")
-    near_duplicates(docs, size).where("not kept").select("doc_id").distinct().write.parquet(f"{folder}/copies")
+    judged = near_duplicates(docs, size).where("doc_id is not null").groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    judged.where("not kept").select("doc_id").write.parquet(f"{folder}/copies")
     docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id").write.parquet(f"{folder}/repeated")
     copies, repeated = (spark.read.parquet(f"{folder}/{name}") for name in ("copies", "repeated"))
     first = join_ids(docs, copies, "left_anti")
     once = join_ids(first, repeated, "left_anti").select(docs.columns)
-    return once.unionAll(join_ids(first, repeated, "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    return once.unionAll(join_ids(first, repeated, "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str, size: int = 4) -> DataFrame:
