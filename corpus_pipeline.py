@@ -2,6 +2,10 @@
 
 Every stage works on all that the one before it kept.  ``run`` writes each result to the
 shared folder and reads it back, so a lost executor never repeats an earlier stage.
+
+Defined results: null, empty and very short texts go with the quality rules; of rows repeated
+in full one stays; rows without a ``doc_id`` are judged like others but are never taken for copies; a null source
+is a source of its own; an empty table gives no rows; other columns are kept as they are.
 """
 
 from __future__ import annotations
@@ -31,7 +35,10 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask secrets in the texts; every document stays."""
-    return secret_scan.mask_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    masked = secret_scan.mask_secrets(docs)
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return masked.select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
