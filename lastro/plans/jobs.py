@@ -8,8 +8,8 @@ the merge is idempotent.  A path that is being read is never overwritten.
 
 Layout of a warehouse folder ``root``:
 
-* ``root/buckets/dim_endereco``: the address dimension in buckets of the institution, of which a
-  daily load reads and writes only those in its batch;
+* ``root/buckets/<table>``: the address and company dimensions in buckets of the institution, of
+  which a daily load reads and writes only those in its batch;
 * ``root/versions/<table>/<stamp>``: versions of the other rebuilt tables; ``current_version`` reads both kinds;
 * ``root/_versions``: (table_name, path, written_at) for every finished version;
 * ``root/dw_load_control``: the load log;
@@ -36,7 +36,7 @@ from lastro.plans import ingest
 from lastro.plans import statements as stm
 from lastro.plans import toll
 from lastro.plans import warehouse as wh
-from lastro.schemas import ADDRESS_DIM_COLUMNS, ADDRESS_KEY, LOAD_LOG_TABLE, RAW_COLUMNS, WAREHOUSE_TABLES, raw_schema
+from lastro.schemas import ADDRESS_DIM_COLUMNS, ADDRESS_KEY, COMPANY_DIM_COLUMNS, LOAD_LOG_TABLE, RAW_COLUMNS, WAREHOUSE_TABLES, raw_schema
 from lastro.session import checkpoint_root, fresh_folder
 from lastro.sources import reports as R
 from lastro.sources.tables import read_table
@@ -107,9 +107,13 @@ def write_version(spark: SparkSession, df: DataFrame, root: str, table: str) ->
     return path
 
 
+def dimension_table(spark: SparkSession, root: str, table: str) -> BucketTable:
+    """A stored dimension; all versions of an institution share a bucket."""
+    return BucketTable(spark, _path(root, f"buckets/{table}"), wh.declared_schema(table), ["cnpj"])
+
+
 def address_table(spark: SparkSession, root: str) -> BucketTable:
-    """The stored address dimension; all addresses of an institution share a bucket."""
-    return BucketTable(spark, _path(root, f"buckets/{wh.ADDRESS_TABLE}"), wh.declared_schema(wh.ADDRESS_TABLE), ["cnpj"])
+    return dimension_table(spark, root, wh.ADDRESS_TABLE)
 
 
 def stored_addresses(dim: DataFrame) -> DataFrame:
@@ -119,9 +123,9 @@ def stored_addresses(dim: DataFrame) -> DataFrame:
 
 def current_version(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """The latest recorded version of ``table``, or None before its first load."""
-    if table == wh.ADDRESS_TABLE:
-        addresses = address_table(spark, root)
-        return addresses.read() if addresses.is_stored else None
+    if table in (wh.ADDRESS_TABLE, wh.COMPANY_TABLE):
+        stored = dimension_table(spark, root, table)
+        return stored.read() if stored.is_stored else None
     log_path = _path(root, VERSION_LOG)
     if not _exists(spark, log_path):
         return None
@@ -180,9 +184,21 @@ def apply_late_addresses(spark: SparkSession, folder: str, root: str) -> DataFra
 
 
 def load_company_dimension(spark: SparkSession, folder: str, root: str) -> None:
-    """Rebuild the company dimension, then log (latest day, 'dim_empresa', 'registro')."""
-    obs = comp.company_observations(comp.registry(spark, folder))
-    write_version(spark, comp.with_company_ids(comp.company_dimension(obs)), root, wh.COMPANY_TABLE)
+    """First load or daily incremental load of the company dimension, then its load mark.
+
+    Only the buckets of the batch's companies are read and written; an empty batch writes and logs nothing.
+    """
+    table = dimension_table(spark, root, wh.COMPANY_TABLE)
+    mark = read_load_mark(load_log(spark, root), *wh.COMPANY_MARK) if table.is_stored else None
+    batch = wh.registry_batch(comp.registry(spark, folder), mark)
+    obs = comp.company_observations(batch)
+    touched = table.buckets_of(obs)
+    if not touched:
+        return
+    prior = table.read(touched).select(*COMPANY_DIM_COLUMNS)
+    dim = wh.company_changes(prior, batch)[0] if table.is_stored else comp.company_dimension(obs)
+    new = conform_schema(comp.with_company_ids(dim), wh.declared_schema(wh.COMPANY_TABLE))
+    table.replace(new, touched if table.is_stored else None)
     append_mark(mark_row(obs, "day", *wh.COMPANY_MARK), root)
 
 

@@ -6,7 +6,7 @@ read with ``parse_decimal`` and grouped by institution root and quarter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastro.functions.dates import parse_period
@@ -14,8 +14,9 @@ from lastro.functions.ids import check_digits_sql, cnpj_complete, padded_root
 from lastro.functions.keys import surrogate_id
 from lastro.functions.numbers import parse_decimal
 from lastro.functions.text import blank_to_null, is_blank
-from lastro.operators.history import top_k_per_group
+from lastro.operators.history import build_versions, top_k_per_group
 from lastro.schemas import FACT_MEASURES, MEASURE_BY_CODE, MEASURE_TYPE, STATEMENT_COLUMNS, STATEMENT_TABLE
+from lastro.sources.reports import load_statements
 from lastro.sources.tables import read_table
 
 
@@ -189,6 +190,48 @@ def dim_conglomerate(spark: SparkSession, folder: str) -> DataFrame:
     return conglomerate_dimension(statements(spark, folder))
 
 
+def membership_history(rows: DataFrame) -> DataFrame:
+    """Which conglomerate each institution belonged to, and when, from loaded statement rows.
+
+    A membership is the pair of prudential and financial codes; an institution without codes
+    stands alone, which is a membership too.
+    """
+    codes = {"prudential_code": "codigo_conglomerado_prudencial", "financial_code": "codigo_conglomerado_financeiro"}
+    seen = rows.select(padded_root(F.col("codigo")).alias("institution_cnpj"), "period", *(blank_to_null(F.trim(column)).alias(name) for name, column in codes.items()))
+    history = build_versions(seen.where("institution_cnpj IS NOT NULL"), ["institution_cnpj"], "period", list(codes))
+    return history.select("institution_cnpj", *codes, "registration_date", "date_end")
+
+
+def conglomerate_membership_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which conglomerate did each institution belong to, and from when to when?"""
+    return membership_history(load_statements(read_table(spark, folder, "report_files")))
+
+
+def concentration(rows: DataFrame) -> DataFrame:
+    """Shares of the competitors in each kind of revenue and quarter; a conglomerate is one competitor."""
+    group = blank_to_null(F.trim("codigo_conglomerado_prudencial"))
+    competitor = F.struct(group.isNull().alias("alone"), F.coalesce(group, "root").alias("code"))
+    kinds = [(name, code) for name, code in FACT_MEASURES if name != "net_income"]
+    amounts = F.explode(F.array(*(F.struct(F.lit(name).alias("measure"), measure(code).alias("amount")) for name, code in kinds)))
+    each = (
+        clean_statements(rows).select("date", competitor.alias("competitor"), amounts.alias("a")).select("date", "competitor", "a.*")
+        .groupBy("date", "measure", "competitor").agg(F.sum("amount").alias("amount")).where("amount > 0")
+    )
+    # Sums by competitor are few: one row for each in a quarter.
+    ranked = each.withColumn("place", F.row_number().over(Window.partitionBy("date", "measure").orderBy(F.desc("amount"))))
+    size, total = F.col("amount").cast("double"), F.sum("amount")
+    return ranked.groupBy("date", "measure").agg(
+        F.count("*").alias("n_competitors"), total.cast("decimal(38,2)").alias("total"),
+        (F.sum(F.when(F.col("place") <= 5, size)) / total.cast("double")).alias("top5_share"),
+        (F.sum(size * size) / F.pow(total.cast("double"), F.lit(2.0))).alias("hhi"),
+    )
+
+
+def market_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How concentrated is each kind of revenue in each quarter?"""
+    return concentration(statements(spark, folder))
+
+
 # Reference SQL (DuckDB, tables as views by name).
 def _sql_measure(column: str) -> str:
     return (f"CASE WHEN regexp_full_match({column}, '-?([0-9]{{1,3}}(\\.[0-9]{{3}})*|[0-9]+)(,[0-9]{{1,2}})?') "

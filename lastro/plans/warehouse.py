@@ -20,7 +20,7 @@ from lastro.plans import address as addr
 from lastro.plans import company as comp
 from lastro.plans import statements as stm
 from lastro.schemas import (
-    ADDRESS_ATTRS, ADDRESS_DIM_COLUMNS, ADDRESS_KEY, BRANCH_TABLE, FACT_MEASURES, LOAD_LOG_TABLE, STATEMENT_COLUMNS,
+    ADDRESS_ATTRS, ADDRESS_DIM_COLUMNS, ADDRESS_KEY, BRANCH_TABLE, COMPANY_ATTRS, COMPANY_DIM_COLUMNS, FACT_MEASURES, LOAD_LOG_TABLE, STATEMENT_COLUMNS,
     WAREHOUSE_TABLES,
 )
 from lastro.session import fresh_folder
@@ -224,6 +224,33 @@ def institution_directory(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def registry_batch(rows: DataFrame, mark, before: bool = False) -> DataFrame:
+    """Registry rows dated on or after the mark day (all without a mark), or those ``before`` it.
+
+    Days are ``yyyy-MM-dd`` texts, so the bare column is compared and the filter reaches the scan.
+    """
+    if mark is None:
+        return rows.where("false") if before else rows
+    return rows.where(F.col("data") < str(mark) if before else F.col("data") >= str(mark))
+
+
+def company_changes(prior_dim: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge registry rows into a stored company dimension; returns ``(new dimension, changes)``."""
+    dim, changes = merge_versions(prior_dim, comp.company_observations(batch), ["cnpj"], "day", COMPANY_ATTRS)
+    return dim.select(*COMPANY_DIM_COLUMNS), changes.select(*COMPANY_DIM_COLUMNS, "change")
+
+
+def dim_company_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Company versions inserted or closed by the daily load since the last mark.
+
+    The build over earlier rows stands in for the stored dimension.
+    """
+    mark = read_load_mark(read_table(spark, folder, LOAD_LOG_TABLE), *COMPANY_MARK)
+    rows = comp.registry(spark, folder)
+    prior = comp.company_dimension(comp.company_observations(registry_batch(rows, mark, before=True)))
+    return company_changes(prior, registry_batch(rows, mark))[1]
+
+
 # Reference SQL (DuckDB, tables as views by name) for the load-log queries.
 LOAD_MARK_SQL = """
 SELECT table_name, data_type, max(load_date) AS last_load_date
