@@ -135,6 +135,7 @@ def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.createDataFrame(list(rows), schema)
 
 
-def insert_columns(df: DataFrame, columns: Sequence[str], table_path: str) -> None:
-    """Append ``df`` to a Parquet table through an explicit column list."""
-    df.select(*columns).write.mode("append").parquet(table_path)
+def insert_by_name(df: DataFrame, table: str, overwrite: bool = False) -> None:
+    """Insert ``df`` into a catalog table, column by column name, whatever their order in either."""
+    how = "OVERWRITE" if overwrite else "INTO"
+    df.sparkSession.sql(f"INSERT {how} TABLE {table} BY NAME SELECT * FROM {{rows}}", rows=df)

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from lastro.functions.dates import parse_iso_day, parse_iso_or_br_day
 from lastro.operators.buckets import BucketTable, StateIndex
 from lastro.operators.history import mark_row, null_safe_match, read_load_mark, version_changes
-from lastro.operators.relational import conform_schema
+from lastro.operators.relational import conform_schema, insert_by_name
 from lastro.plans import address as addr
 from lastro.plans import company as comp
 from lastro.plans import ingest
@@ -307,3 +307,21 @@ def load_address_with_branches(spark: SparkSession, folder: str, root: str) -> s
     """Write the combined head-office and branch address dimension as a new version."""
     dim = addr.with_address_ids(addr.dim_address_with_branches(spark, folder))
     return write_version(spark, dim, root, "dim_endereco_completo")
+
+
+def publish_dimensions(spark: SparkSession, root: str, database: str) -> list[str]:
+    """Fill the catalog's dimension tables with what the warehouse holds now; returns those filled.
+
+    Tables are created in their declared layout if absent, so SQL users see the same names and
+    types from one load to the next.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    filled = []
+    for table in (wh.ADDRESS_TABLE, wh.COMPANY_TABLE, wh.CONGLOMERATE_TABLE):
+        current = current_version(spark, root, table)
+        if current is not None:
+            columns = ", ".join(f"{name} {kind}" for name, kind in WAREHOUSE_TABLES[table])
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({columns}) USING parquet")
+            insert_by_name(current, f"{database}.{table}", overwrite=True)
+            filled.append(table)
+    return filled

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from lastro.operators.relational import insert_by_name
 from lastro.plans import address, ingest, jobs
 from lastro.schemas import ADDRESS_DIM_COLUMNS
 from lastro.sources.tables import read_table
@@ -107,3 +108,15 @@ def test_company_star_and_extract_writes(spark, sf001, scratch_dir):
     path = jobs.load_address_with_branches(spark, sf001, root)
     assert spark.read.parquet(path).count() == address.dim_address_with_branches(spark, sf001).count()
     assert warehouse.key_integrity(spark, sf001).where(F.col("problem") == "orphan").count() == 0
+
+
+def test_published_dimensions_equal_the_stored_ones(spark, sf0001, scratch_dir):
+    jobs.load_head_office_addresses(spark, sf0001, scratch_dir)
+    for _ in range(2):
+        assert jobs.publish_dimensions(spark, scratch_dir, "published") == ["dim_endereco"]
+    stored = jobs.current_version(spark, scratch_dir, "dim_endereco")
+    assert _rows(spark.table("published.dim_endereco"), stored.columns) == _rows(stored)
+    # Columns in another order land under their own names.
+    extra = stored.limit(3).select(*reversed(stored.columns))
+    insert_by_name(extra, "published.dim_endereco")
+    assert _rows(spark.table("published.dim_endereco"), stored.columns) == _rows(stored.unionByName(extra))
