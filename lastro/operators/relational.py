@@ -97,6 +97,22 @@ def dedup_by_date(df: DataFrame, date_col: str, keep: str = "earliest") -> DataF
     return df.groupBy(*others).agg(agg.alias(date_col)).select(*df.columns)
 
 
+def shared_tuples(left: DataFrame, right: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key, the rows of either frame and their distinct ``values`` tuples (NULLs equal).
+
+    Adds ``left_rows``, ``right_rows``, ``left_tuples``, ``right_tuples`` and ``shared``, the tuples that both
+    hold.  Equal rows are counted before they are shuffled, so a heavily repeated one costs no more than another.
+    """
+    cols = [*key, *values]
+    both = left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r")))
+    tuples = both.groupBy(*cols).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    return tuples.groupBy(*key).agg(
+        F.sum("_l").alias("left_rows"), F.sum("_r").alias("right_rows"),
+        F.count_if(F.col("_l") > 0).alias("left_tuples"), F.count_if(F.col("_r") > 0).alias("right_tuples"),
+        F.count_if((F.col("_l") > 0) & (F.col("_r") > 0)).alias("shared"),
+    )
+
+
 def join_update(target: DataFrame, source: DataFrame, keys: Sequence[str], column: str,
                 value: str) -> DataFrame:
     """Set ``column`` from ``source.value`` on target rows whose keys match; others keep theirs.

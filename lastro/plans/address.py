@@ -34,11 +34,12 @@ _ADDRESS_INPUT = ["cnpj", "data", "endereco", "complemento", "bairro", "cep", "m
 
 def head_office_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The four head-office tables stacked by name, tagged with their table in ``source``."""
-    frames = [
-        read_table(spark, folder, t).select(F.lit(t).alias("source"), *_ADDRESS_INPUT)
-        for t in HEAD_OFFICE_TABLES
-    ]
-    return reduce(DataFrame.unionByName, frames)
+    return stack_head_offices({t: read_table(spark, folder, t) for t in HEAD_OFFICE_TABLES})
+
+
+def stack_head_offices(tables: dict[str, DataFrame]) -> DataFrame:
+    """Head-office tables, given by name, as one frame of the columns that addresses need."""
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(t).alias("source"), *_ADDRESS_INPUT) for t, rows in tables.items()])
 
 
 def parse_address(df: DataFrame, line: str = "endereco", complement: str = "complemento") -> DataFrame:

@@ -107,11 +107,6 @@ def registry_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return backfill_states(payloads(spark, folder))
 
 
-def bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Every fetched payload exactly as stored, ready to land by feed and snapshot day."""
-    return payloads(spark, folder).select(*PAYLOAD_COLUMNS)
-
-
 def _field_checks(records: F.Column, feed: Feed) -> tuple[F.Column, F.Column]:
     """Counts of records lacking an expected field and of records adding an unknown one."""
     expected = F.array(*[F.lit(f) for f in feed.api_fields])

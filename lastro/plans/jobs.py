@@ -218,6 +218,13 @@ def land_bronze(payloads: DataFrame, bronze: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("feed", "snapshot_date").parquet(bronze))
 
 
+def bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every fetched payload in a fresh bronze folder and return what the folder holds."""
+    bronze, rows = fresh_folder(spark, "bronze"), ingest.payloads(spark, folder).select(*ingest.PAYLOAD_COLUMNS)
+    land_bronze(rows, bronze)
+    return spark.read.schema(rows.schema).parquet(bronze).select(*ingest.PAYLOAD_COLUMNS)
+
+
 def quarantine_invalid_payloads(spark: SparkSession, folder: str, target: str) -> None:
     """Write the payloads whose body is not a valid envelope to ``target``."""
     checks = ingest.payload_validation(spark, folder).where(~F.col("is_valid")).select("payload_id")

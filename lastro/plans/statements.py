@@ -172,7 +172,11 @@ def conglomerate_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def conglomerate_dimension(rows: DataFrame) -> DataFrame:
     """Institution-to-conglomerate rows from each root's latest clean statement."""
-    clean = clean_statements(rows)
+    return conglomerates_of(clean_statements(rows))
+
+
+def conglomerates_of(clean: DataFrame) -> DataFrame:
+    """``conglomerate_dimension`` of statements that are cleaned already."""
     latest = clean.groupBy("root").agg(
         F.max(F.struct("date", F.trim("instituicao").alias("i"), F.trim("conglomerado").alias("c"))).alias("_l")
     )

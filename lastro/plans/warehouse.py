@@ -44,7 +44,12 @@ def revenue_fact(statement_rows: DataFrame, address_dim: DataFrame, company_dim:
     the row's number among those that share the digest, so equal digests still get
     different ids.
     """
-    clean = stm.clean_statements(statement_rows).withColumn("_row", F.to_json(F.struct(*STATEMENT_COLUMNS)))
+    return facts_of(stm.clean_statements(statement_rows), address_dim, company_dim, conglomerate_dim)
+
+
+def facts_of(clean: DataFrame, address_dim: DataFrame, company_dim: DataFrame, conglomerate_dim: DataFrame) -> DataFrame:
+    """``revenue_fact`` of statements that are cleaned already, each with its ``root`` and ``date``."""
+    clean = clean.withColumn("_row", F.to_json(F.struct(*STATEMENT_COLUMNS)))
     clean = clean.withColumn("_digest", F.shiftright(surrogate_id(F.col("_row")), 4))
     number = F.row_number().over(Window.partitionBy("_digest").orderBy("_row"))
     facts = clean.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lastro.plans import address, company, ingest, raw, reports, statements, warehouse
+from lastro.plans import address, audits, company, ingest, jobs, raw, reports, statements, warehouse
 from lastro.streaming import branches as branch_stream
 from lastro.streaming import feeds as feed_stream
 
@@ -53,7 +53,7 @@ CASES = [
     ("institution_directory", warehouse.institution_directory, warehouse.INSTITUTION_DIRECTORY_SQL),
     ("dim_address_with_branches", address.dim_address_with_branches, address.DIM_ADDRESS_WITH_BRANCHES_SQL),
     ("address_surrogate_keys", address.address_surrogate_keys, address.ADDRESS_SURROGATE_KEYS_SQL),
-    ("bronze_landing", ingest.bronze_landing, ingest.BRONZE_LANDING_SQL),
+    ("bronze_landing", jobs.bronze_landing, ingest.BRONZE_LANDING_SQL),
     ("statement_consistency_check", statements.statement_consistency_check, statements.STATEMENT_CONSISTENCY_CHECK_SQL),
     ("dim_address_incremental", warehouse.dim_address_incremental, warehouse.DIM_ADDRESS_INCREMENTAL_SQL),
     ("branch_address_stream", branch_stream.branch_address_stream, address.BRANCH_ADDRESS_STREAM_SQL),
@@ -68,6 +68,8 @@ CASES = [
     ("fact_key_coverage", warehouse.fact_key_coverage, warehouse.FACT_KEY_COVERAGE_SQL),
     ("dim_address_branch_incremental", warehouse.dim_address_branch_incremental,
      warehouse.DIM_ADDRESS_BRANCH_INCREMENTAL_SQL),
+    ("institution_change_log", audits.institution_change_log, audits.INSTITUTION_CHANGE_LOG_SQL),
+    ("feed_schema_drift", audits.feed_schema_drift, audits.FEED_SCHEMA_DRIFT_SQL),
 ]
 
 
