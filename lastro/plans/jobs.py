@@ -8,12 +8,12 @@ the merge is idempotent.  A path that is being read is never overwritten.
 
 Layout of a warehouse folder ``root``:
 
-* ``root/buckets/<table>``: the address and company dimensions in buckets of the institution, of
-  which a daily load reads and writes only those in its batch;
-* ``root/versions/<table>/<stamp>``: versions of the other rebuilt tables; ``current_version`` reads both kinds;
+* ``root/buckets/<table>``: the dimensions in buckets of the institution, statements and the fact in buckets
+  of the quarter; a load reads and writes only those in its batch;
+* ``root/versions/<table>/<stamp>``: versions of other rebuilt tables; ``current_version`` reads both kinds;
 * ``root/_versions``: (table_name, path, written_at) for every finished version;
 * ``root/dw_load_control``: the load log;
-* other tables are plain Parquet folders (the fact partitioned by ``date``).
+* other tables are plain Parquet folders.
 """
 
 from __future__ import annotations
@@ -33,10 +33,9 @@ from lastro.operators.relational import conform_schema, insert_by_name
 from lastro.plans import address as addr
 from lastro.plans import company as comp
 from lastro.plans import ingest
-from lastro.plans import statements as stm
 from lastro.plans import toll
 from lastro.plans import warehouse as wh
-from lastro.schemas import ADDRESS_DIM_COLUMNS, ADDRESS_KEY, COMPANY_DIM_COLUMNS, LOAD_LOG_TABLE, RAW_COLUMNS, WAREHOUSE_TABLES, raw_schema
+from lastro.schemas import ADDRESS_DIM_COLUMNS, ADDRESS_KEY, COMPANY_DIM_COLUMNS, LOAD_LOG_TABLE, RAW_COLUMNS, STATEMENT_COLUMNS, STATEMENT_TABLE, WAREHOUSE_TABLES, raw_schema
 from lastro.session import checkpoint_root, fresh_folder
 from lastro.sources import reports as R
 from lastro.sources.tables import read_table
@@ -44,12 +43,18 @@ from lastro.sources.tables import read_table
 VERSION_LOG = "_versions"
 VERSIONS = "versions"
 
+#: The column by whose hash each bucketed table is laid out.
+BUCKET_KEYS = {wh.ADDRESS_TABLE: "cnpj", wh.COMPANY_TABLE: "cnpj", wh.CONGLOMERATE_TABLE: "institution_cnpj", wh.FACT_TABLE: "date", STATEMENT_TABLE: "period"}
+#: Statement text as it was reported, and the quarter that it is stored under.
+STORED_STATEMENTS = T.StructType([*(T.StructField(c, T.StringType()) for c in STATEMENT_COLUMNS), T.StructField("period", T.DateType())])
+
 
 def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table is stored at ``path``."""
     try:
         spark.read.parquet(path).schema
         return True
@@ -65,7 +70,7 @@ def create_tables(spark: SparkSession, root: str) -> DataFrame:
     rows = []
     for table in WAREHOUSE_TABLES:
         path = _path(root, table)
-        if not _exists(spark, path):
+        if not is_table(spark, path):
             empty = spark.createDataFrame([], wh.declared_schema(table))
             empty.write.mode("errorifexists").parquet(path)
         # The fact's partition column comes last in its files; the declared order is listed.
@@ -85,7 +90,7 @@ def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_log(spark: SparkSession, root: str) -> DataFrame:
     path = _path(root, LOAD_LOG_TABLE)
-    if _exists(spark, path):
+    if is_table(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], wh.declared_schema(LOAD_LOG_TABLE))
 
@@ -107,13 +112,17 @@ def write_version(spark: SparkSession, df: DataFrame, root: str, table: str) ->
     return path
 
 
-def dimension_table(spark: SparkSession, root: str, table: str) -> BucketTable:
-    """A stored dimension; all versions of an institution share a bucket."""
-    return BucketTable(spark, _path(root, f"buckets/{table}"), wh.declared_schema(table), ["cnpj"])
+def warehouse_table(spark: SparkSession, root: str, table: str) -> BucketTable:
+    """A table of the star schema, or its statements, in the declared layout; it need not be stored yet.
+
+    All versions of an institution share a bucket, and so do all rows of a quarter.
+    """
+    schema = STORED_STATEMENTS if table == STATEMENT_TABLE else wh.declared_schema(table)
+    return BucketTable(spark, _path(root, f"buckets/{table}"), schema, [BUCKET_KEYS[table]])
 
 
 def address_table(spark: SparkSession, root: str) -> BucketTable:
-    return dimension_table(spark, root, wh.ADDRESS_TABLE)
+    return warehouse_table(spark, root, wh.ADDRESS_TABLE)
 
 
 def stored_addresses(dim: DataFrame) -> DataFrame:
@@ -123,11 +132,11 @@ def stored_addresses(dim: DataFrame) -> DataFrame:
 
 def current_version(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """The latest recorded version of ``table``, or None before its first load."""
-    if table in (wh.ADDRESS_TABLE, wh.COMPANY_TABLE):
-        stored = dimension_table(spark, root, table)
+    if table in BUCKET_KEYS:
+        stored = warehouse_table(spark, root, table)
         return stored.read() if stored.is_stored else None
     log_path = _path(root, VERSION_LOG)
-    if not _exists(spark, log_path):
+    if not is_table(spark, log_path):
         return None
     row = (spark.read.parquet(log_path).where(F.col("table_name") == table)
            .orderBy(F.col("written_at").desc(), F.col("path").desc()).select("path").first())
@@ -188,7 +197,7 @@ def load_company_dimension(spark: SparkSession, folder: str, root: str) -> None:
 
     Only the buckets of the batch's companies are read and written; an empty batch writes and logs nothing.
     """
-    table = dimension_table(spark, root, wh.COMPANY_TABLE)
+    table = warehouse_table(spark, root, wh.COMPANY_TABLE)
     mark = read_load_mark(load_log(spark, root), *wh.COMPANY_MARK) if table.is_stored else None
     batch = wh.registry_batch(comp.registry(spark, folder), mark)
     obs = comp.company_observations(batch)
@@ -202,15 +211,6 @@ def load_company_dimension(spark: SparkSession, folder: str, root: str) -> None:
     append_mark(mark_row(obs, "day", *wh.COMPANY_MARK), root)
 
 
-def load_star(spark: SparkSession, folder: str, root: str) -> None:
-    """Write the conglomerate dimension and the fact (partitioned by quarter)."""
-    congl = stm.dim_conglomerate(spark, folder)
-    write_version(spark, congl, root, wh.CONGLOMERATE_TABLE)
-    fact = wh.fact_revenue_profit(spark, folder)
-    (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(_path(root, wh.FACT_TABLE)))
-
-
 def land_bronze(payloads: DataFrame, bronze: str) -> None:
     """Keep payloads untouched by feed and snapshot day; only the partitions present in
     ``payloads`` are replaced, so landing the same input twice changes nothing."""
@@ -242,7 +242,7 @@ def ingest_feed(spark: SparkSession, folder: str, table: str, table_path: str, i
     schema = raw_schema(table)
     states = T.StructType([field for field in schema.fields if field.name in ingest.state_columns(table)])
     index = StateIndex(spark, index_path or f"{table_path.rstrip('/')}.states", states)
-    if _exists(spark, table_path):
+    if is_table(spark, table_path):
         index.catch_up(spark.read.parquet(table_path))
     # The batch is used twice and appended to a table that later runs read: store it first.
     checkpoint_root(spark)

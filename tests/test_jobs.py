@@ -71,7 +71,7 @@ def test_ingest_feed_rerun_appends_nothing(spark, sf001, scratch_dir):
 
 
 def test_company_star_and_extract_writes(spark, sf001, scratch_dir):
-    from lastro.plans import company, raw, statements, toll, warehouse
+    from lastro.plans import company, raw, refresh, statements, toll, warehouse
 
     root = os.path.join(scratch_dir, "wh")
     jobs.load_company_dimension(spark, sf001, root)
@@ -80,10 +80,12 @@ def test_company_star_and_extract_writes(spark, sf001, scratch_dir):
     mark = spark.read.parquet(os.path.join(root, "dw_load_control")).collect()
     assert [(m.table_name, m.data_type) for m in mark] == [("dim_empresa", "registro")]
 
-    jobs.load_star(spark, sf001, root)
-    fact = spark.read.parquet(os.path.join(root, "fato_receita_lucro"))
+    refresh.build_star(spark, sf001, root)
+    fact = jobs.current_version(spark, root, "fato_receita_lucro")
     assert fact.count() == statements.clean_statements(statements.statements(spark, sf001)).count()
-    assert os.path.isdir(os.path.join(root, "fato_receita_lucro", "date=2000-03-01"))
+    table = jobs.warehouse_table(spark, root, "fato_receita_lucro")
+    quarter = fact.where("date = DATE'2000-03-01'")
+    assert table.read(table.buckets_of(quarter)).where("date = DATE'2000-03-01'").count() == quarter.count() > 0
 
     out = os.path.join(scratch_dir, "toll")
     jobs.write_toll_extracts(spark, sf001, out)

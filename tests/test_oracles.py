@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lastro.plans import address, audits, company, ingest, jobs, raw, reports, statements, warehouse
+from lastro.plans import address, audits, company, ingest, jobs, raw, refresh, reports, statements, warehouse
 from lastro.streaming import branches as branch_stream
 from lastro.streaming import feeds as feed_stream
 
@@ -69,6 +69,7 @@ CASES = [
     ("dim_address_branch_incremental", warehouse.dim_address_branch_incremental,
      warehouse.DIM_ADDRESS_BRANCH_INCREMENTAL_SQL),
     ("institution_change_log", audits.institution_change_log, audits.INSTITUTION_CHANGE_LOG_SQL),
+    ("warehouse_full_load", refresh.warehouse_full_load, refresh.WAREHOUSE_FULL_LOAD_SQL),
     ("feed_schema_drift", audits.feed_schema_drift, audits.FEED_SCHEMA_DRIFT_SQL),
 ]
 
