@@ -285,16 +285,15 @@ def fact_address_repair(spark: SparkSession, folder: str) -> DataFrame:
 
     Only institutions with late rows are looked at, since no other history has changed.
     """
-    root = fresh_folder(spark, "address-repair")
-    build_star(spark, folder, root, branches=False)
-    checkpoint_root(spark)
+    fact = warehouse_table(spark, fresh_folder(spark, "address-repair"), wh.FACT_TABLE)
+    fact.replace(wh.fact_revenue_profit(spark, folder))
     arrivals = read_table(spark, folder, wh.ARRIVALS_TABLE)
     late = wh.late_roots(arrivals, read_load_mark(read_table(spark, folder, LOAD_LOG_TABLE), *wh.HEAD_OFFICE_MARK))
     rebuilt = wh.rebuild_addresses(addr.head_office_rows(spark, folder), arrivals, late)
     statements = stm.clean_statements(stm.statements(spark, folder)).join(late, F.col("root") == F.col("late_root"), "left_semi")
-    old = warehouse_table(spark, root, wh.ADDRESS_TABLE).read().join(late, F.col("cnpj") == F.col("late_root"), "left_semi")
+    old = addr.dim_address_first_load(spark, folder).join(late, F.col("cnpj") == F.col("late_root"), "left_semi")
     repairs = address_repairs(statements, old, rebuilt).checkpoint(eager=True)
-    repair_fact_addresses(warehouse_table(spark, root, wh.FACT_TABLE), repairs)
+    repair_fact_addresses(fact, repairs)
     return repairs
 
 
@@ -316,9 +315,8 @@ def revenue_levels(fact: DataFrame, addresses: DataFrame, companies: DataFrame)
 
 def revenue_by_type_and_state(spark: SparkSession, folder: str) -> DataFrame:
     """Quarterly revenue and profit by institution type and head-office state, each as it was in that quarter."""
-    root = fresh_folder(spark, "revenue-levels")
-    build_star(spark, folder, root, branches=False)
-    return revenue_levels(*(warehouse_table(spark, root, table).read() for table in (wh.FACT_TABLE, wh.ADDRESS_TABLE, wh.COMPANY_TABLE)))
+    addresses = addr.with_address_ids(addr.dim_address_first_load(spark, folder))
+    return revenue_levels(wh.fact_revenue_profit(spark, folder), addresses, comp.dim_company(spark, folder))
 
 
 # Check SQL (DuckDB, tables as views by name).

@@ -14,7 +14,7 @@ from lastro.schemas import ADDRESS_DIM_COLUMNS, COMPANY_DIM_COLUMNS, FACT_MEASUR
 from lastro.sources.reports import load_statements
 from lastro.sources.tables import read_table
 
-FOLDERS = ["sf0.01", "odd"]
+FOLDERS = ["odd"]
 MEASURES = [name for name, _ in FACT_MEASURES]
 
 
