@@ -16,7 +16,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -43,6 +45,8 @@ LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}+(?![0-9A-Fa-f])"
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{10,}+)\.([A-Za-z0-9_-]{2,}+)\.[A-Za-z0-9_-]*+")
 
 SEQUENCE, INTEGER = 0x30, 0x02
+#: RSA keys have the most parts of all private-key encodings.
+MOST_PARTS = 10
 OPENSSH_MAGIC = b"openssh-key-v1\x00"
 # What every private-key encoding starts with: the magic, or a sequence's length and a version number.
 KEY_HEAD = re.compile(rb"(?s)openssh-key-v1\x00|0(?:[\x00-\x7f]|\x81.|\x82..|\x83...|\x84....)\x02\x01[\x00\x01]")
@@ -73,30 +77,55 @@ def find_secrets(text: str) -> list[Span]:
     return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
-def base64_keys(text: str) -> Iterator[Span]:
-    """Private keys in base64, on one line or wrapped."""
-    done = 0
-    for start in KEY_START.finditer(text):
-        if start.start() < done or not KEY_HEAD.match(base64.b64decode(start[0][:40])):
-            continue
-        lines, at = [], start.start()
+class WrappedLines:
+    """Consecutive base64 lines of a text from ``start`` on, with their letters joined."""
+
+    def __init__(self, text: str, start: int):
+        lines, at = [], start
         while line := KEY_LINE.match(text, at):
             lines.append(line)
             if line[2] or not (gap := LINE_BREAK.match(text, line.end())):
                 break
             at = gap.end()
-        letters = "".join(line[1] for line in lines)
+        self.letters = "".join(line[1] for line in lines)
+        self.ends = [line.end() for line in lines]
+        self.letters_to = list(accumulate(len(line[1]) for line in lines))
+        self.letters_before = {line.start(): reach - len(line[1]) for line, reach in zip(lines, self.letters_to)}
+
+
+class Base64Bytes:
+    """The bytes that base64 ``letters`` stand for from ``start`` on, decoded only where they are read."""
+
+    def __init__(self, letters: str, start: int):
+        self.letters, self.start = letters, start
+
+    def __len__(self) -> int:
         # A last letter alone in its group of four holds no whole byte.
-        size = private_key_size(decoded_base64(letters[:-1] if len(letters) % 4 == 1 else letters))
+        return (len(self.letters) - self.start) * 3 // 4
+
+    def __getitem__(self, part: slice) -> bytes:
+        low, high, _ = part.indices(len(self))
+        group = low // 3
+        letters = self.letters[self.start + 4 * group:self.start + 4 * -(-high // 3)]
+        return decoded_base64(letters)[low - 3 * group:high - 3 * group]
+
+
+def base64_keys(text: str) -> Iterator[Span]:
+    """Private keys in base64, on one line or wrapped."""
+    done, wrapped = 0, None
+    for start in KEY_START.finditer(text):
+        at = start.start()
+        if at < done or not KEY_HEAD.match(base64.b64decode(start[0][:40])):
+            continue
+        # Lines that broken keys share are joined once.
+        if wrapped is None or at not in wrapped.letters_before:
+            wrapped = WrappedLines(text, at)
+        before = wrapped.letters_before[at]
+        size = private_key_size(Base64Bytes(wrapped.letters, before))
         if size:
             # Lines below the key may look like base64 too.
-            left = -(-size * 4 // 3)
-            for line in lines:
-                left -= len(line[1])
-                if left <= 0:
-                    break
-            done = line.end()
-            yield Span(start.start(), done, "key")
+            done = wrapped.ends[bisect_left(wrapped.letters_to, before - (-size * 4 // 3))]
+            yield Span(at, done, "key")
 
 
 def decoded_base64(value: str) -> bytes:
@@ -119,31 +148,31 @@ def names_algorithm(header: str) -> bool:
     return isinstance(fields, dict) and isinstance(fields.get("alg"), str)
 
 
-def private_key_size(data: bytes) -> int:
+def private_key_size(data: bytes | Base64Bytes) -> int:
     """Bytes of the complete private-key encoding that ``data`` starts with; 0 if there is none.
 
     Either a DER sequence that opens with a small version number and whose parts fill it
     exactly, or an OpenSSH container whose length-prefixed fields fit.
     """
-    if data.startswith(OPENSSH_MAGIC):
+    if data[:len(OPENSSH_MAGIC)] == OPENSSH_MAGIC:
         return openssh_size(data)
     outer = der_part(data, 0, len(data))
     if outer is None or outer[0] != SEQUENCE:
         return 0
     _, at, end = outer
-    tags = []
+    n_parts = 0
     while at < end:
         part = der_part(data, at, end)
-        if part is None:
+        if part is None or n_parts == MOST_PARTS:
             return 0
         tag, start, at = part
-        if not tags and not (tag == INTEGER and at - start == 1 and data[start] <= 1):
+        if not n_parts and not (tag == INTEGER and at - start == 1 and data[start:at] <= b"\x01"):
             return 0
-        tags.append(tag)
-    return end if len(tags) >= 3 else 0
+        n_parts += 1
+    return end if n_parts >= 3 else 0
 
 
-def openssh_size(data: bytes) -> int:
+def openssh_size(data: bytes | Base64Bytes) -> int:
     """Bytes of an OpenSSH container; all of ``data`` if it breaks off after the opening fields."""
     at = len(OPENSSH_MAGIC)
     for _ in range(3):  # cipher, key derivation and its options
@@ -160,16 +189,17 @@ def openssh_size(data: bytes) -> int:
     return min(at, len(data))
 
 
-def der_part(data: bytes, at: int, limit: int) -> tuple[int, int, int] | None:
+def der_part(data: bytes | Base64Bytes, at: int, limit: int) -> tuple[int, int, int] | None:
     """(tag, start, end) of the DER value at ``at``; None if it does not fit below ``limit``."""
     if at + 2 > limit:
         return None
-    tag, length, start = data[at], data[at + 1], at + 2
+    head = data[at:at + 6]
+    tag, length, start = head[0], head[1], at + 2
     if length >= 0x80:
         size = length & 0x7F
         if not 1 <= size <= 4 or start + size > limit:
             return None
-        length, start = int.from_bytes(data[start:start + size]), start + size
+        length, start = int.from_bytes(head[2:2 + size]), start + size
     return (tag, start, start + length) if start + length <= limit else None
 
 

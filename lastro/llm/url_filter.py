@@ -99,10 +99,13 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def fitting_sites(host: str, path: str, lengths: list[int]) -> list[str]:
-    """Every rule that could fit: each parent domain with each path prefix that rules use."""
+def fitting_sites(host: str, path: str, depths: list[int], lengths: list[int]) -> list[str]:
+    """Every rule that could fit: parent domains and path prefixes of the sizes that rules have.
+
+    ``depths`` are numbers of labels in descending order.
+    """
     labels = host.split(".")
-    domains = [".".join(labels[start:]) for start in range(len(labels))]
+    domains = [".".join(labels[-depth:]) for depth in depths if depth <= len(labels)]
     return [domain + path[:length] for domain in domains for length in lengths if length <= len(path)]
 
 
@@ -113,14 +116,16 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = "allow")
     Where the list gives one site both verdicts, it is blocked.
     """
     context = pages.sparkSession.sparkContext
-    names, lengths, rules = [], set(), iter(rules)
+    names, depths, lengths, rules = [], set(), set(), iter(rules)
     while block := list(islice(rules, RULES_PER_FILE)):
         names.append(f"url-rules-{uuid.uuid4().hex}")
         path = os.path.join(SparkFiles.getRootDirectory(), names[-1])
         DigestArray.write(path, block)
         context.addFile(path)
-        lengths.update(len(rule.site) - max(rule.site.find("/"), 0) if "/" in rule.site else 0 for rule in block)
-    prefixes = sorted(lengths)
+        for host, slash, path in (rule.site.partition("/") for rule in block):
+            depths.add(host.count(".") + 1)
+            lengths.add(len(slash + path))
+    deepest_first, prefixes = sorted(depths, reverse=True), sorted(lengths)
     schema = T.StructType([
         pages.schema["page_id"], *(T.StructField(name, T.StringType()) for name in ("host", "path", "rule", "verdict"))
     ])
@@ -129,7 +134,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = "allow")
         arrays = [DigestArray(SparkFiles.get(name)) for name in names]
         for batch in batches:
             hosts, paths = batch.column(1).to_pylist(), batch.column(2).to_pylist()
-            sites = [fitting_sites(host, path, prefixes) if host else [] for host, path in zip(hosts, paths)]
+            sites = [fitting_sites(host, path, deepest_first, prefixes) if host else [] for host, path in zip(hosts, paths)]
             distinct = list({site for each in sites for site in each})
             verdicts: dict[str, str] = {}
             for array in arrays:

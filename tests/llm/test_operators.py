@@ -10,6 +10,7 @@ import hashlib
 import json
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -82,6 +83,28 @@ def test_url_rules(spark):
     }
 
 
+def test_url_rules_equal_brute_force(spark):
+    draw = random.Random(8)
+    names, parts = ["a", "b", "com", "net", ""], ["/", "/en/", "/en", "/e", "", "/en/x?/", "#/en/"]
+    site = lambda most: ".".join(draw.choices(names, k=draw.randrange(1, most))) + draw.choice(parts[:5])
+    rules = [url_filter.Rule(draw.choice(["allow", "block"]), site(4)) for _ in range(60)]
+    urls = [f"http://{site(6)}{draw.choice(parts)}" for _ in range(400)] + ["http://" + "a." * 100_000 + "com/en/", "http://com/" + "e" * 100_000, None, ""]
+    urls += urls[:20]
+    pages = spark.createDataFrame([(i, url, "x", "y") for i, url in enumerate(urls)], "page_id long, url string, host string, rule string")
+    found = {r["page_id"]: r for r in url_filter.judge_urls(pages, rules).collect()}
+    assert len(found) == len(urls)
+    for row in found.values():
+        fitting = []
+        for verdict, site in rules:
+            host, slash, path = site.partition("/")
+            if row["host"] and f".{row['host']}".endswith(f".{host}") and row["path"].startswith(slash + path):
+                fitting.append((len(site), len(host), verdict == "block", site, verdict))
+        best = max(fitting, default=(0, 0, False, None, "allow"))
+        assert (row["rule"], row["verdict"]) == best[3:]
+    assert url_filter.judge_urls(pages.where("false"), rules).count() == 0
+    assert {r["verdict"] for r in url_filter.judge_urls(pages, [], "block").collect()} == {"block"}
+
+
 def test_secrets_are_confirmed_by_structure():
     def der(tag, body):
         size = len(body).to_bytes(2)
@@ -122,6 +145,26 @@ def test_wrapped_keys_are_found_in_every_layout():
                 assert all(text.startswith(lines[0], s.start) and text.endswith(lines[-1], 0, s.end) for s in spans)
 
 
+def test_broken_keys_take_no_longer_than_their_text():
+    # Encodings made up for the test: a stated length beyond the text, and parts that never add up.
+    heads = [b"\x30\x83\xff\x00\x00\x02\x01\x00", b"\x30\x83\x01\x00\x00\x02\x01\x00" + b"\x04\x82\x01\x00" * 9]
+    for head in heads:
+        text = (base64.b64encode(head.ljust(48, b"\x05")).decode() + "\n") * 16_000
+        started = time.process_time()
+        assert secret_scan.find_secrets(text) == []
+        assert time.process_time() - started < 5
+
+
+def slots_by_source(blocks, weights):
+    """Slots of each source's blocks, which come in order and one to a slot."""
+    slots, last = {name: [] for name in blocks}, -1
+    for slot, name, block in mixing.plan_slots(blocks, weights):
+        assert slot > last and block == len(slots[name])
+        slots[name].append(slot)
+        last = slot
+    return slots
+
+
 @pytest.mark.parametrize("weights", [
     {"a": 0.61, "b": 0.3, "c": 0.0899, "d": 0.0001},
     {"large": 0.5} | {f"s{i}": 0.5 / 9 for i in range(9)},
@@ -129,13 +172,13 @@ def test_wrapped_keys_are_found_in_every_layout():
 ])
 def test_mix_stays_within_one_block_of_the_weights(weights):
     n_slots = np.arange(10_001)
-    plan = mixing.plan_slots({name: int(weight * 10_000) + 2 for name, weight in weights.items()}, weights)
+    plan = slots_by_source({name: int(weight * 10_000) + 2 for name, weight in weights.items()}, weights)
     for name, slots in plan.items():
         assert np.abs(np.searchsorted(slots, n_slots) - n_slots * weights[name]).max() < 1
 
 
 def test_mix_goes_on_when_sources_run_out():
-    plan = mixing.plan_slots({"a": 3, "b": 50, "c": 2}, {"a": 0.9, "b": 0.1, "c": 0})
+    plan = slots_by_source({"a": 3, "b": 50, "c": 2}, {"a": 0.9, "b": 0.1, "c": 0})
     assert [len(plan[name]) for name in "abc"] == [3, 50, 2]
     assert len(set().union(*plan.values())) == 55
     assert all(abs(block + 1 - (slot + 1) / 10) < 1 for block, slot in enumerate(plan["b"]))
@@ -149,6 +192,23 @@ def test_mix_keeps_all_rows(spark):
     assert len({r["slot"] for r in rows}) > 20
 
 
+def test_mix_does_not_depend_on_storage_or_stretches(spark, monkeypatch):
+    texts = [" ".join(prose(i % 40, 30)) for i in range(200)]
+    # Ids repeat, with the same text and with others.
+    docs = spark.createDataFrame([(i % 50, text, f"s{i % 3}", i) for i, text in enumerate(texts)], "doc_id long, text string, source string, n long")
+    weights = {"s0": 0.5, "s1": 0.3, "s2": 0.2}
+    order = lambda rows: {r["n"]: (r["slot"], r["place"], r["on_target"]) for r in mixing.mix(rows, weights, block_chars=500, share_chars=2000).collect()}
+    once = order(docs)
+    monkeypatch.setattr(mixing, "STRETCH_BLOCKS", 7)
+    assert order(docs.orderBy(F.desc("n")).repartition(5)) == once
+    # Positions count characters, so each block holds its share of the source and no two rows start at one place.
+    assert len({(slot, place) for slot, place, _ in once.values()}) == 200
+    chars = Counter()
+    for n, (slot, _, on_target) in once.items():
+        chars[f"s{n % 3}"] += on_target * (len(texts[n]) + 1)
+    assert all(abs(chars[name] / sum(chars.values()) - weight) < 0.05 for name, weight in weights.items())
+
+
 def test_classifier_separates_held_out_texts(spark):
     good = [" ".join(prose(i, 80, 4000)) for i in range(200)]
     bad = [" ".join([f"w{i}"] * 40 + ["$$$"] * 20) for i in range(200)]
