@@ -7,7 +7,7 @@ process and on every machine.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -108,8 +108,14 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         return np.empty(0, dtype=np.uint64)
     if size > 8:
         return range_hashes(hashes, np.arange(count), np.full(count, size))
+    return pattern_hashes(hashes, range(size))
+
+
+def pattern_hashes(hashes: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
+    """Hash of the words at these ascending ``offsets`` from each position, as if they stood side by side."""
+    count = max(0, len(hashes) - offsets[-1])
     total = np.zeros(count, dtype=np.uint64)
-    for offset in range(size):
+    for offset in offsets:
         total = total * np.uint64(_MULTIPLIER) + hashes[offset:offset + count]
     return mixed(total)
 

@@ -352,6 +352,46 @@ def test_copies_that_keep_only_frequent_seeds_are_found(spark):
     assert {r["doc_id"] for r in decontamination.without_items(docs, benchmark).collect()} == set(range(1, 21))
 
 
+def edited_copy(draw, item, share):
+    """``item`` with up to this share of its words replaced or missing, and new ones put in."""
+    out, replaced, missing, added = [], *(draw.random() * share for _ in range(2)), draw.random() * 2 * share
+    for word in item:
+        luck = draw.random()
+        out += [] if luck < missing else [f"r{draw.randrange(10**6)}"] if luck < missing + replaced else [word]
+        out += [f"n{draw.randrange(10**6)}"] if draw.random() < added else []
+    return out
+
+
+def test_copies_found_are_those_of_aligning_everything(spark):
+    draw = random.Random(12)
+    # A small vocabulary, so that many seeds are frequent.
+    items = [prose(i, draw.randrange(15, 70), 60) for i in range(40)]
+    every_second = [word for at, word in enumerate(items[0]) for word in ([word, f"new{at}"] if at % 2 else [word])]
+    copies = [every_second] + [edited_copy(draw, draw.choice(items), 0.2) for _ in range(300)]
+    texts = [prose(i + 100, 40, 60) + copy + prose(i + 500, 30, 60) for i, copy in enumerate(copies)]
+    hashes = [decontamination.plain_words([" ".join(words).encode()])[0] for words in texts]
+    wide = decontamination.cut(np.concatenate(hashes), np.cumsum([0, *map(len, hashes[:-1])]), np.array(list(map(len, hashes))), 2)
+    expected = {}
+    for i, item in enumerate(items):
+        words = decontamination.plain_words([" ".join(item).encode()])[0]
+        scores = decontamination.align(np.tile(words, (len(texts), 1)), wide) / (2 * len(item))
+        expected |= {(int(at), i): scores[at] for at in np.flatnonzero(scores >= 0.6)}
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_items(table(spark, [" ".join(words) for words in texts]), benchmark).collect()
+    assert len(expected) > 100 and (0, 0) in expected
+    assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in found} == pytest.approx(expected)
+
+
+def test_long_items_are_judged_whole(spark):
+    items = [prose(i, size, 5000) for i, size in enumerate((760, 780, 2000))]
+    # Half of an item is no copy, whatever its length; seven tenths are one.
+    texts = [" ".join(prose(9, 50, 5000) + item[:int(len(item) * share)]) for item in items for share in (0.5, 0.7)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_items(table(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 0), (3, 1), (5, 2)}
+    assert all(abs(r["similarity"] - 0.7) < 0.01 for r in found)
+
+
 def test_score_limit_is_never_below_the_alignment():
     draw = np.random.default_rng(4)
     items, passages = draw.integers(0, 30, (500, 12)).astype(np.uint64), draw.integers(0, 30, (500, 25)).astype(np.uint64)
