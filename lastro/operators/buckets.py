@@ -44,11 +44,14 @@ class BucketTable:
         self.spark, self.root, self.schema, self.key = spark, root.rstrip("/"), schema, list(key)
         self.version, self.n_buckets = 0, n_buckets
         self.parts: dict[int, list[str]] = defaultdict(list)
+        #: The version of the last write to each bucket.
+        self.changed: dict[int, int] = {}
         log = _stored(spark, f"{self.root}/_log", LOG_SCHEMA)
         if log is not None:
             since = F.max(F.when(F.col("replaces"), F.col("version"))).over(Window.partitionBy("bucket"))
             for row in log.withColumn("since", since).where("since IS NULL OR version >= since").orderBy("version").toLocalIterator():
                 self.version, self.n_buckets = max(self.version, row["version"]), row["n_buckets"]
+                self.changed[row["bucket"]] = row["version"]
                 if row["path"] is not None:
                     self.parts[row["bucket"]].append(row["path"])
 
@@ -68,29 +71,37 @@ class BucketTable:
         paths = [path for bucket in (self.parts if buckets is None else buckets) for path in self.parts.get(bucket, [])]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
-    def replace(self, rows: DataFrame, buckets: Iterable[int] | None = None) -> None:
-        """Make ``rows`` the content of ``buckets``, by default of the whole table."""
-        self._write(rows, set(range(self.n_buckets) if buckets is None else buckets))
+    def replace(self, rows: DataFrame, buckets: Iterable[int] | None = None, version: int | None = None) -> None:
+        """Make ``rows`` the content of ``buckets``, by default of the whole table.
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``.  Buckets in many parts are written as one again."""
-        crowded = {bucket for bucket, parts in self.parts.items() if len(parts) >= MOST_PARTS}
+        A table derived from another one can take over its ``version``, which must be a later one than its own.
+        """
+        self._write(rows, set(range(self.n_buckets) if buckets is None else buckets), version)
+
+    def crowded(self) -> set[int]:
+        """The buckets in many parts."""
+        return {bucket for bucket, parts in self.parts.items() if len(parts) >= MOST_PARTS}
+
+    def append(self, rows: DataFrame, merge: bool = True) -> None:
+        """Add ``rows``.  With ``merge``, buckets in many parts are written as one again."""
+        crowded = self.crowded() if merge else set()
         if crowded:
             crowded &= set(self.buckets_of(rows))
         self._write(self.read(crowded).unionByName(rows.select(self.schema.names)) if crowded else rows, crowded)
 
-    def _write(self, rows: DataFrame, replaced: set[int]) -> None:
+    def _write(self, rows: DataFrame, replaced: set[int], version: int | None = None) -> None:
         folder = f"{self.root}/{uuid.uuid4().hex}"
         # Rebalancing splits a bucket with very many rows over tasks and joins small ones.
         dealt = rows.select(*self.schema.names, self.bucket().alias(_BUCKET)).hint("rebalance", F.col(_BUCKET))
         dealt.write.partitionBy(_BUCKET).parquet(folder)
         files = self.spark.read.schema(self.schema).parquet(folder).inputFiles()
         filled = {int(found[1]) for file in files if (found := re.search(rf"/{_BUCKET}=(\d+)/", file))}
-        self.version += 1
+        self.version = self.version + 1 if version is None else version
         entries = []
         for bucket in sorted(filled | replaced):
             path = f"{folder}/{_BUCKET}={bucket}" if bucket in filled else None
             entries.append((self.version, bucket, path, bucket in replaced, self.n_buckets))
+            self.changed[bucket] = self.version
             self.parts[bucket] = ([] if bucket in replaced else self.parts[bucket]) + [path] * (path is not None)
         if entries:
             self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")

@@ -1,16 +1,19 @@
 """The branch part of the address dimension, maintained from the branch table as a stream.
 
-The stream keeps one row per branch and day, the observation that counts on that day, in
-buckets of the branch.  A micro-batch reads and rewrites only the buckets of its own branches,
-and rebuilds their versions from that state.  Rebuilding (rather than merging) is what keeps
-late rows exact: a row whose position day is older than days already processed may split or
-close earlier versions.  Taking in the same rows twice changes nothing, so a batch
+A micro-batch adds its dated observations to a state kept in buckets of the branch.  It reads and
+rewrites nothing that came before, so a backlog of any length costs in proportion to its rows.
+A bucket that many batches have added to is cut down to one row per branch and day, the
+observation that counts on that day.
+
+The stored versions follow the state when the dimension is asked for: buckets that took in rows
+since then are rebuilt from all their days, the others stay.  Rebuilding (rather than merging) is
+what keeps late rows exact: a row whose position day is older than days already processed may
+split or close earlier versions.  Taking in the same rows twice changes no version, so a batch
 that is repeated after a failure gives the same dimension.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +24,10 @@ from lastro.schemas import ADDRESS_ATTRS, ADDRESS_DIM_COLUMNS, ADDRESS_KEY, BRAN
 from lastro.session import fresh_folder
 from lastro.streaming.common import run_to_completion, table_stream
 
+#: Waiting files are taken in together up to this size: small files share a batch and its tasks,
+#: and a stop costs one batch at most.
+BATCH_BYTES = 1 << 30
+
 _TYPES = {"number": T.IntegerType(), "day": T.DateType(), "ts": T.TimestampNTZType(), "registration_date": T.DateType(), "date_end": T.DateType()}
 
 
@@ -29,7 +36,7 @@ def _schema(names: list[str]) -> T.StructType:
 
 
 def state_table(spark: SparkSession, state: str) -> BucketTable:
-    """One row per branch and day."""
+    """The observations of every branch, in time one for each day."""
     return BucketTable(spark, f"{state}/days", _schema([*ADDRESS_KEY, "day", "ts", *ADDRESS_ATTRS]), ADDRESS_KEY)
 
 
@@ -47,25 +54,31 @@ def one_per_day(observations: DataFrame) -> DataFrame:
 
 def make_batch_handler(spark: SparkSession, state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = one_per_day(branch_observations(batch)).persist(StorageLevel.MEMORY_AND_DISK)
-        days, versions = state_table(spark, state), version_table(spark, state)
-        touched = days.buckets_of(seen)
-        if touched:
-            days.replace(one_per_day(days.read(touched).unionByName(seen)), touched)
-            versions.replace(address_dimension(days.read(touched)), touched)
-        seen.unpersist()
+        state_table(spark, state).append(branch_observations(batch).where("day IS NOT NULL"), merge=False)
 
     return handle
 
 
+def update_versions(spark: SparkSession, state: str) -> BucketTable:
+    """The stored versions, after rebuilding those in buckets whose state has changed since."""
+    days, versions = state_table(spark, state), version_table(spark, state)
+    if crowded := days.crowded():
+        days.replace(one_per_day(days.read(crowded)), crowded)
+    stale = [bucket for bucket, version in days.changed.items() if version > versions.changed.get(bucket, 0)]
+    if stale:
+        # Dealt out by branch once, the rows need no further exchange for their days and versions.
+        versions.replace(address_dimension(days.read(stale).repartition(*ADDRESS_KEY)), stale, days.version)
+    return versions
+
+
 def final_dimension(spark: SparkSession, state: str) -> DataFrame:
     """The current branch dimension."""
-    return version_table(spark, state).read().select(*ADDRESS_DIM_COLUMNS)
+    return update_versions(spark, state).read().select(*ADDRESS_DIM_COLUMNS)
 
 
-def run_branch_stream(spark: SparkSession, folder: str, state: str, max_files_per_trigger: int = 1) -> None:
+def run_branch_stream(spark: SparkSession, folder: str, state: str, max_bytes_per_trigger: int = BATCH_BYTES) -> None:
     """Consume the branch table as a stream into the state folder (resumable)."""
-    stream = table_stream(spark, folder, BRANCH_TABLE, max_files_per_trigger)
+    stream = table_stream(spark, folder, BRANCH_TABLE, max_bytes_per_trigger=max_bytes_per_trigger)
     run_to_completion(stream, make_batch_handler(spark, state), f"{state}/_checkpoint")
 
 

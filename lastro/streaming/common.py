@@ -18,16 +18,19 @@ from lastro.operators.history import null_safe_match
 from lastro.sources.tables import read_table, table_path
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1,
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A stored table read as a file stream, oldest files first.
 
-    A table stored as a folder of part files is streamed from that folder; a table
+    A micro-batch takes ``max_files_per_trigger`` files or, if given, files of
+    ``max_bytes_per_trigger`` in all (one file at least).  A table stored as a folder of part files is streamed from that folder; a table
     stored as one file is streamed from its parent folder, filtered to that name.
     """
     batch = read_table(spark, folder, table)
     files = batch.inputFiles()
     single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet")
-    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_bytes_per_trigger is None else ("maxBytesPerTrigger", max_bytes_per_trigger)
+    reader = spark.readStream.schema(batch.schema).option(*limit)
     if single_file:
         return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
     return reader.parquet(table_path(folder, table))

@@ -99,3 +99,26 @@ def test_stream_batch_leaves_the_state_of_other_branches(spark, scratch_dir, sf0
     assert sum(before[bucket] != after[bucket] for bucket in before) == 1
     expected = address.address_dimension(address.branch_observations(rows.unionByName(one.withColumn("data", F.lit("1999-01-01")))))
     assert rows_of(branches.final_dimension(spark, scratch_dir)) == rows_of(expected)
+
+
+@pytest.mark.parametrize(("batch_bytes", "n_batches"), [(None, 1), (1, 4)])
+def test_branch_stream_takes_small_files_together_and_only_adds_to_its_state(spark, scratch_dir, monkeypatch, batch_bytes, n_batches):
+    from lastro.schemas import raw_schema
+    from lastro.streaming import branches
+
+    schema, folder, state = raw_schema("agencias"), f"{scratch_dir}/raw", f"{scratch_dir}/state"
+    for day in ("2024-03-01", "2024-01-01", "2024-04-01", "2024-02-01"):  # late days among them
+        known = [{"cnpj": str(10_000_000 + i), "cod_comp": "1", "endereco": f"RUA {day if i % 2 else 'A'}", "data": day} for i in range(200)]
+        spark.createDataFrame([tuple(row.get(name) for name in schema.names) for row in known], schema).coalesce(1).write.mode("append").parquet(f"{folder}/agencias.parquet")
+    branches.run_branch_stream(spark, folder, state, **({"max_bytes_per_trigger": batch_bytes} if batch_bytes else {}))
+    assert len([name for name in os.listdir(f"{state}/_checkpoint/commits") if name.isdigit()]) == n_batches
+    # Each batch added its own files to a branch's bucket and rewrote none.
+    assert {len(parts) for parts in branches.state_table(spark, state).parts.values()} == {n_batches}
+    expected = rows_of(address.address_dimension(address.branch_observations(spark.read.parquet(f"{folder}/agencias.parquet"))))
+    assert len(expected) == 500
+    monkeypatch.setattr(buckets, "MOST_PARTS", 3)  # the four parts are now too many
+    assert rows_of(branches.final_dimension(spark, state)) == expected
+    days, versions = branches.state_table(spark, state), dict(branches.version_table(spark, state).parts)
+    assert {len(parts) for parts in days.parts.values()} == {1} and days.read().count() == 800
+    assert rows_of(branches.final_dimension(spark, state)) == expected
+    assert branches.version_table(spark, state).parts == versions
